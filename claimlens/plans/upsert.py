@@ -1,0 +1,90 @@
+"""Keyed upserts into a Parquet table, without a transactional table format.
+
+The table is Hive-partitioned by ``key_bucket = pmod(xxhash64(key), buckets)``.
+An upsert rewrites only the buckets its keys fall in, using Spark's dynamic
+partition overwrite: rows of those buckets whose key is not touched are
+kept, touched keys take their new rows (or disappear when deleted). The
+merged buckets are checkpointed before the write so the job never reads
+the files it is replacing. Upserting the same rows twice changes nothing.
+
+A touched bucket left without rows keeps one marker row whose key is NULL,
+so the overwrite still replaces its old files; :func:`read_keyed_table`
+hides markers.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimlens.session import checkpoint_dir
+
+KEY_BUCKET = "key_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def key_bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def read_keyed_table(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """The table's rows without markers and without the bucket column, or None if absent."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return df.where(F.col(key).isNotNull()).drop(KEY_BUCKET)
+
+
+def replace_keyed_table(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write ``df`` as a fresh keyed table, replacing any earlier one."""
+    (
+        df.withColumn(KEY_BUCKET, key_bucket(key, buckets))
+        .write.mode("overwrite")
+        .partitionBy(KEY_BUCKET)
+        .parquet(path)
+    )
+
+
+def upsert_keyed_table(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    key: str,
+    removed_keys: DataFrame | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Insert or replace ``rows`` by ``key`` and delete ``removed_keys``.
+
+    Keys present in ``removed_keys`` and in ``rows`` end up with the new rows.
+    A missing table is created from ``rows``.
+    """
+    checkpoint_dir(spark)
+    try:
+        existing = spark.read.parquet(path)
+    except AnalysisException:
+        replace_keyed_table(rows, path, key, buckets)
+        return
+    columns = [c for c in existing.columns if c != KEY_BUCKET]
+    touched = rows.select(key)
+    if removed_keys is not None:
+        touched = touched.unionByName(removed_keys.select(key))
+    touched = touched.where(F.col(key).isNotNull()).distinct()
+    # At most ``buckets`` rows: always safe to broadcast.
+    hit = touched.select(key_bucket(key, buckets).alias(KEY_BUCKET)).distinct()
+    kept = (
+        existing.where(F.col(key).isNotNull())
+        .join(F.broadcast(hit), KEY_BUCKET, "left_semi")
+        .join(touched, key, "left_anti")
+    )
+    fresh = rows.withColumn(KEY_BUCKET, key_bucket(key, buckets)).select(*columns, KEY_BUCKET)
+    schema = existing.select(*columns).schema
+    markers = hit.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], KEY_BUCKET)
+    merged = kept.select(*columns, KEY_BUCKET).unionByName(fresh).unionByName(markers).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(KEY_BUCKET)
+        .parquet(path)
+    )
