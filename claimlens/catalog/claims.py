@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.catalog import sql_fragments as S
 from claimlens.catalog.inputs import claims_raw, curated, paths, transactions_raw
 from claimlens.operators import curation as C
 from claimlens.operators import kpis as K
@@ -131,3 +132,41 @@ def cost_report(spark: SparkSession, folder: str) -> DataFrame:
     J.cost_kpi_job(spark, f"{work}/curated", f"{work}/out", show=False)
     read = spark.read.parquet
     return stacked_report(read(f"{work}/curated"), read(f"{work}/out/provider_kpis"), read(f"{work}/out/flagged_claims"))
+
+
+# DuckDB statements of the results above, over the raw tables.
+
+STANDARDIZE_CLAIMS_SQL = S.STANDARD_CLAIMS
+STANDARDIZE_TRANSACTIONS_SQL = f"""SELECT ID AS transaction_id, CLAIMID AS claim_id, TYPE, AMOUNT,
+  {S.AMOUNT} AS amount, LOADED_AT FROM claim_transactions"""
+CLAIM_COSTS_SQL = S.CLAIM_COSTS
+ATTACH_COSTS_SQL = f"SELECT s.*, c.cost FROM ({S.STANDARD_CLAIMS}) s LEFT JOIN ({S.CLAIM_COSTS}) c ON s.claim_id = c.claim_id"
+COSTED_CLAIMS_SQL = f"SELECT * FROM ({ATTACH_COSTS_SQL}) WHERE cost IS NOT NULL"
+DEDUPE_CLAIMS_SQL = S.DEDUPED_CLAIMS
+CURATED_CLAIMS_SQL = S.CURATED
+CURATED_BY_MONTH_SQL = f"SELECT *, strftime(timezone('UTC', service_date), '%Y-%m') AS service_month FROM ({S.CURATED})"
+PROVIDER_KPIS_SQL = S.PROVIDER_KPIS
+RANKED_PROVIDER_KPIS_SQL = f"""SELECT (row_number() OVER (ORDER BY total_cost DESC NULLS LAST, provider_id ASC NULLS LAST))::INTEGER AS rank,
+  provider_id, claim_count, total_cost, avg_cost, max_cost FROM ({S.PROVIDER_KPIS})"""
+FLAGGED_CLAIMS_SQL = S.FLAGGED
+HIGH_COST_CLAIMS_SQL = f"SELECT * FROM ({S.FLAGGED}) WHERE is_high_cost"
+FLAGGED_PREVIEW_SQL = f"SELECT * FROM ({S.FLAGGED}) ORDER BY claim_id LIMIT 10"
+PROVIDER_RISK_SCORES_SQL = f"SELECT *, {S.RISK} AS risk_score FROM ({S.PROVIDER_KPIS})"
+_RISK_RANKED = f"""SELECT (row_number() OVER (ORDER BY risk_score DESC NULLS LAST, provider_id ASC NULLS LAST))::INTEGER AS rank, *
+FROM ({PROVIDER_RISK_SCORES_SQL}) QUALIFY rank <= 15"""
+TOP_RISK_PROVIDERS_SQL = f"""SELECT rank, risk_score, provider_id, claim_count, total_cost, avg_cost, max_cost FROM ({_RISK_RANKED})"""
+TOP_RISK_PROVIDERS_FROM_RAW_SQL = f"""SELECT rank, provider_id, claim_count, total_cost, avg_cost, max_cost, risk_score FROM ({_RISK_RANKED})"""
+PROVIDER_SUMMARY_SQL = S.PROVIDER_SUMMARY
+TOP_PROVIDERS_SQL = f"""SELECT * FROM (SELECT (row_number() OVER (ORDER BY total_cost DESC, provider_id))::INTEGER AS rank,
+  provider_id, claim_count, total_cost, avg_cost, max_cost FROM ({S.PROVIDER_SUMMARY})) WHERE rank <= 5"""
+PATIENT_COSTS_SQL = S.PATIENT_COSTS
+TOP_PATIENTS_SQL = f"""SELECT * FROM (SELECT (row_number() OVER (ORDER BY total_cost DESC, patient_id))::INTEGER AS rank,
+  patient_id, total_cost FROM ({S.PATIENT_COSTS})) WHERE rank <= 10"""
+PROVIDER_RISK_INDICATORS_SQL = f"""WITH f AS ({S.FLAGGED}),
+p AS (SELECT provider_id, sum(CASE WHEN NOT isnan(cost) THEN cost END) AS spend,
+             count(*) FILTER (WHERE is_high_cost) AS flagged, count(*) AS claims FROM f GROUP BY provider_id),
+t AS (SELECT sum(spend) AS total FROM p)
+SELECT provider_id, coalesce(spend, 0.0) / nullif(total, 0.0) AS cost_share,
+  flagged::DOUBLE / claims AS high_cost_rate,
+  0.5 * (coalesce(spend, 0.0) / nullif(total, 0.0)) + 0.5 * (flagged::DOUBLE / claims) AS indicator_score
+FROM p, t"""

@@ -126,3 +126,54 @@ def matrix_multiply_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines_path, b_path = paths(folder, "matrix_lines", "right_entries")
     work = scratch_path(spark, "product-from-lines")
     return J.multiply_from_lines_job(spark, lines_path, b_path, f"{work}/cells", f"{work}/quarantine", show=False)
+
+
+# DuckDB statements of the results above, over the coordinate tables.
+_MEANS = "SELECT j, avg(v) AS mean FROM rating_entries GROUP BY j"
+_CENTERED = f"SELECT e.i, e.j, e.v - m.mean AS v FROM rating_entries e JOIN ({_MEANS}) m ON e.j = m.j"
+_INDEX = "CASE WHEN regexp_full_match({f}, '-?[0-9]+') THEN TRY_CAST({f} AS BIGINT) END"
+_VALUE_TEXT = "regexp_replace({f}, '^\\s+|\\s+$', '', 'g')"
+_VALUE = (
+    "CASE WHEN regexp_full_match(" + _VALUE_TEXT + ", '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN TRY_CAST(" + _VALUE_TEXT + " AS DOUBLE) END"
+)
+_F1, _F2, _F3 = ("string_split(line, ',')[1]", "string_split(line, ',')[2]", "string_split(line, ',')[3]")
+_PROBLEM = f"""CASE WHEN len(string_split(line, ',')) < 3 THEN 'too_few_fields'
+  WHEN {_INDEX.format(f=_F1)} IS NULL OR {_INDEX.format(f=_F2)} IS NULL THEN 'bad_index'
+  WHEN {_VALUE.format(f=_F3)} IS NULL THEN 'bad_value' END"""
+_GOOD_LINE_ENTRIES = f"""SELECT {_INDEX.format(f=_F1)} AS i, {_INDEX.format(f=_F2)} AS j, {_VALUE.format(f=_F3)} AS v
+FROM matrix_lines WHERE ({_PROBLEM}) IS NULL"""
+
+
+def _product_sql(left: str) -> str:
+    return f"""SELECT a.i, b.j, sum(a.v * b.v) AS v FROM ({left}) a JOIN right_entries b ON a.j = b.i GROUP BY a.i, b.j"""
+
+
+def _covariance_sql(entries: str) -> str:
+    return f"""WITH e AS ({entries}), m AS (SELECT j, avg(v) AS mean FROM e GROUP BY j),
+c AS (SELECT e.i, e.j, e.v - m.mean AS v FROM e JOIN m ON e.j = m.j),
+n AS (SELECT count(DISTINCT i) AS n FROM e)
+SELECT a.j AS i, b.j AS j, sum(a.v * b.v) / nullif((SELECT n FROM n) - 1, 0)::DOUBLE AS v
+FROM c a JOIN c b ON a.i = b.i GROUP BY a.j, b.j"""
+
+
+_DESIGN = "SELECT i, j, v FROM design_entries WHERE v IS NOT NULL"
+MATRIX_MULTIPLY_SQL = _product_sql("SELECT i, j, v FROM left_entries")
+CONTRACTION_PAIRS_SQL = "SELECT a.i, a.j, b.j AS k, a.v * b.v AS product FROM left_entries a JOIN right_entries b ON a.j = b.i"
+COMBINE_REPEATED_ENTRIES_SQL = "SELECT i, j, sum(v) AS v FROM left_entries GROUP BY i, j"
+SORTED_ENTRIES_SQL = "SELECT row_number() OVER (ORDER BY i, j, v) AS position, i, j, v FROM left_entries"
+COLUMN_MEANS_SQL = _MEANS
+ATTACH_COLUMN_MEANS_SQL = f"SELECT e.i, e.j, e.v, m.mean FROM rating_entries e JOIN ({_MEANS}) m ON e.j = m.j"
+CENTER_COLUMNS_SQL = _CENTERED
+ROW_ENTRY_PAIRS_SQL = f"SELECT a.i, a.j, b.j AS k, a.v * b.v AS product FROM ({_CENTERED}) a JOIN ({_CENTERED}) b ON a.i = b.i"
+COVARIANCE_MATRIX_SQL = _covariance_sql("SELECT i, j, v FROM rating_entries")
+GRAM_MATRIX_SQL = f"SELECT a.j, b.j AS k, sum(a.v * b.v) AS value FROM ({_DESIGN}) a JOIN ({_DESIGN}) b ON a.i = b.i GROUP BY a.j, b.j"
+TRANSPOSE_TIMES_VECTOR_SQL = f"SELECT x.j, sum(x.v * y.v) AS value FROM ({_DESIGN}) x JOIN target_values y ON x.i = y.i GROUP BY x.j"
+ATTACH_TARGETS_SQL = "SELECT x.i, x.j, x.v, y.v AS y FROM design_entries x JOIN target_values y ON x.i = y.i"
+NORMAL_EQUATIONS_SQL = f"""SELECT 'xtx' AS side, j, k, value FROM ({GRAM_MATRIX_SQL})
+UNION ALL SELECT 'xty' AS side, j, NULL::BIGINT AS k, value FROM ({TRANSPOSE_TIMES_VECTOR_SQL})"""
+PARSE_COORDINATE_LINES_SQL = f"""SELECT file, line_no, {_INDEX.format(f=_F1)} AS i, {_INDEX.format(f=_F2)} AS j,
+  {_VALUE.format(f=_F3)} AS v FROM matrix_lines WHERE line <> ''"""
+VALIDATE_COORDINATE_LINES_SQL = f"SELECT file, line_no, line, {_PROBLEM} AS reason FROM matrix_lines WHERE ({_PROBLEM}) IS NOT NULL"
+COVARIANCE_FROM_LINES_SQL = _covariance_sql(_GOOD_LINE_ENTRIES)
+MATRIX_MULTIPLY_FROM_LINES_SQL = _product_sql(_GOOD_LINE_ENTRIES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlens.catalog import sql_fragments as S
 from claimlens.catalog.inputs import claims_raw, paths, roster, transactions_raw
 from claimlens.operators import quality as Q
 from claimlens.plans.claims_jobs import quarantine_job
@@ -35,3 +36,27 @@ def unknown_provider_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_claim_ids(spark: SparkSession, folder: str) -> DataFrame:
     return Q.duplicate_claim_ids(claims_raw(spark, folder).select(*RAW_CLAIM_COLUMNS))
+
+
+# DuckDB statements of the results above, over the raw tables.
+
+ENFORCE_CLAIM_SCHEMA_SQL = f"""SELECT *, nullif(concat_ws(',',
+    CASE WHEN Id IS NULL THEN 'Id' END, CASE WHEN PATIENTID IS NULL THEN 'PATIENTID' END,
+    CASE WHEN PROVIDERID IS NULL THEN 'PROVIDERID' END, CASE WHEN DIAGNOSIS1 IS NULL THEN 'DIAGNOSIS1' END,
+    CASE WHEN {S.SERVICE_DATE} IS NULL THEN 'SERVICEDATE' END), '') AS problems
+FROM claim_records"""
+QUARANTINE_BAD_AMOUNTS_SQL = f"""SELECT ID, CLAIMID, AMOUNT,
+  CASE WHEN regexp_replace(AMOUNT, '^\\s+|\\s+$', '', 'g') = '' THEN 'empty' ELSE 'not_a_number' END AS reason
+FROM claim_transactions WHERE AMOUNT IS NOT NULL AND ({S.AMOUNT}) IS NULL"""
+UNMATCHED_TRANSACTIONS_SQL = """SELECT ID, CLAIMID, AMOUNT,
+  CASE WHEN CLAIMID IS NULL THEN 'no_claim_id' ELSE 'unknown_claim' END AS reason
+FROM claim_transactions t
+WHERE CLAIMID IS NULL OR NOT EXISTS (SELECT 1 FROM claim_records c WHERE c.Id = t.CLAIMID)"""
+UNKNOWN_PROVIDER_CLAIMS_SQL = """SELECT Id, PROVIDERID, LOADED_AT FROM claim_records c
+WHERE PROVIDERID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM provider_roster r WHERE r.PROVIDERID = c.PROVIDERID)"""
+DUPLICATE_CLAIM_IDS_SQL = f"""WITH v AS (
+  SELECT Id, LOADED_AT, count(*) AS copies FROM claim_records WHERE Id IS NOT NULL
+  GROUP BY {", ".join(RAW_CLAIM_COLUMNS)})
+SELECT Id AS claim_id, sum(copies)::BIGINT AS line_count, count(*)::BIGINT AS version_count,
+  min(LOADED_AT) AS first_loaded, max(LOADED_AT) AS last_loaded
+FROM v GROUP BY Id HAVING sum(copies) >= 2"""
