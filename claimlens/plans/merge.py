@@ -70,4 +70,4 @@ def merge_curated_claims_job(
     late_c = claims.where(~(F.col("LOADED_AT") < cut_lit) | F.col("LOADED_AT").isNull())
     late_t = transactions.where(~(F.col("LOADED_AT") < cut_lit) | F.col("LOADED_AT").isNull())
     merge_batch(spark, table_path, claims, transactions, late_c, late_t, buckets)
-    return read_keyed_table(spark, table_path, "claim_id").select(*CURATED_COLUMNS)
+    return read_keyed_table(spark, table_path).select(*CURATED_COLUMNS)

@@ -6,10 +6,11 @@ partition overwrite: rows of those buckets whose key is not touched are
 kept, touched keys take their new rows (or disappear when deleted). The
 merged buckets are checkpointed before the write so the job never reads
 the files it is replacing. Upserting the same rows twice changes nothing.
+Keys compare NULL-safely, so a NULL key is an ordinary row.
 
-A touched bucket left without rows keeps one marker row whose key is NULL,
-so the overwrite still replaces its old files; :func:`read_keyed_table`
-hides markers.
+A touched bucket left without rows keeps one marker row (``key_marker``
+true) so the overwrite still replaces its old files; :func:`read_keyed_table`
+hides markers and the two bookkeeping columns.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from claimlens.session import checkpoint_dir
 
 KEY_BUCKET = "key_bucket"
+KEY_MARKER = "key_marker"
 DEFAULT_BUCKETS = 64
 
 
@@ -28,19 +30,20 @@ def key_bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def read_keyed_table(spark: SparkSession, path: str, key: str) -> DataFrame | None:
-    """The table's rows without markers and without the bucket column, or None if absent."""
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table's rows without markers and bookkeeping columns, or None if absent."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
         return None
-    return df.where(F.col(key).isNotNull()).drop(KEY_BUCKET)
+    return df.where(~F.col(KEY_MARKER)).drop(KEY_BUCKET, KEY_MARKER)
 
 
 def replace_keyed_table(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write ``df`` as a fresh keyed table, replacing any earlier one."""
     (
-        df.withColumn(KEY_BUCKET, key_bucket(key, buckets))
+        df.withColumn(KEY_MARKER, F.lit(False))
+        .withColumn(KEY_BUCKET, key_bucket(key, buckets))
         .write.mode("overwrite")
         .partitionBy(KEY_BUCKET)
         .parquet(path)
@@ -66,22 +69,27 @@ def upsert_keyed_table(
     except AnalysisException:
         replace_keyed_table(rows, path, key, buckets)
         return
-    columns = [c for c in existing.columns if c != KEY_BUCKET]
+    columns = [c for c in existing.columns if c not in (KEY_BUCKET, KEY_MARKER)]
     touched = rows.select(key)
     if removed_keys is not None:
         touched = touched.unionByName(removed_keys.select(key))
-    touched = touched.where(F.col(key).isNotNull()).distinct()
+    touched = touched.distinct().select(F.col(key).alias("_touched"))
     # At most ``buckets`` rows: always safe to broadcast.
-    hit = touched.select(key_bucket(key, buckets).alias(KEY_BUCKET)).distinct()
+    hit = touched.select(key_bucket("_touched", buckets).alias(KEY_BUCKET)).distinct()
     kept = (
-        existing.where(F.col(key).isNotNull())
+        existing.where(~F.col(KEY_MARKER))
         .join(F.broadcast(hit), KEY_BUCKET, "left_semi")
-        .join(touched, key, "left_anti")
+        .join(touched, F.col(key).eqNullSafe(F.col("_touched")), "left_anti")
+        .select(*columns, KEY_MARKER, KEY_BUCKET)
+    )
+    fresh = rows.select(*columns).withColumn(KEY_MARKER, F.lit(False)).withColumn(
+        KEY_BUCKET, key_bucket(key, buckets)
     )
-    fresh = rows.withColumn(KEY_BUCKET, key_bucket(key, buckets)).select(*columns, KEY_BUCKET)
     schema = existing.select(*columns).schema
-    markers = hit.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], KEY_BUCKET)
-    merged = kept.select(*columns, KEY_BUCKET).unionByName(fresh).unionByName(markers).checkpoint(eager=True)
+    markers = hit.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], F.lit(True).alias(KEY_MARKER), KEY_BUCKET
+    )
+    merged = kept.unionByName(fresh).unionByName(markers).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
