@@ -128,12 +128,15 @@ def preference_key(
     """A struct whose minimum picks the preferred line of a claim.
 
     Order: latest ``service_date`` (NULL last), latest ``LOADED_AT`` (NULL
-    last), then the smallest remaining columns in table order, NULL last.
+    last, skipped when the input has no such column), then the smallest
+    remaining columns in table order, NULL last.
     Expressed as one ascending struct so it works as a hash/sort aggregate
     key in batch and as streaming state alike.
     """
     parts: list[Column] = []
     for name in latest_first:
+        if name not in columns:
+            continue
         c = F.col(name)
         parts += [c.isNull(), -F.unix_micros(c)]
     skip = {key, *latest_first}

@@ -32,7 +32,7 @@ CLAIM_RECORD_COLUMNS: tuple[tuple[str, str], ...] = (
     ("NOTES", "string"),
     ("LOADED_AT", "timestamp"),
 )
-CLAIM_REQUIRED = ("Id", "PATIENTID", "PROVIDERID", "DIAGNOSIS1", "SERVICEDATE", "LOADED_AT")
+CLAIM_REQUIRED = ("Id", "PATIENTID", "PROVIDERID", "DIAGNOSIS1", "SERVICEDATE")
 
 # Declared layout of raw transaction lines.
 TRANSACTION_COLUMNS: tuple[tuple[str, str], ...] = (
