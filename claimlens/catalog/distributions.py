@@ -19,11 +19,11 @@ def cost_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cost_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return D.equal_width_histogram(curated(spark, folder).select("cost"))
+    return D.equal_width_histogram(curated(spark, folder, materialize=True).select("cost"))
 
 
 def high_cost_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    flagged = K.flag_high_cost(curated(spark, folder))
+    flagged = K.flag_high_cost(curated(spark, folder, materialize=True))
     return D.equal_width_histogram(K.high_cost_claims(flagged).select("cost"))
 
 

@@ -9,10 +9,10 @@ Scale notes:
 * Products join on the inner index. The smaller side is broadcast after a
   row-count check; otherwise inner indices holding a large share of the
   left rows are salted, so one hot index is spread over many tasks.
-* Gram and covariance merge repeats per ``(i, j)`` first (the cross-product
-  sum is bilinear, so this is exact), then self-join each row once for
-  ``j <= k`` and mirror. A row therefore yields at most d(d+1)/2 pairs for d
-  columns, however many lines it repeats.
+* Gram and covariance shuffle the entries once, by row, merge repeats per
+  ``(i, j)`` (the cross-product sum is bilinear, so this is exact) and pair
+  each row's entries for ``j <= k`` inside its partition, then mirror. A row
+  yields at most d(d+1)/2 pairs for d columns, however many lines repeat.
 """
 
 from __future__ import annotations
@@ -114,22 +114,28 @@ def row_entry_pairs(entries: DataFrame) -> DataFrame:
 def symmetric_cross_products(entries: DataFrame) -> DataFrame:
     """``(j, k, value)`` = sum over rows of x[r, j] * x[r, k], for column pairs sharing a row.
 
-    Repeats are merged per ``(i, j)`` first, each row is paired once for
-    ``j <= k``, and the upper triangle is mirrored.
+    The entries are shuffled once, by row. Inside each row's partition,
+    repeats are merged per ``(i, j)`` (exact: the sum of cross products is
+    bilinear), the row's entries - at most one per column - are gathered,
+    and the ``j <= k`` products are emitted by JVM-side array functions with
+    no join or sort. Only the partial sums per ``(j, k)`` cross the network
+    again; the upper triangle is mirrored in the same pass.
     """
-    merged = combine_repeated_entries(entries)
-    left = merged.select("i", "j", F.col("v").alias("_l"))
-    right = merged.select("i", F.col("j").alias("k"), F.col("v").alias("_r"))
-    upper = (
-        left.join(right, "i")
-        .where(F.col("j") <= F.col("k"))
-        .groupBy("j", "k")
-        .agg(F.sum(F.col("_l") * F.col("_r")).alias("value"))
-    )
-    mirrored = upper.where(F.col("j") < F.col("k")).select(
-        F.col("k").alias("j"), F.col("j").alias("k"), "value"
-    )
-    return upper.unionByName(mirrored)
+    by_row = entries.select("i", "j", "v").repartition("i")
+    merged = by_row.groupBy("i", "j").agg(F.sum("v").alias("v"))
+    rows = merged.groupBy("i").agg(F.collect_list(F.struct("j", "v")).alias("e"))
+
+    def partners(a):
+        later = F.filter("e", lambda b: b["j"] >= a["j"])
+        return F.transform(later, lambda b: F.struct(a["j"].alias("j"), b["j"].alias("k"), (a["v"] * b["v"]).alias("p")))
+
+    pairs = rows.select(F.explode(F.flatten(F.transform("e", partners))).alias("q")).select("q.j", "q.k", "q.p")
+    upper = pairs.groupBy("j", "k").agg(F.sum("p").alias("value"))
+    # Mirror in one pass over the aggregate: off-diagonal cells emit both orders.
+    cell = F.struct(F.col("j").alias("j"), F.col("k").alias("k"), F.col("value").alias("value"))
+    swapped = F.struct(F.col("k").alias("j"), F.col("j").alias("k"), F.col("value").alias("value"))
+    both = F.when(F.col("j") < F.col("k"), F.array(cell, swapped)).otherwise(F.array(cell))
+    return upper.select(F.explode(both).alias("c")).select("c.j", "c.k", "c.value")
 
 
 def gram_matrix(x: DataFrame) -> DataFrame:
