@@ -30,6 +30,11 @@ def reference_sql() -> dict[str, str]:
         "top_risk_providers_from_raw": C.TOP_RISK_PROVIDERS_FROM_RAW_SQL,
         "curate_claims_partitioned": C.CURATED_BY_MONTH_SQL,
         "duplicate_claim_ids": Q.DUPLICATE_CLAIM_IDS_SQL,
+        "cost_report": C.COST_REPORT_SQL,
+        "cost_by_service_month": C.COST_BY_SERVICE_MONTH_SQL,
+        "claim_status_summary": C.CLAIM_STATUS_SUMMARY_SQL,
+        "specialty_costs": C.SPECIALTY_COSTS_SQL,
+        "late_arriving_claims": C.LATE_ARRIVING_CLAIMS_SQL,
         "cost_summary": D.COST_SUMMARY_SQL,
         "cost_histogram": D.COST_HISTOGRAM_SQL,
         "high_cost_histogram": D.HIGH_COST_HISTOGRAM_SQL,

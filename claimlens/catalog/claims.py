@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.catalog import sql_fragments as S
-from claimlens.catalog.inputs import claims_raw, curated, paths, transactions_raw
+from claimlens.catalog.inputs import claims_raw, curated, paths, roster, transactions_raw
 from claimlens.operators import curation as C
 from claimlens.operators import kpis as K
 from claimlens.plans import claims_jobs as J
@@ -124,6 +124,26 @@ def provider_risk_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return K.provider_risk_indicators(K.flag_high_cost(curated(spark, folder)))
 
 
+def cost_by_service_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly spend per provider, from the month-partitioned curated table."""
+    by_month = curate_claims_partitioned(spark, folder)
+    return K.cost_by_service_month(by_month)
+
+
+def claim_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return K.claim_status_summary(curated(spark, folder))
+
+
+def specialty_costs(spark: SparkSession, folder: str) -> DataFrame:
+    return K.specialty_costs(curated(spark, folder), roster(spark, folder))
+
+
+def late_arriving_claims(spark: SparkSession, folder: str) -> DataFrame:
+    from claimlens.operators.quality import late_arriving_claims as late
+
+    return late(C.standardize_claims(claims_raw(spark, folder)))
+
+
 def cost_report(spark: SparkSession, folder: str) -> DataFrame:
     """Curate, run the KPI job, then build the report from the written tables."""
     work = scratch_path(spark, "cost-report")
@@ -170,3 +190,40 @@ SELECT provider_id, coalesce(spend, 0.0) / nullif(total, 0.0) AS cost_share,
   flagged::DOUBLE / claims AS high_cost_rate,
   0.5 * (coalesce(spend, 0.0) / nullif(total, 0.0)) + 0.5 * (flagged::DOUBLE / claims) AS indicator_score
 FROM p, t"""
+
+
+def _stacked(section: str, item: str, metrics, source: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{section}' AS section, CAST({item} AS VARCHAR) AS item, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM ({source})"
+        for m in metrics
+    )
+
+
+def _cost_report_sql() -> str:
+    from claimlens.catalog.distributions import COST_HISTOGRAM_SQL, COST_SUMMARY_SQL, HIGH_COST_HISTOGRAM_SQL
+
+    kpi = ("rank", "claim_count", "total_cost", "avg_cost", "max_cost")
+    parts = [
+        _stacked("summary", "'all'", ("count", "mean", "std", "min", "q25", "q50", "q75", "max"), COST_SUMMARY_SQL),
+        _stacked("cost_histogram", "bin", ("lo", "hi", "frequency"), COST_HISTOGRAM_SQL),
+        _stacked("high_cost_histogram", "bin", ("lo", "hi", "frequency"), HIGH_COST_HISTOGRAM_SQL),
+        _stacked("top_providers", "provider_id", kpi, TOP_PROVIDERS_SQL),
+        _stacked("top_risk_providers", "provider_id", (*kpi, "risk_score"), TOP_RISK_PROVIDERS_SQL),
+        _stacked("top_patients", "patient_id", ("rank", "total_cost"), TOP_PATIENTS_SQL),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+COST_REPORT_SQL = _cost_report_sql()
+
+COST_BY_SERVICE_MONTH_SQL = f"""SELECT service_month, provider_id, count(*)::BIGINT AS claim_count, sum(cost) AS total_cost
+FROM ({CURATED_BY_MONTH_SQL}) GROUP BY service_month, provider_id"""
+CLAIM_STATUS_SUMMARY_SQL = f"""SELECT upper(trim(STATUS)) AS status, count(*)::BIGINT AS claim_count, sum(cost) AS total_cost
+FROM ({S.CURATED}) GROUP BY upper(trim(STATUS))"""
+SPECIALTY_COSTS_SQL = f"""SELECT r.SPECIALITY AS speciality, count(*)::BIGINT AS provider_count, sum(k.claim_count)::BIGINT AS claim_count,
+  sum(k.total_cost) AS total_cost, sum(k.total_cost) / sum(k.claim_count) AS avg_cost
+FROM ({S.PROVIDER_KPIS}) k LEFT JOIN provider_roster r ON k.provider_id = r.PROVIDERID
+GROUP BY r.SPECIALITY"""
+LATE_ARRIVING_CLAIMS_SQL = f"""SELECT claim_id, service_date, LOADED_AT,
+  (epoch_us(LOADED_AT) - epoch_us(service_date)) / 86400000000.0 AS delay_days
+FROM ({S.STANDARD_CLAIMS}) WHERE (epoch_us(LOADED_AT) - epoch_us(service_date)) / 86400000000.0 > 60.0"""

@@ -6,7 +6,7 @@ one lazy Spark query:
 * transaction amounts are summed per claim id *before* any join, so
   duplicate claim lines can never double a cost, and the aggregate is
   partially combined map-side (hot claims cost nothing extra);
-* duplicate claim lines are reduced per id with a single ``min_by``
+* duplicate claim lines are reduced per id with a single ``min``
   aggregate over a preference key, again with map-side combining;
 * the priced join runs on the reduced claims, both sides hash-partitioned
   on ``claim_id``.
@@ -116,51 +116,60 @@ def costed_claims(claims: DataFrame, costs: DataFrame) -> DataFrame:
     return attach_costs(claims, costs).where(F.col("cost").isNotNull())
 
 
-def _ascending_nulls_last(c: Column) -> list[Column]:
-    return [c.isNull(), c]
-
-
-def preference_key(
+def preferred_line(
     columns: Sequence[str],
-    latest_first: Sequence[str] = ("service_date", "LOADED_AT"),
     key: str = "claim_id",
-) -> Column:
-    """A struct whose minimum picks the preferred line of a claim.
+    latest_first: Sequence[str] = ("service_date", "LOADED_AT"),
+) -> tuple[Column, list[tuple[str, str]]]:
+    """A struct whose minimum is the preferred line of a claim, and how to unpack it.
 
     Order: latest ``service_date`` (NULL last), latest ``LOADED_AT`` (NULL
-    last, skipped when the input has no such column), then the smallest
-    remaining columns in table order, NULL last.
-    Expressed as one ascending struct so it works as a hash/sort aggregate
-    key in batch and as streaming state alike.
+    last; skipped when absent), then the smallest remaining columns in table
+    order, NULL last. The line's own values are fields of the struct, so the
+    aggregation buffer and the shuffle carry each column once. Returns the
+    struct and ``[(field, column)]`` pairs that rebuild the line.
     """
-    parts: list[Column] = []
-    for name in latest_first:
-        if name not in columns:
-            continue
-        c = F.col(name)
-        parts += [c.isNull(), -F.unix_micros(c)]
-    skip = {key, *latest_first}
+    fields: list[Column] = []
+    unpack: list[tuple[str, str]] = []
+
+    def add(expr: Column) -> str:
+        name = f"f{len(fields)}"
+        fields.append(expr.alias(name))
+        return name
+
+    present = [c for c in latest_first if c in columns]
+    for name in present:
+        c = F.col(f"`{name}`")
+        add(c.isNull())
+        add(-F.unix_micros(c))
     for name in columns:
-        if name in skip:
+        if name == key or name in present:
             continue
-        parts += _ascending_nulls_last(F.col(f"`{name}`"))
-    return F.struct(*[p.alias(f"k{n}") for n, p in enumerate(parts)])
+        c = F.col(f"`{name}`")
+        add(c.isNull())
+        unpack.append((add(c), name))
+    for name in present:
+        unpack.append((add(F.col(f"`{name}`")), name))
+    return F.struct(*fields), unpack
+
+
+def unpack_line(struct_col: str, unpack: Sequence[tuple[str, str]], columns: Sequence[str], key: str) -> list[Column]:
+    """Columns of the original line, in ``columns`` order, from a :func:`preferred_line` struct."""
+    source = dict((name, field) for field, name in unpack)
+    return [F.col(key) if c == key else F.col(f"{struct_col}.{source[c]}").alias(c) for c in columns]
 
 
 def dedupe_claims(claims: DataFrame, key: str = "claim_id") -> DataFrame:
-    """One line per non-NULL claim id, chosen by :func:`preference_key`.
+    """One line per non-NULL claim id, chosen by :func:`preferred_line`.
 
-    A single ``min_by`` aggregate: partial aggregation keeps one candidate
-    per id per task before the shuffle, so heavily repeated ids stay cheap.
+    A single ``min`` aggregate over the preference struct: partial
+    aggregation keeps one candidate per id per task before the shuffle, so
+    heavily repeated ids stay cheap.
     """
     cols = claims.columns
-    payload = F.struct(*[F.col(f"`{c}`") for c in cols if c != key])
-    chosen = (
-        claims.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min_by(payload, preference_key(cols, key=key)).alias("_row"))
-    )
-    return chosen.select(key, *[F.col(f"_row.`{c}`").alias(c) for c in cols if c != key])
+    line, unpack = preferred_line(cols, key)
+    chosen = claims.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(line).alias("_line"))
+    return chosen.select(*unpack_line("_line", unpack, cols, key))
 
 
 def curate_claims(claims: DataFrame, amounts: DataFrame) -> DataFrame:

@@ -145,3 +145,46 @@ def provider_risk_indicators(flagged: DataFrame, cost_weight: float = 0.5) -> Da
             F.lit(cost_weight) * F.col("cost_share") + F.lit(1.0 - cost_weight) * F.col("high_cost_rate"),
         )
     )
+
+
+def cost_by_service_month(claims: DataFrame) -> DataFrame:
+    """Per UTC service month and provider (NULLs their own groups): claim count and total cost.
+
+    ``claims`` must carry ``service_month`` (see the month-partitioned curated
+    table); reading that table with a month filter prunes to those folders.
+    """
+    return claims.groupBy("service_month", "provider_id").agg(
+        F.count(F.lit(1)).alias("claim_count"),
+        F.sum("cost").alias("total_cost"),
+    )
+
+
+def claim_status_summary(claims: DataFrame) -> DataFrame:
+    """Per normalized status (trimmed, upper-case; NULL its own group): claim count and total cost."""
+    status = F.upper(F.trim(F.col("STATUS")))
+    return claims.groupBy(status.alias("status")).agg(
+        F.count(F.lit(1)).alias("claim_count"),
+        F.sum("cost").alias("total_cost"),
+    )
+
+
+def specialty_costs(claims: DataFrame, roster: DataFrame, max_roster_rows: int | None = None) -> DataFrame:
+    """Per roster speciality (NULL for providers not on the roster or without one): providers, claims, spend.
+
+    Claims are reduced to provider KPIs first, so only one row per provider
+    meets the roster; the roster is broadcast after a size check.
+    """
+    from claimlens.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+
+    specialties = roster.select("PROVIDERID", F.col("SPECIALITY").alias("speciality"))
+    per_provider = provider_kpis(claims)
+    joined = per_provider.join(
+        broadcast_if_small(specialties, max_roster_rows or DEFAULT_BROADCAST_ROWS),
+        F.col("provider_id") == F.col("PROVIDERID"),
+        "left",
+    )
+    return joined.groupBy("speciality").agg(
+        F.count(F.lit(1)).alias("provider_count"),
+        F.sum("claim_count").alias("claim_count"),
+        F.sum("total_cost").alias("total_cost"),
+    ).withColumn("avg_cost", F.col("total_cost") / F.col("claim_count"))

@@ -65,9 +65,9 @@ def contraction_pairs(a: DataFrame, b: DataFrame, max_broadcast_rows: int = DEFA
     left = a.select("i", "j", F.col("v").alias("_a"))
     right = b.select(F.col("i").alias("j"), F.col("j").alias("k"), F.col("v").alias("_b"))
     if row_count_at_most(right, max_broadcast_rows):
-        joined = left.join(F.broadcast(right), "j")
+        joined = left.join(broadcast_if_small(right, max_broadcast_rows), "j")
     elif row_count_at_most(left, max_broadcast_rows):
-        joined = F.broadcast(left).join(right, "j")
+        joined = broadcast_if_small(left, max_broadcast_rows).join(right, "j")
     else:
         joined = _salted_join(left, right, "j", spread_by=F.col("i"))
     return joined.select("i", "j", "k", (F.col("_a") * F.col("_b")).alias("product"))

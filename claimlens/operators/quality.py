@@ -130,3 +130,16 @@ def duplicate_claim_ids(raw_claims: DataFrame, key: str = "Id", loaded: str = "L
             "last_loaded",
         )
     )
+
+
+def late_arriving_claims(claims: DataFrame, min_delay_days: float = 60.0) -> DataFrame:
+    """Standardized claim lines received more than ``min_delay_days`` after their service time.
+
+    Columns ``claim_id, service_date, LOADED_AT, delay_days``; lines without
+    a parsable service time are not listed. Useful for sizing how long
+    streaming state must wait for late lines.
+    """
+    delay = (F.unix_micros("LOADED_AT") - F.unix_micros("service_date")) / F.lit(86_400_000_000.0)
+    return claims.select("claim_id", "service_date", "LOADED_AT", delay.alias("delay_days")).where(
+        F.col("delay_days") > F.lit(float(min_delay_days))
+    )

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.matrices import combine_repeated_entries, gram_matrix, transpose_times_vector
+from claimlens.operators.matrices import combine_repeated_entries, normal_equations, transpose_times_vector
 
 # Singular values below this fraction of the largest are treated as zero.
 DEFAULT_RCOND = 1e-9
@@ -67,11 +67,13 @@ def linear_regression(
             f"{n} features exceed the direct-solve limit of {max_features}; use linear_regression_iterative"
         )
     xtx = np.zeros((n, n))
-    for r in gram_matrix(values).collect():
-        xtx[r["j"], r["k"]] = r["value"]
     xty = np.zeros(n)
-    for r in transpose_times_vector(values, y).collect():
-        xty[r["j"]] = r["value"]
+    # One job returns both sides: at most n*n + n feature-sized rows.
+    for r in normal_equations(values, y).collect():
+        if r["side"] == "xtx":
+            xtx[r["j"], r["k"]] = r["value"]
+        else:
+            xty[r["j"]] = r["value"]
     return _theta_frame(x, solve_normal_equations(xtx, xty, rcond))
 
 

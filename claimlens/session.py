@@ -44,9 +44,15 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has few rows.
+    """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
 
-    Above the bound the frame is returned unchanged and the planner falls
-    back to a shuffle join (with AQE skew handling).
+    The check reads at most ``max_rows + 1`` rows; when they fit, exactly
+    those rows are broadcast (a broadcast passes through the driver anyway),
+    so ``df`` is computed once. Above the bound the frame is returned
+    unchanged and the planner falls back to a shuffle join, where AQE's
+    skew-join handling applies.
     """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
