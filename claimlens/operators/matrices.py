@@ -111,26 +111,106 @@ def row_entry_pairs(entries: DataFrame) -> DataFrame:
     return left.join(right, "i").select("i", "j", "k", (F.col("_l") * F.col("_r")).alias("product"))
 
 
-def symmetric_cross_products(entries: DataFrame) -> DataFrame:
-    """``(j, k, value)`` = sum over rows of x[r, j] * x[r, k], for column pairs sharing a row.
+# Column counts up to this use the dense per-partition kernel by default.
+DENSE_MAX_COLUMNS = 1024
 
-    The entries are shuffled once, by row. Inside each row's partition,
-    repeats are merged per ``(i, j)`` (exact: the sum of cross products is
-    bilinear), the row's entries - at most one per column - are gathered,
-    and the ``j <= k`` products are emitted by JVM-side array functions with
-    no join or sort. Only the partial sums per ``(j, k)`` cross the network
-    again; the upper triangle is mirrored in the same pass.
-    """
+
+def _row_arrays(entries: DataFrame) -> DataFrame:
+    """``(i, e)``: each row's entries, repeats merged, after a single shuffle by row."""
     by_row = entries.select("i", "j", "v").repartition("i")
     merged = by_row.groupBy("i", "j").agg(F.sum("v").alias("v"))
-    rows = merged.groupBy("i").agg(F.collect_list(F.struct("j", "v")).alias("e"))
+    return merged.groupBy("i").agg(F.collect_list(F.struct("j", "v")).alias("e"))
 
+
+def _sparse_upper(rows: DataFrame) -> DataFrame:
     def partners(a):
         later = F.filter("e", lambda b: b["j"] >= a["j"])
         return F.transform(later, lambda b: F.struct(a["j"].alias("j"), b["j"].alias("k"), (a["v"] * b["v"]).alias("p")))
 
     pairs = rows.select(F.explode(F.flatten(F.transform("e", partners))).alias("q")).select("q.j", "q.k", "q.p")
-    upper = pairs.groupBy("j", "k").agg(F.sum("p").alias("value"))
+    return pairs.groupBy("j", "k").agg(F.sum("p").alias("value"))
+
+
+def _dense_block_kernel(batches):
+    """Per partition: accumulate XᵀX and co-occurrence counts over dense row blocks.
+
+    Each Arrow batch holds whole rows (``js``, ``vs`` arrays). Columns are
+    indexed as they appear; the partition emits its upper-triangle cells
+    that some row actually pairs, once, at the end.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    index: dict[int, int] = {}
+    size = 0
+    gram = np.zeros((0, 0))
+    pairs = np.zeros((0, 0), dtype=np.int64)
+    for batch in batches:
+        js_list, vs_list = batch.column("js"), batch.column("vs")
+        if len(js_list) == 0:
+            continue
+        lengths = js_list.value_lengths().to_numpy(zero_copy_only=False)
+        js = js_list.flatten().to_numpy(zero_copy_only=False)
+        vs = vs_list.flatten().to_numpy(zero_copy_only=False)
+        cols, local = np.unique(js, return_inverse=True)
+        rows = np.repeat(np.arange(len(lengths)), lengths)
+        block = np.zeros((len(lengths), len(cols)))
+        np.add.at(block, (rows, local), vs)
+        present = np.zeros((len(lengths), len(cols)))
+        present[rows, local] = 1.0
+        for c in cols.tolist():
+            if c not in index:
+                index[c] = len(index)
+        if len(index) > size:
+            grown = max(len(index), 2 * size)
+            gram = np.pad(gram, ((0, grown - size), (0, grown - size)))
+            pairs = np.pad(pairs, ((0, grown - size), (0, grown - size)))
+            size = grown
+        pos = np.array([index[c] for c in cols.tolist()])
+        gram[np.ix_(pos, pos)] += block.T @ block
+        pairs[np.ix_(pos, pos)] += np.rint(present.T @ present).astype(np.int64)
+    if not index:
+        return
+    ids = np.array(sorted(index, key=index.get))
+    n = len(ids)
+    a, b = np.nonzero(pairs[:n, :n] > 0)
+    keep = ids[a] <= ids[b]
+    a, b = a[keep], b[keep]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(ids[a], pa.int64()), pa.array(ids[b], pa.int64()), pa.array(gram[a, b], pa.float64())],
+        names=["j", "k", "value"],
+    )
+
+
+def _dense_upper(rows: DataFrame) -> DataFrame:
+    arrays = rows.select(
+        F.transform("e", lambda x: x["j"]).alias("js"), F.transform("e", lambda x: x["v"]).alias("vs")
+    )
+    partial = arrays.mapInArrow(_dense_block_kernel, "j bigint, k bigint, value double")
+    return partial.groupBy("j", "k").agg(F.sum("value").alias("value"))
+
+
+def symmetric_cross_products(entries: DataFrame, dense: bool | None = None) -> DataFrame:
+    """``(j, k, value)`` = sum over rows of x[r, j] * x[r, k], for column pairs sharing a row.
+
+    The entries are shuffled once, by row, and repeats merged per ``(i, j)``
+    (exact: the sum of cross products is bilinear). Then either
+
+    * sparse: each row's ``j <= k`` products are emitted by JVM-side array
+      functions, with no join or sort; or
+    * dense: each partition stacks its rows into dense blocks and
+      accumulates XᵀX with NumPy (``mapInArrow``), emitting one partial
+      per cell per partition.
+
+    Both produce the same cells: exactly the pairs that share a row.
+    ``dense=None`` picks dense when there are at most ``DENSE_MAX_COLUMNS``
+    distinct columns. Only per-cell partial sums cross the network again;
+    the upper triangle is mirrored in the same pass.
+    """
+    rows = _row_arrays(entries)
+    if dense is None:
+        dense = row_count_at_most(entries.select("j").distinct(), DENSE_MAX_COLUMNS)
+    upper = _dense_upper(rows) if dense else _sparse_upper(rows)
     # Mirror in one pass over the aggregate: off-diagonal cells emit both orders.
     cell = F.struct(F.col("j").alias("j"), F.col("k").alias("k"), F.col("value").alias("value"))
     swapped = F.struct(F.col("k").alias("j"), F.col("j").alias("k"), F.col("value").alias("value"))
@@ -138,15 +218,16 @@ def symmetric_cross_products(entries: DataFrame) -> DataFrame:
     return upper.select(F.explode(both).alias("c")).select("c.j", "c.k", "c.value")
 
 
-def gram_matrix(x: DataFrame) -> DataFrame:
+def gram_matrix(x: DataFrame, dense: bool | None = None) -> DataFrame:
     """XᵀX as ``(j, k, value)``: lines with NULL v ignored, absent entries zero, repeats added."""
-    return symmetric_cross_products(x.where(F.col("v").isNotNull()).select("i", "j", "v"))
+    return symmetric_cross_products(x.where(F.col("v").isNotNull()).select("i", "j", "v"), dense)
 
 
 def covariance_matrix(
     entries: DataFrame,
     n_rows: int | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    dense: bool | None = None,
 ) -> DataFrame:
     """Column covariance ``(i=a, j=b, v)`` treating absent entries as the column mean.
 
@@ -155,7 +236,7 @@ def covariance_matrix(
     that share a row get a cell; ``v`` is NULL when ``n_rows`` is 1.
     """
     centered = center_columns(entries, max_broadcast_rows)
-    sums = symmetric_cross_products(centered)
+    sums = symmetric_cross_products(centered, dense)
     if n_rows is None:
         rows = entries.agg(F.count_distinct("i").alias("_n"))
     else:
@@ -182,9 +263,9 @@ def transpose_times_vector(x: DataFrame, y: DataFrame) -> DataFrame:
     )
 
 
-def normal_equations(x: DataFrame, y: DataFrame) -> DataFrame:
+def normal_equations(x: DataFrame, y: DataFrame, dense: bool | None = None) -> DataFrame:
     """Both sides of XᵀX θ = Xᵀy stacked as ``(side, j, k, value)``; ``k`` is NULL on 'xty' rows."""
-    xtx = gram_matrix(x).select(F.lit("xtx").alias("side"), "j", "k", "value")
+    xtx = gram_matrix(x, dense).select(F.lit("xtx").alias("side"), "j", "k", "value")
     xty = transpose_times_vector(x, y).select(
         F.lit("xty").alias("side"), "j", F.lit(None).cast("bigint").alias("k"), "value"
     )

@@ -88,3 +88,22 @@ def test_sorted_entries_positions_are_consecutive(spark):
     got.sort()
     assert [g[0] for g in got] == list(range(1, len(rows) + 1))
     assert [g[1:] for g in got] == sorted(rows)
+
+
+def test_dense_and_sparse_gram_paths_agree(spark, data_dir):
+    import os
+
+    from claimlens.sources.tables import read_entries
+
+    for table in ("rating_entries", "design_entries", "left_entries"):
+        e = read_entries(spark, os.path.join(data_dir, "odd", f"{table}.parquet"))
+        sparse = cells(M.gram_matrix(e, dense=False), "value")
+        dense = cells(M.gram_matrix(e, dense=True), "value")
+        assert sparse.keys() == dense.keys()
+        assert all(math.isclose(sparse[c], dense[c], rel_tol=1e-9, abs_tol=1e-9) for c in sparse)
+
+
+def test_dense_path_keeps_stored_zero_pairs(spark):
+    e = spark.createDataFrame([(0, 0, 0.0), (0, 1, 2.0), (1, 2, 3.0)], "i bigint, j bigint, v double")
+    got = cells(M.gram_matrix(e, dense=True), "value")
+    assert got == {(0, 0): 0.0, (0, 1): 0.0, (1, 0): 0.0, (1, 1): 4.0, (2, 2): 9.0}
