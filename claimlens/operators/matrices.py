@@ -131,58 +131,59 @@ def _sparse_upper(rows: DataFrame) -> DataFrame:
     return pairs.groupBy("j", "k").agg(F.sum("p").alias("value"))
 
 
-def _dense_block_kernel(batches):
-    """Per partition: accumulate XᵀX and co-occurrence counts over dense row blocks.
-
-    Each Arrow batch holds whole rows (``js``, ``vs`` arrays). Columns are
-    indexed as they appear; the partition emits its upper-triangle cells
-    that some row actually pairs, once, at the end.
-    """
-    import numpy as np
-    import pyarrow as pa
-
-    index: dict[int, int] = {}
-    size = 0
-    gram = np.zeros((0, 0))
-    pairs = np.zeros((0, 0), dtype=np.int64)
-    for batch in batches:
-        js_list, vs_list = batch.column("js"), batch.column("vs")
-        if len(js_list) == 0:
-            continue
-        lengths = js_list.value_lengths().to_numpy(zero_copy_only=False)
-        js = js_list.flatten().to_numpy(zero_copy_only=False)
-        vs = vs_list.flatten().to_numpy(zero_copy_only=False)
-        cols, local = np.unique(js, return_inverse=True)
-        rows = np.repeat(np.arange(len(lengths)), lengths)
-        block = np.zeros((len(lengths), len(cols)))
-        np.add.at(block, (rows, local), vs)
-        present = np.zeros((len(lengths), len(cols)))
-        present[rows, local] = 1.0
-        for c in cols.tolist():
-            if c not in index:
-                index[c] = len(index)
-        if len(index) > size:
-            grown = max(len(index), 2 * size)
-            gram = np.pad(gram, ((0, grown - size), (0, grown - size)))
-            pairs = np.pad(pairs, ((0, grown - size), (0, grown - size)))
-            size = grown
-        pos = np.array([index[c] for c in cols.tolist()])
-        gram[np.ix_(pos, pos)] += block.T @ block
-        pairs[np.ix_(pos, pos)] += np.rint(present.T @ present).astype(np.int64)
-    if not index:
-        return
-    ids = np.array(sorted(index, key=index.get))
-    n = len(ids)
-    a, b = np.nonzero(pairs[:n, :n] > 0)
-    keep = ids[a] <= ids[b]
-    a, b = a[keep], b[keep]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(ids[a], pa.int64()), pa.array(ids[b], pa.int64()), pa.array(gram[a, b], pa.float64())],
-        names=["j", "k", "value"],
-    )
-
-
 def _dense_upper(rows: DataFrame) -> DataFrame:
+    # Defined here so it is shipped to Python workers by value, with no
+    # dependency on this package being installed there.
+    def _dense_block_kernel(batches):
+        """Per partition: accumulate XᵀX and co-occurrence counts over dense row blocks.
+
+        Each Arrow batch holds whole rows (``js``, ``vs`` arrays). Columns are
+        indexed as they appear; the partition emits its upper-triangle cells
+        that some row actually pairs, once, at the end.
+        """
+        import numpy as np
+        import pyarrow as pa
+
+        index: dict[int, int] = {}
+        size = 0
+        gram = np.zeros((0, 0))
+        pairs = np.zeros((0, 0), dtype=np.int64)
+        for batch in batches:
+            js_list, vs_list = batch.column("js"), batch.column("vs")
+            if len(js_list) == 0:
+                continue
+            lengths = js_list.value_lengths().to_numpy(zero_copy_only=False)
+            js = js_list.flatten().to_numpy(zero_copy_only=False)
+            vs = vs_list.flatten().to_numpy(zero_copy_only=False)
+            cols, local = np.unique(js, return_inverse=True)
+            rows = np.repeat(np.arange(len(lengths)), lengths)
+            block = np.zeros((len(lengths), len(cols)))
+            np.add.at(block, (rows, local), vs)
+            present = np.zeros((len(lengths), len(cols)))
+            present[rows, local] = 1.0
+            for c in cols.tolist():
+                if c not in index:
+                    index[c] = len(index)
+            if len(index) > size:
+                grown = max(len(index), 2 * size)
+                gram = np.pad(gram, ((0, grown - size), (0, grown - size)))
+                pairs = np.pad(pairs, ((0, grown - size), (0, grown - size)))
+                size = grown
+            pos = np.array([index[c] for c in cols.tolist()])
+            gram[np.ix_(pos, pos)] += block.T @ block
+            pairs[np.ix_(pos, pos)] += np.rint(present.T @ present).astype(np.int64)
+        if not index:
+            return
+        ids = np.array(sorted(index, key=index.get))
+        n = len(ids)
+        a, b = np.nonzero(pairs[:n, :n] > 0)
+        keep = ids[a] <= ids[b]
+        a, b = a[keep], b[keep]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[a], pa.int64()), pa.array(ids[b], pa.int64()), pa.array(gram[a, b], pa.float64())],
+            names=["j", "k", "value"],
+        )
+
     arrays = rows.select(
         F.transform("e", lambda x: x["j"]).alias("js"), F.transform("e", lambda x: x["v"]).alias("vs")
     )

@@ -61,7 +61,7 @@ def good_entries(lines: DataFrame) -> DataFrame:
 
 
 def strict_entries(lines: DataFrame) -> DataFrame:
-    """``(i, j, v)`` from all lines; any bad line fails the job, naming its file, line number and reason."""
+    """``(i, j, v)`` from all lines; any bad line fails the job, naming its file, line number, text and reason."""
     problem = line_problem(F.col("line"))
     checked = lines.select(
         "*",
@@ -69,8 +69,9 @@ def strict_entries(lines: DataFrame) -> DataFrame:
             problem.isNotNull(),
             F.raise_error(
                 F.concat(
-                    F.lit("bad coordinate line "), F.col("file"), F.lit(":"), F.col("line_no").cast("string"),
-                    F.lit(" ("), problem, F.lit(")"),
+                    F.lit("bad coordinate line "), F.coalesce(F.col("file"), F.lit("?")), F.lit(":"),
+                    F.coalesce(F.col("line_no").cast("string"), F.lit("?")), F.lit(" '"), F.col("line"),
+                    F.lit("' ("), problem, F.lit(")"),
                 )
             ),
         ).alias("_check"),

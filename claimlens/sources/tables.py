@@ -101,7 +101,8 @@ def conform(
             cols.append(F.lit(None).cast(dtype).alias(name))
         else:
             used.add(actual)
-            cols.append(F.col(f"`{actual}`").cast(dtype).alias(name))
+            # try_cast: text that does not parse becomes NULL whatever the ANSI setting.
+            cols.append(F.col(f"`{actual}`").try_cast(dtype).alias(name))
     extras = [F.col(f"`{c}`") for c in df.columns if c not in used]
     return df.select(*cols, *extras)
 
@@ -142,3 +143,63 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), LINE_COLUMNS, ("file", "line_no", "line"), "text lines").select(
         "file", "line_no", "line"
     )
+
+
+def read_csv_table(
+    spark: SparkSession,
+    path: str,
+    declared: Sequence[tuple[str, str]] | None = None,
+    header: bool = True,
+) -> DataFrame:
+    """A CSV extract. With ``declared`` columns the types are given, not inferred.
+
+    Inference costs an extra pass over the files, so pass ``declared`` for
+    large inputs. A header row is expected unless ``header`` is False.
+    Unparsable fields become NULL (permissive mode).
+    """
+    reader = spark.read.option("header", str(header).lower()).option("mode", "PERMISSIVE")
+    if declared is None:
+        return reader.option("inferSchema", "true").csv(path)
+    if header:
+        # Read header names as text, then cast by name: column order in the file does not matter.
+        return reader.csv(path)
+    ddl = ", ".join(f"`{n}` {t}" for n, t in declared)
+    return reader.schema(ddl).csv(path)
+
+
+def read_claim_records_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Raw claim lines from header CSV, conformed to the declared claim layout."""
+    raw = read_csv_table(spark, path, None if infer else CLAIM_RECORD_COLUMNS)
+    return conform(raw, CLAIM_RECORD_COLUMNS, CLAIM_REQUIRED, "claim records")
+
+
+def read_claim_transactions_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Raw transaction lines from header CSV, conformed to the declared transaction layout."""
+    raw = read_csv_table(spark, path, None if infer else TRANSACTION_COLUMNS)
+    return conform(raw, TRANSACTION_COLUMNS, ("CLAIMID", "AMOUNT"), "claim transactions")
+
+
+def read_entries_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless ``i,j,v`` CSV lines; a field that does not parse becomes NULL, extra fields are ignored."""
+    return read_csv_table(spark, path, ENTRY_COLUMNS, header=False).select("i", "j", "v")
+
+
+def read_vector_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless ``i,v`` CSV lines; a field that does not parse becomes NULL."""
+    return read_csv_table(spark, path, VECTOR_COLUMNS, header=False).select("i", "v")
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Plain text files as ``(file, line_no, line)``; ``line_no`` is NULL (text splits carry no line index)."""
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
+def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run ``sql`` with each keyword DataFrame visible as a temporary view of that name."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
