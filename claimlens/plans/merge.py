@@ -3,7 +3,8 @@
 A batch of claim and transaction lines affects the claim ids it mentions.
 Only those claims are re-curated, from all of their lines (earlier and
 new), and upserted by ``claim_id``; claims whose cost disappears are
-deleted. The result always equals curating everything at once, and merging
+deleted. The table is partitioned by UTC service month (then key bucket),
+so a batch rewrites only the months its claims live in. The result always equals curating everything at once, and merging
 the same batch again is a no-op.
 """
 
@@ -15,12 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators.curation import curate_raw
-from claimlens.plans.claims_jobs import CURATED_COLUMNS
-from claimlens.plans.upsert import DEFAULT_BUCKETS, read_keyed_table, replace_keyed_table, upsert_keyed_table
+from claimlens.plans.claims_jobs import CURATED_COLUMNS, with_service_month
+from claimlens.plans.upsert import read_keyed_table, replace_keyed_table, upsert_keyed_table
 from claimlens.session import broadcast_if_small
 from claimlens.sources.tables import read_claim_records, read_claim_transactions
 
 
+# The curated table is laid out by service month, so late receipts rewrite only the months they touch.
+MONTH = ("service_month",)
+# Key buckets per month: size them so one bucket is about the largest rewrite a merge should cause.
+MONTH_BUCKETS = 2
+
+
 def affected_claim_ids(batch_claims: DataFrame, batch_transactions: DataFrame) -> DataFrame:
     """Distinct non-NULL claim ids mentioned by a batch of raw lines."""
     ids = batch_claims.select(F.col("Id").alias("claim_id")).unionByName(
@@ -44,12 +51,12 @@ def merge_batch(
     all_transactions: DataFrame,
     batch_claims: DataFrame,
     batch_transactions: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = MONTH_BUCKETS,
 ) -> None:
     """Upsert the claims a batch touches; ``all_*`` must include the batch's lines."""
     ids = affected_claim_ids(batch_claims, batch_transactions)
-    rows = recurate(all_claims, all_transactions, ids)
-    upsert_keyed_table(spark, table_path, rows, "claim_id", removed_keys=ids, buckets=buckets)
+    rows = with_service_month(recurate(all_claims, all_transactions, ids))
+    upsert_keyed_table(spark, table_path, rows, "claim_id", ids, buckets, partition_by=MONTH)
 
 
 def merge_curated_claims_job(
@@ -58,7 +65,7 @@ def merge_curated_claims_job(
     transactions_path: str,
     table_path: str,
     cut: dt.datetime,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = MONTH_BUCKETS,
 ) -> DataFrame:
     """Curate lines received before ``cut``, then merge the later ones in place; return the table."""
     claims = read_claim_records(spark, claims_path)
@@ -66,7 +73,8 @@ def merge_curated_claims_job(
     cut_lit = F.lit(cut).cast("timestamp")
     early_c = claims.where(F.col("LOADED_AT") < cut_lit)
     early_t = transactions.where(F.col("LOADED_AT") < cut_lit)
-    replace_keyed_table(curate_raw(early_c, early_t).select(*CURATED_COLUMNS), table_path, "claim_id", buckets)
+    initial = with_service_month(curate_raw(early_c, early_t).select(*CURATED_COLUMNS))
+    replace_keyed_table(initial, table_path, "claim_id", buckets, partition_by=MONTH)
     late_c = claims.where(~(F.col("LOADED_AT") < cut_lit) | F.col("LOADED_AT").isNull())
     late_t = transactions.where(~(F.col("LOADED_AT") < cut_lit) | F.col("LOADED_AT").isNull())
     merge_batch(spark, table_path, claims, transactions, late_c, late_t, buckets)

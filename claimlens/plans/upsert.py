@@ -1,22 +1,32 @@
 """Keyed upserts into a Parquet table, without a transactional table format.
 
-The table is Hive-partitioned by ``key_bucket = pmod(xxhash64(key), buckets)``.
-An upsert rewrites only the buckets its keys fall in, using Spark's dynamic
-partition overwrite: rows of those buckets whose key is not touched are
-kept, touched keys take their new rows (or disappear when deleted). The
-merged buckets are checkpointed before the write so the job never reads
-the files it is replacing. Upserting the same rows twice changes nothing.
-Keys compare NULL-safely, so a NULL key is an ordinary row.
-
-A touched bucket left without rows keeps one marker row (``key_marker``
-true) so the overwrite still replaces its old files; :func:`read_keyed_table`
-hides markers and the two bookkeeping columns.
+The table is Hive-partitioned by optional caller columns (for claims, the
+service month) and by ``key_bucket = pmod(xxhash64(key), buckets)``. An
+upsert rewrites only the partitions that hold a touched key now or will
+hold one of its new rows:
+
+1. a narrow scan of ``(key, partition columns)`` finds where touched keys
+   live (a new version of a row may move to another partition);
+2. those partitions are read (pruned by a broadcast semi join on the
+   partition columns, at most one row per partition), touched keys are
+   removed and the new rows added;
+3. the result is checkpointed, so the job never reads files it replaces,
+   and written with Spark's dynamic partition overwrite.
+
+Upserting the same rows twice changes nothing. Keys and partition values
+compare NULL-safely, so a NULL key or a NULL partition value is ordinary.
+A rewritten partition left without rows keeps one marker row
+(``key_marker`` true) so the overwrite still replaces its old files;
+:func:`read_keyed_table` hides markers and the bookkeeping columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.session import checkpoint_dir
@@ -26,7 +36,7 @@ KEY_MARKER = "key_marker"
 DEFAULT_BUCKETS = 64
 
 
-def key_bucket(key: str, buckets: int):
+def key_bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
@@ -39,15 +49,19 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
     return df.where(~F.col(KEY_MARKER)).drop(KEY_BUCKET, KEY_MARKER)
 
 
-def replace_keyed_table(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def _with_layout(df: DataFrame, key: str, buckets: int, marker: bool) -> DataFrame:
+    return df.withColumn(KEY_MARKER, F.lit(marker)).withColumn(KEY_BUCKET, key_bucket(key, buckets))
+
+
+def replace_keyed_table(
+    df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS, partition_by: Sequence[str] = ()
+) -> None:
     """Write ``df`` as a fresh keyed table, replacing any earlier one."""
-    (
-        df.withColumn(KEY_MARKER, F.lit(False))
-        .withColumn(KEY_BUCKET, key_bucket(key, buckets))
-        .write.mode("overwrite")
-        .partitionBy(KEY_BUCKET)
-        .parquet(path)
-    )
+    _with_layout(df, key, buckets, False).write.mode("overwrite").partitionBy(*partition_by, KEY_BUCKET).parquet(path)
+
+
+def _same(columns: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
 def upsert_keyed_table(
@@ -57,42 +71,51 @@ def upsert_keyed_table(
     key: str,
     removed_keys: DataFrame | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Insert or replace ``rows`` by ``key`` and delete ``removed_keys``.
 
-    Keys present in ``removed_keys`` and in ``rows`` end up with the new rows.
-    A missing table is created from ``rows``.
+    ``rows`` must carry the ``partition_by`` columns. Keys present in
+    ``removed_keys`` and in ``rows`` end up with the new rows. A missing
+    table is created from ``rows``.
     """
     checkpoint_dir(spark)
     try:
         existing = spark.read.parquet(path)
     except AnalysisException:
-        replace_keyed_table(rows, path, key, buckets)
+        replace_keyed_table(rows, path, key, buckets, partition_by)
         return
-    columns = [c for c in existing.columns if c not in (KEY_BUCKET, KEY_MARKER)]
+    layout = [*partition_by, KEY_BUCKET]
+    columns = [c for c in existing.columns if c not in (KEY_BUCKET, KEY_MARKER, *partition_by)]
     touched = rows.select(key)
     if removed_keys is not None:
         touched = touched.unionByName(removed_keys.select(key))
     touched = touched.distinct().select(F.col(key).alias("_touched"))
-    # At most ``buckets`` rows: always safe to broadcast.
-    hit = touched.select(key_bucket("_touched", buckets).alias(KEY_BUCKET)).distinct()
+    live = existing.where(~F.col(KEY_MARKER))
+    fresh = _with_layout(rows.select(*columns, *partition_by), key, buckets, False)
+    # Partitions holding a touched key today, plus those receiving new rows.
+    # At most one row per partition of the table, so broadcasting it is safe.
+    holding = live.select(key, *layout).join(touched, F.col(key).eqNullSafe(F.col("_touched")), "left_semi")
+    hit = holding.select(*layout).unionByName(fresh.select(*layout)).distinct().checkpoint(eager=True)
+    scope = F.broadcast(hit.select(*[F.col(c).alias(f"_p_{c}") for c in layout]))
+    in_scope = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in layout])
     kept = (
-        existing.where(~F.col(KEY_MARKER))
-        .join(F.broadcast(hit), KEY_BUCKET, "left_semi")
+        live.join(scope, in_scope, "left_semi")
         .join(touched, F.col(key).eqNullSafe(F.col("_touched")), "left_anti")
-        .select(*columns, KEY_MARKER, KEY_BUCKET)
-    )
-    fresh = rows.select(*columns).withColumn(KEY_MARKER, F.lit(False)).withColumn(
-        KEY_BUCKET, key_bucket(key, buckets)
+        .select(*columns, *partition_by, KEY_MARKER, KEY_BUCKET)
     )
     schema = existing.select(*columns).schema
     markers = hit.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], F.lit(True).alias(KEY_MARKER), KEY_BUCKET
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
+        *partition_by,
+        F.lit(True).alias(KEY_MARKER),
+        KEY_BUCKET,
     )
-    merged = kept.unionByName(fresh).unionByName(markers).checkpoint(eager=True)
+    merged = kept.unionByName(fresh.select(*columns, *partition_by, KEY_MARKER, KEY_BUCKET)).unionByName(markers)
     (
-        merged.write.mode("overwrite")
+        merged.checkpoint(eager=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(KEY_BUCKET)
+        .partitionBy(*layout)
         .parquet(path)
     )

@@ -68,7 +68,8 @@ def test_merge_equals_full_curation_and_is_idempotent(spark, tables, work_dir, c
     late_c = claims.where(F.col("LOADED_AT") >= F.lit(cut))
     late_t = tx.where(F.col("LOADED_AT") >= F.lit(cut))
     merge_batch(spark, path, claims, tx, late_c, late_t, buckets=4)
-    assert_same_rows(spark_rows(read_keyed_table(spark, path))[1], want, context="re-merge")
+    again = read_keyed_table(spark, path).select(*J.CURATED_COLUMNS)
+    assert_same_rows(spark_rows(again)[1], want, context="re-merge")
 
 
 def test_regression_job_writes_headerless_csv(spark, tables, work_dir):
