@@ -4,14 +4,14 @@ Every query is a function ``(spark, folder) -> DataFrame``. Queries that
 run a writing job put their output in a fresh folder under the shared work
 folder (``spark.checkpoint.dir``) and return what was written, read back.
 Some queries ship a DuckDB statement over the same tables as an independent
-statement of their result; :func:`reference_sql` lists them.
+statement of their result; :func:`query_sql` lists them.
 """
 
 from __future__ import annotations
 
 
 
-def reference_sql() -> dict[str, str]:
+def query_sql() -> dict[str, str]:
     """``{query name: DuckDB SQL}`` for the queries whose result SQL can state exactly."""
     from claimlens.catalog import claims as C
     from claimlens.catalog import distributions as D

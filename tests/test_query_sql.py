@@ -10,11 +10,11 @@ import os
 
 import pytest
 
-from claimlens.catalog import claims, distributions, matrices, quality, reference_sql
+from claimlens.catalog import claims, distributions, matrices, quality, query_sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 MODULES = (claims, distributions, matrices, quality)
-SQL = reference_sql()
+SQL = query_sql()
 
 
 def query_function(name):
