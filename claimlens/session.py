@@ -1,13 +1,15 @@
 """Session helpers: the shared work folder and size-checked broadcasts.
 
 Jobs that must cut lineage (``DataFrame.checkpoint``) or stage intermediate
-tables use the folder the cluster names in ``spark.checkpoint.dir``. The
-library never invents a machine-local folder: when no folder is configured
-it fails and asks for one.
+tables use the folder the cluster names in ``spark.checkpoint.dir``. On a
+cluster the library never invents a folder: when none is configured it
+fails and asks for one. A local-mode session (one machine, nothing to share
+with) falls back to a fresh scratch folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +27,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="claimlens-work-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
