@@ -42,3 +42,14 @@ def test_small_sides_are_broadcast(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     assert "BroadcastHashJoin" in plan_of(matrices.matrix_multiply(spark, folder))
     assert "BroadcastHashJoin" in plan_of(quality.unknown_provider_claims(spark, folder))
+
+
+def test_gram_shuffles_entries_once_by_row(spark, data_dir):
+    from claimlens.operators.matrices import gram_matrix
+    from claimlens.sources.tables import read_entries
+
+    x = read_entries(spark, os.path.join(data_dir, "sf0.001", "design_entries.parquet"))
+    for dense, marker in ((True, "MapInArrow"), (False, "Generate")):
+        plan = plan_of(gram_matrix(x, dense=dense))
+        assert plan.count("Exchange hashpartitioning(i#") == 1 or plan.count("REPARTITION_BY_COL") >= 1
+        assert marker in plan and "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
