@@ -23,55 +23,67 @@ KPI_COLUMNS = ("provider_id", "claim_count", "total_cost", "avg_cost", "max_cost
 
 
 def standardize_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw claim line with standard key names and its parsed UTC service time."""
     return C.standardize_claims(claims_raw(spark, folder)).select(*C.STANDARD_CLAIM_COLUMNS)
 
 
 def standardize_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw transaction line with its claim key and parsed amount."""
     return C.standardize_transactions(transactions_raw(spark, folder))
 
 
 def claim_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Total parsed transaction amount per claim id (NaN if any amount is NaN)."""
     return C.claim_costs(C.transaction_amounts(transactions_raw(spark, folder)))
 
 
 def attach_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every standardized claim line with its claim's total cost (NULL when unpriced)."""
     costs = claim_costs(spark, folder)
     return C.attach_costs(standardize_claims(spark, folder), costs).select(*J.CURATED_COLUMNS)
 
 
 def costed_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim lines that received a cost, before deduplication."""
     costs = claim_costs(spark, folder)
     return C.costed_claims(standardize_claims(spark, folder), costs).select(*J.CURATED_COLUMNS)
 
 
 def dedupe_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """One preferred line per claim id, before pricing."""
     return C.dedupe_claims(standardize_claims(spark, folder)).select(*C.STANDARD_CLAIM_COLUMNS)
 
 
 def curate_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the curation job into the work folder and return the curated table it wrote."""
     claims_path, tx_path = paths(folder, "claim_records", "claim_transactions")
     return J.curate_job(spark, claims_path, tx_path, scratch_path(spark, "curated"))
 
 
 def curate_claims_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the month-partitioned curation job and return the table read back."""
     claims_path, tx_path = paths(folder, "claim_records", "claim_transactions")
     return J.curate_partitioned_job(spark, claims_path, tx_path, scratch_path(spark, "curated-by-month"))
 
 
 def merge_curated_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate receipts before a cut-off, merge the later ones in place, return the table."""
     claims_path, tx_path = paths(folder, "claim_records", "claim_transactions")
     return merge_curated_claims_job(spark, claims_path, tx_path, scratch_path(spark, "curated-merged"), DEFAULT_MERGE_CUT)
 
 
 def provider_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim count and total, mean and maximum cost per provider (NULL its own group)."""
     return K.provider_kpis(curated(spark, folder))
 
 
 def providers_by_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Every provider's KPIs ranked by total cost, highest first."""
     return J.ranked_provider_kpis(curated(spark, folder))
 
 
 def cost_kpi_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run curation and the KPI job; return the ranked provider KPI table it wrote."""
     work = scratch_path(spark, "cost-kpis")
     claims_path, tx_path = paths(folder, "claim_records", "claim_transactions")
     J.curate_job(spark, claims_path, tx_path, f"{work}/curated")
@@ -79,48 +91,59 @@ def cost_kpi_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_high_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated claims with a strict high-cost flag at 1000.0."""
     return K.flag_high_cost(curated(spark, folder))
 
 
 def high_cost_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the curated claims flagged high cost."""
     return K.high_cost_claims(K.flag_high_cost(curated(spark, folder)))
 
 
 def flagged_claims_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten flagged claims with the smallest claim ids."""
     return K.preview(K.flag_high_cost(curated(spark, folder)), [F.col("claim_id")], 10)
 
 
 def provider_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider KPIs with the composite risk score."""
     return K.with_risk_score(K.provider_kpis(curated(spark, folder)))
 
 
 def top_risk_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 highest risk scores, score first."""
     ranked = K.top_risk_providers(provider_risk_scores(spark, folder))
     return ranked.select("rank", "risk_score", *KPI_COLUMNS)
 
 
 def top_risk_providers_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 highest risk scores computed straight from raw extracts."""
     ranked = K.top_risk_providers(provider_risk_scores(spark, folder))
     return ranked.select("rank", *KPI_COLUMNS, "risk_score")
 
 
 def provider_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-provider measures under report rules (NULL keys and NaN costs skipped)."""
     return K.provider_summary(curated(spark, folder))
 
 
 def top_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest provider totals under report rules."""
     return K.top_providers(K.provider_summary(curated(spark, folder)))
 
 
 def patient_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Total cost per patient, NaN skipped."""
     return K.patient_costs(curated(spark, folder))
 
 
 def top_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten patients with the largest totals."""
     return K.top_patients(K.patient_costs(curated(spark, folder)))
 
 
 def provider_risk_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of spend, high-cost rate and their mean, per provider."""
     return K.provider_risk_indicators(K.flag_high_cost(curated(spark, folder)))
 
 
@@ -131,14 +154,17 @@ def cost_by_service_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claim_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims and spend per normalized claim status."""
     return K.claim_status_summary(curated(spark, folder))
 
 
 def specialty_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers, claims and spend per roster speciality."""
     return K.specialty_costs(curated(spark, folder), roster(spark, folder))
 
 
 def late_arriving_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim lines received more than 60 days after their service time."""
     from claimlens.operators.quality import late_arriving_claims as late
 
     return late(C.standardize_claims(claims_raw(spark, folder)))

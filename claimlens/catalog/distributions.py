@@ -11,35 +11,43 @@ from claimlens.operators import kpis as K
 
 
 def cost_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of curated costs."""
     return D.cost_summary(curated(spark, folder, materialize=True))
 
 
 def cost_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The same summary with sketch quartiles, for very large inputs."""
     return D.cost_summary(curated(spark, folder, materialize=True), approximate=True)
 
 
 def cost_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty equal-width bins over the curated cost range."""
     return D.equal_width_histogram(curated(spark, folder, materialize=True).select("cost"))
 
 
 def high_cost_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty equal-width bins over the high-cost claims' own range."""
     flagged = K.flag_high_cost(curated(spark, folder, materialize=True))
     return D.equal_width_histogram(K.high_cost_claims(flagged).select("cost"))
 
 
 def flag_upper_tail(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated claims flagged above the exact 95th cost percentile."""
     return D.flag_upper_tail(curated(spark, folder, materialize=True))
 
 
 def flag_upper_tail_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The same flags against a sketch percentile."""
     return D.flag_upper_tail(curated(spark, folder, materialize=True), approximate=True)
 
 
 def cost_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of claims and spend above exact cost quantiles."""
     return D.cost_concentration(curated(spark, folder, materialize=True))
 
 
 def cost_concentration_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The same shares above sketch quantiles."""
     return D.cost_concentration(curated(spark, folder, materialize=True), approximate=True)
 
 

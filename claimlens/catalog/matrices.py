@@ -33,44 +33,54 @@ def _targets(spark, folder):
 
 
 def matrix_multiply(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the product job (text output) and return the product cells."""
     a_path, b_path = paths(folder, "left_entries", "right_entries")
     return J.multiply_job(spark, a_path, b_path, scratch_path(spark, "product-text"))
 
 
 def contraction_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every A and B entry pair meeting on the inner index, with its product."""
     return M.contraction_pairs(_left(spark, folder), _right(spark, folder))
 
 
 def combine_repeated_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated coordinates of A added together."""
     return M.combine_repeated_entries(_left(spark, folder))
 
 
 def sorted_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """All entries of A numbered in coordinate order."""
     return M.sorted_entries(_left(spark, folder))
 
 
 def column_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of the stored ratings per column."""
     return M.column_means(_ratings(spark, folder))
 
 
 def attach_column_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating with its column mean."""
     return M.attach_column_means(_ratings(spark, folder))
 
 
 def center_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating minus its column mean."""
     return M.center_columns(_ratings(spark, folder))
 
 
 def row_entry_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ordered pair of centered ratings in the same row, with its product."""
     return M.row_entry_pairs(M.center_columns(_ratings(spark, folder)))
 
 
 def covariance_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the covariance job (text output) and return the cells."""
     (path,) = paths(folder, "rating_entries")
     return J.covariance_job(spark, path, scratch_path(spark, "covariance-text"))
 
 
 def format_product_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The product of A and B as '((i,k),v)' text lines, written and read back."""
     product = M.matrix_multiply(_left(spark, folder), _right(spark, folder))
     out = scratch_path(spark, "product-lines")
     J.write_new_text(J.product_text(product), out)
@@ -78,51 +88,62 @@ def format_product_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_covariance_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Covariance cells with their '(i,j,v)' text lines, also written as text."""
     text = J.covariance_text(M.covariance_matrix(_ratings(spark, folder)))
     J.write_new_text(text, scratch_path(spark, "covariance-lines"))
     return text
 
 
 def gram_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """XᵀX of the design matrix."""
     return M.gram_matrix(_design(spark, folder))
 
 
 def transpose_times_vector(spark: SparkSession, folder: str) -> DataFrame:
+    """Xᵀy of the design matrix and targets."""
     return M.transpose_times_vector(_design(spark, folder), _targets(spark, folder))
 
 
 def attach_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every design entry with its row's target."""
     return M.attach_targets(_design(spark, folder), _targets(spark, folder))
 
 
 def normal_equations(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sides of the normal equations stacked."""
     return M.normal_equations(_design(spark, folder), _targets(spark, folder))
 
 
 def linear_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the regression job (CSV output) and return the coefficients read back."""
     x_path, y_path = paths(folder, "design_entries", "target_values")
     return J.regression_job(spark, x_path, y_path, scratch_path(spark, "coefficients"))
 
 
 def linear_regression_iterative(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients by conjugate gradients, with the number of passes."""
     return R.linear_regression_iterative(_design(spark, folder), _targets(spark, folder))
 
 
 def parse_coordinate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinate text lines parsed leniently."""
     return L.parse_coordinate_lines(lines(spark, folder))
 
 
 def validate_coordinate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinate text lines a strict reader rejects, with the reason."""
     return L.validate_coordinate_lines(lines(spark, folder))
 
 
 def covariance_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Covariance of the good coordinate lines; bad lines quarantined."""
     (lines_path,) = paths(folder, "matrix_lines")
     work = scratch_path(spark, "covariance-from-lines")
     return J.covariance_from_lines_job(spark, lines_path, f"{work}/cells", f"{work}/quarantine")
 
 
 def matrix_multiply_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Product of the good coordinate lines with B; bad lines quarantined."""
     lines_path, b_path = paths(folder, "matrix_lines", "right_entries")
     work = scratch_path(spark, "product-from-lines")
     return J.multiply_from_lines_job(spark, lines_path, b_path, f"{work}/cells", f"{work}/quarantine", show=False)

@@ -17,24 +17,29 @@ RAW_CLAIM_COLUMNS = (
 
 
 def enforce_claim_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw claim line with the names of its missing or unparsable required fields."""
     return Q.enforce_claim_schema(claims_raw(spark, folder).select(*RAW_CLAIM_COLUMNS))
 
 
 def quarantine_bad_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the quarantine job; return the transaction lines set aside."""
     (tx_path,) = paths(folder, "claim_transactions")
     work = scratch_path(spark, "amount-quarantine")
     return quarantine_job(spark, tx_path, f"{work}/quarantine", f"{work}/clean")
 
 
 def unmatched_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction lines tied to no claim, with the reason."""
     return Q.unmatched_transactions(claims_raw(spark, folder), transactions_raw(spark, folder))
 
 
 def unknown_provider_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim lines whose provider is not on the roster."""
     return Q.unknown_provider_claims(claims_raw(spark, folder), roster(spark, folder))
 
 
 def duplicate_claim_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim ids arriving on several lines, with line and version counts."""
     return Q.duplicate_claim_ids(claims_raw(spark, folder).select(*RAW_CLAIM_COLUMNS))
 
 
