@@ -157,10 +157,6 @@ def _dense_upper(rows: DataFrame) -> DataFrame:
             vs = vs_list.flatten().to_numpy(zero_copy_only=False)
             cols, local = np.unique(js, return_inverse=True)
             rows = np.repeat(np.arange(len(lengths)), lengths)
-            block = np.zeros((len(lengths), len(cols)))
-            np.add.at(block, (rows, local), vs)
-            present = np.zeros((len(lengths), len(cols)))
-            present[rows, local] = 1.0
             for c in cols.tolist():
                 if c not in index:
                     index[c] = len(index)
@@ -170,8 +166,19 @@ def _dense_upper(rows: DataFrame) -> DataFrame:
                 pairs = np.pad(pairs, ((0, grown - size), (0, grown - size)))
                 size = grown
             pos = np.array([index[c] for c in cols.tolist()])
-            gram[np.ix_(pos, pos)] += block.T @ block
-            pairs[np.ix_(pos, pos)] += np.rint(present.T @ present).astype(np.int64)
+            # Row slices keep each dense block near 4M cells whatever the batch size.
+            step = max(1, 4_000_000 // max(len(cols), 1))
+            starts = np.concatenate([[0], np.cumsum(lengths)])
+            for first in range(0, len(lengths), step):
+                last = min(first + step, len(lengths))
+                lo, hi = starts[first], starts[last]
+                r = rows[lo:hi] - first
+                block = np.zeros((last - first, len(cols)))
+                np.add.at(block, (r, local[lo:hi]), vs[lo:hi])
+                present = np.zeros((last - first, len(cols)))
+                present[r, local[lo:hi]] = 1.0
+                gram[np.ix_(pos, pos)] += block.T @ block
+                pairs[np.ix_(pos, pos)] += np.rint(present.T @ present).astype(np.int64)
         if not index:
             return
         ids = np.array(sorted(index, key=index.get))

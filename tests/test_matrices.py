@@ -107,3 +107,13 @@ def test_dense_path_keeps_stored_zero_pairs(spark):
     e = spark.createDataFrame([(0, 0, 0.0), (0, 1, 2.0), (1, 2, 3.0)], "i bigint, j bigint, v double")
     got = cells(M.gram_matrix(e, dense=True), "value")
     assert got == {(0, 0): 0.0, (0, 1): 0.0, (1, 0): 0.0, (1, 1): 4.0, (2, 2): 9.0}
+
+
+def test_dense_kernel_slices_large_batches(spark):
+    rng = np.random.default_rng(21)
+    # Enough rows per partition and columns that each batch is processed in several slices.
+    rows = [(int(i), int(j), float(rng.integers(-3, 4))) for i in range(40_000) for j in rng.choice(1000, 2, replace=False)]
+    e = spark.createDataFrame(rows, "i bigint, j bigint, v double").repartition(2)
+    sparse = cells(M.gram_matrix(e, dense=False), "value")
+    dense = cells(M.gram_matrix(e, dense=True), "value")
+    assert sparse.keys() == dense.keys() and all(math.isclose(sparse[c], dense[c], abs_tol=1e-9) for c in sparse)
