@@ -6,10 +6,11 @@ upsert rewrites only the partitions that hold a touched key now or will
 hold one of its new rows:
 
 1. a narrow scan of ``(key, partition columns)`` finds where touched keys
-   live (a new version of a row may move to another partition);
-2. those partitions are read (pruned by a broadcast semi join on the
-   partition columns, at most one row per partition), touched keys are
-   removed and the new rows added;
+   live (a new version of a row may move to another partition); it reads
+   only the key buckets the touched keys hash to;
+2. only those partitions are read (static partition filters from the few
+   partition values, then an exact semi join), touched keys are removed
+   and the new rows added;
 3. the result is checkpointed, so the job never reads files it replaces,
    and written with Spark's dynamic partition overwrite.
 
@@ -64,6 +65,20 @@ def _same(columns: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def _partition_filter(hit: DataFrame, layout: Sequence[str]) -> Column:
+    """Static filters on each partition column from the hit partitions' values (a superset, pruned by folder)."""
+    values = hit.collect()
+    conditions = []
+    for c in layout:
+        seen = {r[c] for r in values}
+        known = [v for v in seen if v is not None]
+        cond = F.col(c).isin(known) if known else F.lit(False)
+        if None in seen:
+            cond = cond | F.col(c).isNull()
+        conditions.append(cond)
+    return reduce(lambda a, b: a & b, conditions, F.lit(True))
+
+
 def upsert_keyed_table(
     spark: SparkSession,
     path: str,
@@ -93,14 +108,21 @@ def upsert_keyed_table(
     touched = touched.distinct().select(F.col(key).alias("_touched"))
     live = existing.where(~F.col(KEY_MARKER))
     fresh = _with_layout(rows.select(*columns, *partition_by), key, buckets, False)
-    # Partitions holding a touched key today, plus those receiving new rows.
-    # At most one row per partition of the table, so broadcasting it is safe.
-    holding = live.select(key, *layout).join(touched, F.col(key).eqNullSafe(F.col("_touched")), "left_semi")
+    # A key can only live in its own bucket: at most ``buckets`` values, a static filter.
+    key_buckets = [r[0] for r in touched.select(key_bucket("_touched", buckets)).distinct().collect()]
+    holding = (
+        live.where(F.col(KEY_BUCKET).isin(key_buckets))
+        .select(key, *layout)
+        .join(touched, F.col(key).eqNullSafe(F.col("_touched")), "left_semi")
+    )
+    # Partitions holding a touched key today, plus those receiving new rows:
+    # at most one row per partition of the table, so broadcasting it is safe.
     hit = holding.select(*layout).unionByName(fresh.select(*layout)).distinct().checkpoint(eager=True)
     scope = F.broadcast(hit.select(*[F.col(c).alias(f"_p_{c}") for c in layout]))
     in_scope = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in layout])
     kept = (
-        live.join(scope, in_scope, "left_semi")
+        live.where(_partition_filter(hit, layout))
+        .join(scope, in_scope, "left_semi")
         .join(touched, F.col(key).eqNullSafe(F.col("_touched")), "left_anti")
         .select(*columns, *partition_by, KEY_MARKER, KEY_BUCKET)
     )

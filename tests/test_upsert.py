@@ -1,0 +1,40 @@
+"""Keyed upserts: replace, insert, delete, move between partitions, NULL keys, repeats (made-up rows)."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from claimlens.plans.upsert import read_keyed_table, replace_keyed_table, upsert_keyed_table
+
+SCHEMA = "k string, month string, v double"
+
+
+def table(spark, rows):
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def contents(spark, path):
+    return sorted((r["k"] or "", r["month"] or "", r["v"]) for r in read_keyed_table(spark, path).collect())
+
+
+def test_upsert_semantics(spark, work_dir):
+    path = os.path.join(work_dir, f"keyed-{uuid.uuid4().hex[:8]}")
+    replace_keyed_table(
+        table(spark, [("a", "2024-01", 1.0), ("b", "2024-01", 2.0), ("c", "2024-02", 3.0), (None, None, 4.0)]),
+        path, "k", buckets=2, partition_by=["month"],
+    )
+    changes = table(spark, [("a", "2024-03", 10.0), ("d", None, 5.0), (None, None, 40.0)])
+    removed = table(spark, [("c", None, None)]).select("k")
+    for _ in range(2):  # a repeated upsert changes nothing
+        upsert_keyed_table(spark, path, changes, "k", removed, buckets=2, partition_by=["month"])
+        assert contents(spark, path) == [("", "", 40.0), ("a", "2024-03", 10.0), ("b", "2024-01", 2.0), ("d", "", 5.0)]
+    # Deleting the last row of a partition empties it.
+    upsert_keyed_table(spark, path, changes.limit(0), "k", table(spark, [("b", None, None)]).select("k"), 2, ["month"])
+    assert all(month != "2024-01" for _, month, _ in contents(spark, path))
+
+
+def test_upsert_creates_a_missing_table(spark, work_dir):
+    path = os.path.join(work_dir, f"keyed-{uuid.uuid4().hex[:8]}")
+    upsert_keyed_table(spark, path, table(spark, [("x", "2024-05", 1.5)]), "k", buckets=4, partition_by=["month"])
+    assert contents(spark, path) == [("x", "2024-05", 1.5)]
