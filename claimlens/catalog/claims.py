@@ -118,8 +118,8 @@ def top_risk_providers(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_risk_providers_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 highest risk scores computed straight from raw extracts."""
-    ranked = K.top_risk_providers(provider_risk_scores(spark, folder))
-    return ranked.select("rank", *KPI_COLUMNS, "risk_score")
+    claims_path, tx_path = paths(folder, "claim_records", "claim_transactions")
+    return J.top_risk_providers_job(spark, claims_path, tx_path)
 
 
 def provider_summary(spark: SparkSession, folder: str) -> DataFrame:

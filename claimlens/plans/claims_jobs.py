@@ -67,6 +67,20 @@ def ranked_provider_kpis(curated: DataFrame) -> DataFrame:
     )
 
 
+def top_risk_providers_job(
+    spark: SparkSession, claims_path: str, transactions_path: str, k: int = 15
+) -> DataFrame:
+    """The ``k`` providers with the highest composite risk score, straight from raw extracts.
+
+    One lazy plan: curation, provider KPIs, risk score, distributed top-k.
+    Only the ``k`` result rows ever reach the driver.
+    """
+    scored = K.with_risk_score(K.provider_kpis(curated_from_paths(spark, claims_path, transactions_path)))
+    return K.top_risk_providers(scored, k).select(
+        "rank", "provider_id", "claim_count", "total_cost", "avg_cost", "max_cost", "risk_score"
+    )
+
+
 def cost_kpi_job(
     spark: SparkSession,
     curated_path: str,

@@ -3,6 +3,7 @@
 Jobs and their positional arguments:
 
 * ``curate CLAIMS TRANSACTIONS OUT`` - curated claims as Parquet.
+* ``top-risk CLAIMS TRANSACTIONS`` - prints the 15 highest composite risk scores.
 * ``cost-kpi CURATED OUT`` - ``OUT/provider_kpis`` and ``OUT/flagged_claims``; shows ten flagged claims.
 * ``report CURATED KPI_DIR OUT`` - the stacked cost report as Parquet.
 * ``multiply A B OUT`` - product text lines ``((i,k),v)``; shows ten cells.
@@ -23,6 +24,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from claimlens.operators import kpis
 from claimlens.operators.curation import curate_raw
 from claimlens.operators.matrices import covariance_matrix, matrix_multiply
 from claimlens.operators.regression import linear_regression
@@ -59,6 +61,9 @@ def run(spark: SparkSession, argv: list[str]) -> None:
     jobs = parser.add_subparsers(dest="job", required=True)
     p = jobs.add_parser("curate")
     p.add_argument("claims"), p.add_argument("transactions"), p.add_argument("out")
+    p = jobs.add_parser("top-risk")
+    p.add_argument("claims"), p.add_argument("transactions")
+    p.add_argument("--k", type=int, default=15)
     p = jobs.add_parser("cost-kpi")
     p.add_argument("curated"), p.add_argument("out")
     p.add_argument("--threshold", type=float, default=1000.0)
@@ -75,6 +80,11 @@ def run(spark: SparkSession, argv: list[str]) -> None:
     if args.job == "curate":
         curated = curate_raw(_claims(spark, args.claims, args.csv), _transactions(spark, args.transactions, args.csv))
         write_parquet(curated.select(*J.CURATED_COLUMNS), args.out)
+    elif args.job == "top-risk":
+        claims = _claims(spark, args.claims, args.csv)
+        transactions = _transactions(spark, args.transactions, args.csv)
+        scored = kpis.with_risk_score(kpis.provider_kpis(curate_raw(claims, transactions)))
+        kpis.top_risk_providers(scored, args.k).show(args.k, truncate=False)
     elif args.job == "cost-kpi":
         J.cost_kpi_job(spark, args.curated, args.out, args.threshold)
     elif args.job == "report":

@@ -40,6 +40,7 @@ def test_claims_jobs_from_csv(spark, folder):
         os.path.join(folder, "transactions.csv"),
         ["CLAIMID,AMOUNT"] + [f"{c},{'' if a is None else a}" for c, a in X.TRANSACTION_ROWS],
     )
+    run(spark, ["top-risk", claims, tx])
     run(spark, ["curate", claims, tx, f"{folder}/curated"])
     curated = {r["claim_id"]: r["cost"] for r in spark.read.parquet(f"{folder}/curated").collect()}
     assert curated == {"c1": 1000.0, "c2": 1500.5, "c3": 150.0, "c6": 100.0, "c7": 0.0}
