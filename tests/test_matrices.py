@@ -84,10 +84,14 @@ def test_sorted_entries_positions_are_consecutive(spark):
     rng = np.random.default_rng(9)
     rows = [(int(rng.integers(0, 50)), int(rng.integers(0, 5)), float(rng.integers(0, 3))) for _ in range(2000)]
     df = spark.createDataFrame(rows, "i bigint, j bigint, v double").repartition(5)
-    got = [(r["position"], r["i"], r["j"], r["v"]) for r in M.sorted_entries(df).collect()]
-    got.sort()
-    assert [g[0] for g in got] == list(range(1, len(rows) + 1))
-    assert [g[1:] for g in got] == sorted(rows)
+    from claimlens.operators.ordering import ordered_positions
+    from pyspark.sql import functions as F
+
+    order = [F.col("i"), F.col("j"), F.col("v")]
+    for local_rows in (0, 10_000):  # the distributed path, then the single-window path
+        got = sorted((r["position"], r["i"], r["j"], r["v"]) for r in ordered_positions(df, order, local_rows=local_rows).collect())
+        assert [g[0] for g in got] == list(range(1, len(rows) + 1))
+        assert [g[1:] for g in got] == sorted(rows)
 
 
 def test_dense_and_sparse_gram_paths_agree(spark, data_dir):
