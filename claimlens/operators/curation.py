@@ -107,8 +107,14 @@ def claim_costs(amounts: DataFrame) -> DataFrame:
 
 
 def attach_costs(claims: DataFrame, costs: DataFrame) -> DataFrame:
-    """Every standardized claim line with its claim's cost (NULL when unpriced)."""
-    return claims.join(costs, on="claim_id", how="left")
+    """Every standardized claim line with its claim's cost (NULL when unpriced).
+
+    Lines without a claim id can match nothing; they bypass the join, so
+    many of them never crowd one join partition.
+    """
+    keyed = claims.where(F.col("claim_id").isNotNull()).join(costs, on="claim_id", how="left")
+    unkeyed = claims.where(F.col("claim_id").isNull()).withColumn("cost", F.lit(None).cast("double"))
+    return keyed.unionByName(unkeyed)
 
 
 def costed_claims(claims: DataFrame, costs: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ add (covariance centers each repeat separately first).
 
 Scale notes:
 
-* Products join on the inner index. The smaller side is broadcast after a
-  row-count check; otherwise inner indices holding a large share of the
-  left rows are salted, so one hot index is spread over many tasks.
+* Joins (products on the inner index, row pairs and targets on the row)
+  broadcast a side proven small; otherwise keys holding a large share of
+  the rows are salted (:mod:`claimlens.operators.joins`), so one hot key is
+  spread over many tasks.
 * Gram and covariance shuffle the entries once, by row, merge repeats per
   ``(i, j)`` (the cross-product sum is bilinear, so this is exact) and pair
   each row's entries for ``j <= k`` inside its partition, then mirror. A row
@@ -20,14 +21,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.operators.joins import skew_safe_join
 from claimlens.operators.ordering import ordered_positions
 from claimlens.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, row_count_at_most
 
-# Share of left rows above which an inner index counts as hot and is salted.
-HOT_KEY_SHARE = 0.02
-SALT_BUCKETS = 16
-
-
 def combine_repeated_entries(entries: DataFrame) -> DataFrame:
     """One row per distinct ``(i, j)`` with the sum of its values; zero sums stay."""
     return entries.groupBy("i", "j").agg(F.sum("v").alias("v"))
@@ -38,38 +35,14 @@ def sorted_entries(entries: DataFrame) -> DataFrame:
     return ordered_positions(entries.select("i", "j", "v"), [F.col("i"), F.col("j"), F.col("v")])
 
 
-def _salted_join(left: DataFrame, right: DataFrame, key: str, spread_by: Column) -> DataFrame:
-    """Inner equi-join on ``key`` where hot keys of ``left`` are spread over salt buckets.
-
-    Hot keys are found with one grouped count; at most 1/HOT_KEY_SHARE keys
-    can qualify, so the list returned to the driver is bounded.
-    """
-    total = left.count()
-    hot = [
-        r[key]
-        for r in left.groupBy(key).count().where(F.col("count") > F.lit(HOT_KEY_SHARE * max(total, 1))).collect()
-    ]
-    if not hot:
-        return left.join(right, key)
-    is_hot = F.col(key).isin(hot)
-    left_salted = left.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(SALT_BUCKETS))).otherwise(0))
-    right_salted = right.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    return left_salted.join(right_salted, [key, "_salt"]).drop("_salt")
-
-
 def contraction_pairs(a: DataFrame, b: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``(i, j, k, product)`` for every A line (i, j, a) and B line (j, k, b)."""
     left = a.select("i", "j", F.col("v").alias("_a"))
     right = b.select(F.col("i").alias("j"), F.col("j").alias("k"), F.col("v").alias("_b"))
-    if row_count_at_most(right, max_broadcast_rows):
-        joined = left.join(broadcast_if_small(right, max_broadcast_rows), "j")
-    elif row_count_at_most(left, max_broadcast_rows):
+    if row_count_at_most(left, max_broadcast_rows) and not row_count_at_most(right, max_broadcast_rows):
         joined = broadcast_if_small(left, max_broadcast_rows).join(right, "j")
     else:
-        joined = _salted_join(left, right, "j", spread_by=F.col("i"))
+        joined = skew_safe_join(left, right, "j", F.col("i"), max_broadcast_rows=max_broadcast_rows)
     return joined.select("i", "j", "k", (F.col("_a") * F.col("_b")).alias("product"))
 
 
@@ -104,11 +77,16 @@ def center_columns(entries: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCA
     return attach_column_means(entries, max_broadcast_rows).select("i", "j", (F.col("v") - F.col("mean")).alias("v"))
 
 
-def row_entry_pairs(entries: DataFrame) -> DataFrame:
-    """``(i, j, k, product)`` for every ordered pair of lines in the same row, self-pairs included."""
+def row_entry_pairs(entries: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``(i, j, k, product)`` for every ordered pair of lines in the same row, self-pairs included.
+
+    A row with m lines yields m*m pairs; rows holding a large share of the
+    lines are salted so their pairs are produced by many tasks.
+    """
     left = entries.select("i", "j", F.col("v").alias("_l"))
     right = entries.select("i", F.col("j").alias("k"), F.col("v").alias("_r"))
-    return left.join(right, "i").select("i", "j", "k", (F.col("_l") * F.col("_r")).alias("product"))
+    joined = skew_safe_join(left, right, "i", F.struct("j", "_l"), max_broadcast_rows=max_broadcast_rows)
+    return joined.select("i", "j", "k", (F.col("_l") * F.col("_r")).alias("product"))
 
 
 # Column counts up to this use the dense per-partition kernel by default.
@@ -257,9 +235,15 @@ def covariance_matrix(
     )
 
 
-def attach_targets(x: DataFrame, y: DataFrame) -> DataFrame:
-    """``(i, j, v, y)`` for design lines whose row has a target; NULL values kept."""
-    return x.select("i", "j", "v").join(y.select("i", F.col("v").alias("y")), "i")
+def attach_targets(x: DataFrame, y: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``(i, j, v, y)`` for design lines whose row has a target; NULL values kept.
+
+    Targets are broadcast when proven small; otherwise rows holding a large
+    share of the design lines are salted.
+    """
+    targets = y.select("i", F.col("v").alias("y"))
+    joined = skew_safe_join(x.select("i", "j", "v"), targets, "i", F.col("j"), max_broadcast_rows=max_broadcast_rows)
+    return joined.select("i", "j", "v", "y")
 
 
 def transpose_times_vector(x: DataFrame, y: DataFrame) -> DataFrame:

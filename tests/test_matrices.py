@@ -121,3 +121,19 @@ def test_dense_kernel_slices_large_batches(spark):
     sparse = cells(M.gram_matrix(e, dense=False), "value")
     dense = cells(M.gram_matrix(e, dense=True), "value")
     assert sparse.keys() == dense.keys() and all(math.isclose(sparse[c], dense[c], abs_tol=1e-9) for c in sparse)
+
+
+def test_salted_row_joins_match_plain_joins(spark):
+    rng = np.random.default_rng(8)
+    # Row 0 holds most lines: a hot join key for both row joins.
+    rows = [(0 if rng.random() < 0.5 else int(rng.integers(1, 200)), int(rng.integers(0, 6)), float(rng.integers(-3, 4))) for _ in range(600)]
+    e = spark.createDataFrame(rows, "i bigint, j bigint, v double")
+    y = spark.createDataFrame([(i, float(i % 7)) for i in range(0, 200, 2)], "i bigint, v double")
+
+    def as_sorted(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    plain_pairs = e.alias("a").join(e.alias("b"), "i").selectExpr("i", "a.j as j", "b.j as k", "a.v * b.v as product")
+    assert as_sorted(M.row_entry_pairs(e, max_broadcast_rows=0)) == as_sorted(plain_pairs)
+    plain_targets = e.join(y.withColumnRenamed("v", "y"), "i").select("i", "j", "v", "y")
+    assert as_sorted(M.attach_targets(e, y, max_broadcast_rows=0)) == as_sorted(plain_targets)
