@@ -57,8 +57,14 @@ def _with_layout(df: DataFrame, key: str, buckets: int, marker: bool) -> DataFra
 def replace_keyed_table(
     df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS, partition_by: Sequence[str] = ()
 ) -> None:
-    """Write ``df`` as a fresh keyed table, replacing any earlier one."""
-    _with_layout(df, key, buckets, False).write.mode("overwrite").partitionBy(*partition_by, KEY_BUCKET).parquet(path)
+    """Write ``df`` as a fresh keyed table, replacing any earlier one.
+
+    Rows are clustered by partition first, so each partition (bounded by the
+    bucket count) is written by one task as one file.
+    """
+    layout = [*partition_by, KEY_BUCKET]
+    laid_out = _with_layout(df, key, buckets, False)
+    laid_out.repartition(*layout).write.mode("overwrite").partitionBy(*layout).parquet(path)
 
 
 def _same(columns: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
@@ -136,6 +142,7 @@ def upsert_keyed_table(
     merged = kept.unionByName(fresh.select(*columns, *partition_by, KEY_MARKER, KEY_BUCKET)).unionByName(markers)
     (
         merged.checkpoint(eager=True)
+        .repartition(*layout)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*layout)
