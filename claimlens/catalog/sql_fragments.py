@@ -27,8 +27,16 @@ STANDARD_CLAIMS = f"""SELECT Id AS claim_id, PATIENTID AS patient_id, PROVIDERID
   {SERVICE_DATE} AS service_date
 FROM claim_records"""
 
-CLAIM_COSTS = f"""SELECT claim_id, sum(amount) AS cost
-FROM (SELECT CLAIMID AS claim_id, {AMOUNT} AS amount FROM claim_transactions)
+# Per claim: exact sum of whole ten-thousandths when every amount is one, else a float sum.
+CLAIM_COSTS = f"""SELECT claim_id,
+  CASE WHEN count(amount) = 0 THEN NULL
+       WHEN count(*) FILTER (WHERE isnan(amount)) > 0 THEN 'NaN'::DOUBLE
+       WHEN count(units) = count(amount) THEN sum(units)::DOUBLE / 10000.0
+       ELSE sum(amount) END AS cost
+FROM (SELECT claim_id, amount,
+        CASE WHEN abs(amount) < 9e11 AND round(amount * 10000) / 10000 = amount
+             THEN CAST(round(amount * 10000) AS BIGINT) END AS units
+      FROM (SELECT CLAIMID AS claim_id, {AMOUNT} AS amount FROM claim_transactions))
 WHERE claim_id IS NOT NULL
 GROUP BY claim_id"""
 

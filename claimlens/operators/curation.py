@@ -90,19 +90,63 @@ def transaction_amounts(raw: DataFrame) -> DataFrame:
     )
 
 
+# Amounts that are whole ten-thousandths (cents always are) are summed exactly as integers.
+UNIT_SCALE = 10_000
+# Largest magnitude summed exactly: its scaled value stays an exact double integer.
+EXACT_LIMIT = 9e11
+
+
+def amount_units(amount: Column) -> Column:
+    """``amount`` in integer ten-thousandths when it is exactly one, else NULL."""
+    scaled = F.round(amount * F.lit(float(UNIT_SCALE)))
+    exact = (F.abs(amount) < F.lit(EXACT_LIMIT)) & (scaled / F.lit(float(UNIT_SCALE)) == amount)
+    return F.when(exact, scaled.cast("bigint"))
+
+
+def cost_aggregates(amount: Column) -> list[Column]:
+    """Partial sums behind a claim cost; finish them with :func:`cost_from_aggregates`."""
+    units = amount_units(amount)
+    return [
+        F.count(amount).alias("_amounts"),
+        F.count_if(F.isnan(amount)).alias("_nans"),
+        F.count(units).alias("_exact"),
+        F.try_sum(units).alias("_units"),
+        F.sum(amount).alias("_float_sum"),
+    ]
+
+
+def cost_from_aggregates() -> Column:
+    """The claim cost: NULL without amounts, NaN if any is NaN, else the sum.
+
+    When every amount is a whole number of ten-thousandths the sum is exact
+    (integer arithmetic, then one division), so it does not depend on the
+    order in which partitions are added; a total of exactly 1000.00 stays
+    1000.0 and is never flagged by a strict threshold. Other amounts fall
+    back to a floating-point sum.
+    """
+    exact = (F.col("_exact") == F.col("_amounts")) & F.col("_units").isNotNull()
+    return (
+        F.when(F.col("_amounts") == 0, F.lit(None).cast("double"))
+        .when(F.col("_nans") > 0, F.lit(float("nan")))
+        .when(exact, F.col("_units") / F.lit(float(UNIT_SCALE)))
+        .otherwise(F.col("_float_sum"))
+    )
+
+
 def claim_costs(amounts: DataFrame) -> DataFrame:
     """``(claim_id, cost)``: the sum of ``amount`` per non-NULL claim id.
 
     ``amounts`` holds ``(claim_id, amount)`` lines (see
     :func:`transaction_amounts`). NULL amounts are skipped, an all-NULL
     claim costs NULL and any NaN amount makes the cost NaN. Repeated lines
-    each count.
+    each count. See :func:`cost_from_aggregates` for exactness.
     """
     return (
         amounts.select("claim_id", "amount")
         .where(F.col("claim_id").isNotNull())
         .groupBy("claim_id")
-        .agg(F.sum("amount").alias("cost"))
+        .agg(*cost_aggregates(F.col("amount")))
+        .select("claim_id", cost_from_aggregates().alias("cost"))
     )
 
 

@@ -121,3 +121,21 @@ def test_amount_text(spark, text, expected):
 
     df = spark.createDataFrame([(text,)], "s string")
     assert df.select(parse_decimal("s").alias("v")).first()["v"] == expected
+
+
+def test_cost_is_exact_whatever_the_summation_order(spark):
+    # Six made-up amounts whose float sum depends on order but whose exact total is 1000.00.
+    amounts = ["41.62", "32.07", "744.67", "303.16", "-134.90", "13.38"]
+    claims = X.raw_claims(spark, [("e1", "p", "A", 1, "2024-01-01")])
+    for order in (amounts, amounts[::-1], amounts[2:] + amounts[:2]):
+        tx = X.raw_transactions(spark, [("e1", a) for a in order]).repartition(3)
+        row = K.flag_high_cost(C.curate_raw(claims, tx)).first()
+        assert row["cost"] == 1000.0 and row["is_high_cost"] is False
+
+
+def test_amounts_finer_than_ten_thousandths_fall_back_to_float_sum(spark):
+    claims = X.raw_claims(spark, [("f1", "p", "A", 1, "2024-01-01")])
+    tx = X.raw_transactions(spark, [("f1", "0.00001"), ("f1", "1.5"), ("f1", "1e400")])
+    assert C.curate_raw(claims, tx).first()["cost"] == float("inf")
+    tx = X.raw_transactions(spark, [("f1", "0.00001"), ("f1", "1.5")])
+    assert math.isclose(C.curate_raw(claims, tx).first()["cost"], 1.50001)
