@@ -103,19 +103,22 @@ def amount_units(amount: Column) -> Column:
     return F.when(exact, scaled.cast("bigint"))
 
 
-def cost_aggregates(amount: Column) -> list[Column]:
-    """Partial sums behind a claim cost; finish them with :func:`cost_from_aggregates`."""
+def cost_aggregates(amount: Column, prefix: str = "_") -> list[Column]:
+    """Partial sums behind an exact total; finish them with :func:`cost_from_aggregates`.
+
+    ``prefix`` names the partial columns, so several totals fit in one aggregate.
+    """
     units = amount_units(amount)
     return [
-        F.count(amount).alias("_amounts"),
-        F.count_if(F.isnan(amount)).alias("_nans"),
-        F.count(units).alias("_exact"),
-        F.try_sum(units).alias("_units"),
-        F.sum(amount).alias("_float_sum"),
+        F.count(amount).alias(f"{prefix}amounts"),
+        F.count_if(F.isnan(amount)).alias(f"{prefix}nans"),
+        F.count(units).alias(f"{prefix}exact"),
+        F.try_sum(units).alias(f"{prefix}units"),
+        F.sum(amount).alias(f"{prefix}float_sum"),
     ]
 
 
-def cost_from_aggregates() -> Column:
+def cost_from_aggregates(prefix: str = "_") -> Column:
     """The claim cost: NULL without amounts, NaN if any is NaN, else the sum.
 
     When every amount is a whole number of ten-thousandths the sum is exact
@@ -124,12 +127,15 @@ def cost_from_aggregates() -> Column:
     1000.0 and is never flagged by a strict threshold. Other amounts fall
     back to a floating-point sum.
     """
-    exact = (F.col("_exact") == F.col("_amounts")) & F.col("_units").isNotNull()
+    def c(name):
+        return F.col(f"{prefix}{name}")
+
+    exact = (c("exact") == c("amounts")) & c("units").isNotNull()
     return (
-        F.when(F.col("_amounts") == 0, F.lit(None).cast("double"))
-        .when(F.col("_nans") > 0, F.lit(float("nan")))
-        .when(exact, F.col("_units") / F.lit(float(UNIT_SCALE)))
-        .otherwise(F.col("_float_sum"))
+        F.when(c("amounts") == 0, F.lit(None).cast("double"))
+        .when(c("nans") > 0, F.lit(float("nan")))
+        .when(exact, c("units") / F.lit(float(UNIT_SCALE)))
+        .otherwise(c("float_sum"))
     )
 
 

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.operators.curation import cost_aggregates, cost_from_aggregates
 from claimlens.operators.ordering import ordered_positions, top_k
 
 HIGH_COST_THRESHOLD = 1000.0
@@ -42,12 +43,24 @@ def high_cost_claims(flagged: DataFrame) -> DataFrame:
 
 
 def provider_kpis(claims: DataFrame) -> DataFrame:
-    """Per provider (NULL its own group): claim_count, total, average and maximum cost."""
-    return claims.groupBy("provider_id").agg(
-        F.count(F.lit(1)).alias("claim_count"),
-        F.sum("cost").alias("total_cost"),
-        F.avg("cost").alias("avg_cost"),
-        F.max("cost").alias("max_cost"),
+    """Per provider (NULL its own group): claim_count, total, average and maximum cost.
+
+    Totals are exact sums of the claims' ten-thousandths where possible (see
+    :func:`claimlens.operators.curation.cost_from_aggregates`), so they and
+    the rankings built on them do not change with partitioning.
+    """
+    cost = F.col("cost")
+    total = cost_from_aggregates("_t_")
+    return (
+        claims.groupBy("provider_id")
+        .agg(F.count(F.lit(1)).alias("claim_count"), *cost_aggregates(cost, "_t_"), F.max(cost).alias("max_cost"))
+        .select(
+            "provider_id",
+            "claim_count",
+            total.alias("total_cost"),
+            (total / F.col("_t_amounts")).alias("avg_cost"),
+            "max_cost",
+        )
     )
 
 
@@ -78,14 +91,17 @@ def top_risk_providers(scored: DataFrame, k: int = 15) -> DataFrame:
 def provider_summary(claims: DataFrame) -> DataFrame:
     """Report rules: non-NULL providers, NaN costs skipped, empty totals 0.0."""
     cost = missing_if_nan(F.col("cost"))
+    total = cost_from_aggregates("_t_")
     return (
         claims.where(F.col("provider_id").isNotNull())
         .groupBy("provider_id")
-        .agg(
-            F.count(cost).alias("claim_count"),
-            F.coalesce(F.sum(cost), F.lit(0.0)).alias("total_cost"),
-            F.avg(cost).alias("avg_cost"),
-            F.max(cost).alias("max_cost"),
+        .agg(F.count(cost).alias("claim_count"), *cost_aggregates(cost, "_t_"), F.max(cost).alias("max_cost"))
+        .select(
+            "provider_id",
+            "claim_count",
+            F.coalesce(total, F.lit(0.0)).alias("total_cost"),
+            (total / F.col("_t_amounts")).alias("avg_cost"),
+            "max_cost",
         )
     )
 
@@ -102,7 +118,8 @@ def patient_costs(claims: DataFrame) -> DataFrame:
     return (
         claims.where(F.col("patient_id").isNotNull())
         .groupBy("patient_id")
-        .agg(F.coalesce(F.sum(cost), F.lit(0.0)).alias("total_cost"))
+        .agg(*cost_aggregates(cost, "_t_"))
+        .select("patient_id", F.coalesce(cost_from_aggregates("_t_"), F.lit(0.0)).alias("total_cost"))
     )
 
 
@@ -125,12 +142,18 @@ def provider_risk_indicators(flagged: DataFrame, cost_weight: float = 0.5) -> Da
     The grand total is an aggregate of the provider table, joined back as a
     single broadcast row.
     """
-    per_provider = flagged.groupBy("provider_id").agg(
-        F.sum(missing_if_nan(F.col("cost"))).alias("_spend"),
-        F.count_if(F.coalesce(F.col("is_high_cost"), F.lit(False))).alias("_flagged"),
-        F.count(F.lit(1)).alias("_claims"),
+    per_provider = (
+        flagged.groupBy("provider_id")
+        .agg(
+            *cost_aggregates(missing_if_nan(F.col("cost")), "_s_"),
+            F.count_if(F.coalesce(F.col("is_high_cost"), F.lit(False))).alias("_flagged"),
+            F.count(F.lit(1)).alias("_claims"),
+        )
+        .select("provider_id", cost_from_aggregates("_s_").alias("_spend"), "_flagged", "_claims")
+    )
+    total = per_provider.agg(*cost_aggregates(F.col("_spend"), "_g_")).select(
+        cost_from_aggregates("_g_").alias("_total")
     )
-    total = per_provider.agg(F.sum("_spend").alias("_total"))
     share = F.try_divide(F.coalesce(F.col("_spend"), F.lit(0.0)), F.nullif(F.col("_total"), F.lit(0.0)))
     rate = F.col("_flagged") / F.col("_claims")
     return (
@@ -153,18 +176,20 @@ def cost_by_service_month(claims: DataFrame) -> DataFrame:
     ``claims`` must carry ``service_month`` (see the month-partitioned curated
     table); reading that table with a month filter prunes to those folders.
     """
-    return claims.groupBy("service_month", "provider_id").agg(
-        F.count(F.lit(1)).alias("claim_count"),
-        F.sum("cost").alias("total_cost"),
+    return (
+        claims.groupBy("service_month", "provider_id")
+        .agg(F.count(F.lit(1)).alias("claim_count"), *cost_aggregates(F.col("cost"), "_t_"))
+        .select("service_month", "provider_id", "claim_count", cost_from_aggregates("_t_").alias("total_cost"))
     )
 
 
 def claim_status_summary(claims: DataFrame) -> DataFrame:
     """Per normalized status (trimmed, upper-case; NULL its own group): claim count and total cost."""
     status = F.upper(F.trim(F.col("STATUS")))
-    return claims.groupBy(status.alias("status")).agg(
-        F.count(F.lit(1)).alias("claim_count"),
-        F.sum("cost").alias("total_cost"),
+    return (
+        claims.groupBy(status.alias("status"))
+        .agg(F.count(F.lit(1)).alias("claim_count"), *cost_aggregates(F.col("cost"), "_t_"))
+        .select("status", "claim_count", cost_from_aggregates("_t_").alias("total_cost"))
     )
 
 
@@ -183,8 +208,13 @@ def specialty_costs(claims: DataFrame, roster: DataFrame, max_roster_rows: int |
         F.col("provider_id") == F.col("PROVIDERID"),
         "left",
     )
-    return joined.groupBy("speciality").agg(
-        F.count(F.lit(1)).alias("provider_count"),
-        F.sum("claim_count").alias("claim_count"),
-        F.sum("total_cost").alias("total_cost"),
-    ).withColumn("avg_cost", F.col("total_cost") / F.col("claim_count"))
+    return (
+        joined.groupBy("speciality")
+        .agg(
+            F.count(F.lit(1)).alias("provider_count"),
+            F.sum("claim_count").alias("claim_count"),
+            *cost_aggregates(F.col("total_cost"), "_t_"),
+        )
+        .select("speciality", "provider_count", "claim_count", cost_from_aggregates("_t_").alias("total_cost"))
+        .withColumn("avg_cost", F.col("total_cost") / F.col("claim_count"))
+    )
