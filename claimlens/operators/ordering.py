@@ -2,10 +2,10 @@
 
 Top-k uses ``orderBy(...).limit(k)``, which Spark plans as a distributed
 ``TakeOrderedAndProject`` (each task keeps its own k best). Numbering a
-whole table in order never uses a single-partition window: rows are
-range-partitioned and sorted, the result is checkpointed so partition
-membership is fixed, and each row's position is its partition's offset
-plus its index inside the partition.
+whole table in order uses one window only when the table is proven to be
+small; otherwise rows are range-partitioned and sorted, the result is
+checkpointed so partition membership is fixed, and each row's position is
+its partition's offset plus its index inside the partition.
 """
 
 from __future__ import annotations
