@@ -18,7 +18,7 @@ Scale notes:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.operators.joins import skew_safe_join
@@ -93,23 +93,53 @@ def row_entry_pairs(entries: DataFrame, max_broadcast_rows: int = DEFAULT_BROADC
 DENSE_MAX_COLUMNS = 1024
 
 
-def _row_arrays(entries: DataFrame) -> DataFrame:
-    """``(i, e)``: each row's entries, repeats merged, after a single shuffle by row."""
+# Rows with more distinct columns than this are paired by a salted join, not gathered in one task.
+HOT_ROW_ENTRIES = 10_000
+# Most salt sub-keys one hot row is split into.
+MAX_ROW_SALT = 1024
+
+
+def _merged_by_row(entries: DataFrame) -> DataFrame:
+    """``(i, j, v, _m)``: repeats merged per ``(i, j)`` after one shuffle by row; ``_m`` is the row's size."""
     by_row = entries.select("i", "j", "v").repartition("i")
     merged = by_row.groupBy("i", "j").agg(F.sum("v").alias("v"))
-    return merged.groupBy("i").agg(F.collect_list(F.struct("j", "v")).alias("e"))
+    # The data is already partitioned by row, so this window moves nothing.
+    return merged.withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy("i")))
+
+
+def _row_arrays(merged: DataFrame) -> DataFrame:
+    """``(i, e)``: each ordinary row's entries gathered (at most ``HOT_ROW_ENTRIES``)."""
+    normal = merged.where(F.col("_m") <= F.lit(HOT_ROW_ENTRIES))
+    return normal.groupBy("i").agg(F.collect_list(F.struct("j", "v")).alias("e"))
+
 
+def _hot_row_pairs(merged: DataFrame) -> DataFrame:
+    """``(j, k, value)`` products of the ``j <= k`` pairs of very large rows, spread over salted tasks.
 
-def _sparse_upper(rows: DataFrame) -> DataFrame:
+    A row of m entries is split into about m / HOT_ROW_ENTRIES sub-keys by
+    column; the partner side is copied once per sub-key, so each task pairs
+    a slice of the row with the whole row.
+    """
+    hot = merged.where(F.col("_m") > F.lit(HOT_ROW_ENTRIES))
+    salts = F.least(F.ceil(F.col("_m") / F.lit(HOT_ROW_ENTRIES)), F.lit(MAX_ROW_SALT)).cast("int")
+    left = hot.select("i", "j", "v", F.pmod(F.xxhash64("j"), salts).alias("_salt"))
+    right = hot.select(
+        "i", F.col("j").alias("k"), F.col("v").alias("_r"), F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    pairs = left.join(right, ["i", "_salt"]).where(F.col("j") <= F.col("k"))
+    return pairs.select("j", "k", (F.col("v") * F.col("_r")).alias("value"))
+
+
+def _sparse_pairs(rows: DataFrame) -> DataFrame:
     def partners(a):
         later = F.filter("e", lambda b: b["j"] >= a["j"])
         return F.transform(later, lambda b: F.struct(a["j"].alias("j"), b["j"].alias("k"), (a["v"] * b["v"]).alias("p")))
 
-    pairs = rows.select(F.explode(F.flatten(F.transform("e", partners))).alias("q")).select("q.j", "q.k", "q.p")
-    return pairs.groupBy("j", "k").agg(F.sum("p").alias("value"))
+    pairs = rows.select(F.explode(F.flatten(F.transform("e", partners))).alias("q"))
+    return pairs.select("q.j", "q.k", F.col("q.p").alias("value"))
 
 
-def _dense_upper(rows: DataFrame) -> DataFrame:
+def _dense_partials(rows: DataFrame) -> DataFrame:
     # Defined here so it is shipped to Python workers by value, with no
     # dependency on this package being installed there.
     def _dense_block_kernel(batches):
@@ -172,15 +202,15 @@ def _dense_upper(rows: DataFrame) -> DataFrame:
     arrays = rows.select(
         F.transform("e", lambda x: x["j"]).alias("js"), F.transform("e", lambda x: x["v"]).alias("vs")
     )
-    partial = arrays.mapInArrow(_dense_block_kernel, "j bigint, k bigint, value double")
-    return partial.groupBy("j", "k").agg(F.sum("value").alias("value"))
+    return arrays.mapInArrow(_dense_block_kernel, "j bigint, k bigint, value double")
 
 
 def symmetric_cross_products(entries: DataFrame, dense: bool | None = None) -> DataFrame:
     """``(j, k, value)`` = sum over rows of x[r, j] * x[r, k], for column pairs sharing a row.
 
     The entries are shuffled once, by row, and repeats merged per ``(i, j)``
-    (exact: the sum of cross products is bilinear). Then either
+    (exact: the sum of cross products is bilinear). Ordinary rows are then
+    paired inside their partition, either
 
     * sparse: each row's ``j <= k`` products are emitted by JVM-side array
       functions, with no join or sort; or
@@ -188,15 +218,21 @@ def symmetric_cross_products(entries: DataFrame, dense: bool | None = None) -> D
       accumulates XᵀX with NumPy (``mapInArrow``), emitting one partial
       per cell per partition.
 
+    Rows with more than ``HOT_ROW_ENTRIES`` columns are never gathered in
+    one task: their pairs come from a salted self-join (see
+    :func:`_hot_row_pairs`).
+
     Both produce the same cells: exactly the pairs that share a row.
     ``dense=None`` picks dense when there are at most ``DENSE_MAX_COLUMNS``
     distinct columns. Only per-cell partial sums cross the network again;
     the upper triangle is mirrored in the same pass.
     """
-    rows = _row_arrays(entries)
+    merged = _merged_by_row(entries)
+    rows = _row_arrays(merged)
     if dense is None:
         dense = row_count_at_most(entries.select("j").distinct(), DENSE_MAX_COLUMNS)
-    upper = _dense_upper(rows) if dense else _sparse_upper(rows)
+    partials = _dense_partials(rows) if dense else _sparse_pairs(rows)
+    upper = partials.unionByName(_hot_row_pairs(merged)).groupBy("j", "k").agg(F.sum("value").alias("value"))
     # Mirror in one pass over the aggregate: off-diagonal cells emit both orders.
     cell = F.struct(F.col("j").alias("j"), F.col("k").alias("k"), F.col("value").alias("value"))
     swapped = F.struct(F.col("k").alias("j"), F.col("j").alias("k"), F.col("value").alias("value"))

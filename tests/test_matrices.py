@@ -137,3 +137,24 @@ def test_salted_row_joins_match_plain_joins(spark):
     assert as_sorted(M.row_entry_pairs(e, max_broadcast_rows=0)) == as_sorted(plain_pairs)
     plain_targets = e.join(y.withColumnRenamed("v", "y"), "i").select("i", "j", "v", "y")
     assert as_sorted(M.attach_targets(e, y, max_broadcast_rows=0)) == as_sorted(plain_targets)
+
+
+def test_very_large_rows_are_paired_by_salted_join(spark, monkeypatch):
+    # Made-up matrix: row 0 holds most entries; a low limit makes it a "very large" row.
+    monkeypatch.setattr(M, "HOT_ROW_ENTRIES", 20)
+    rng = np.random.default_rng(13)
+    rows = [(0, int(j), float(rng.integers(-3, 4))) for j in range(120)]
+    rows += [(int(i), int(rng.integers(0, 120)), float(rng.integers(-3, 4))) for i in range(1, 60) for _ in range(3)]
+    e = spark.createDataFrame(rows, "i bigint, j bigint, v double")
+    dense = np.zeros((60, 120))
+    for i, j, v in rows:
+        dense[i, j] += v
+    present = np.zeros((60, 120))
+    for i, j, _ in rows:
+        present[i, j] = 1
+    want = dense.T @ dense
+    pairs = present.T @ present
+    for mode in (False, True):
+        got = cells(M.gram_matrix(e, dense=mode), "value")
+        assert set(got) == {(a, b) for a, b in zip(*np.nonzero(pairs))}
+        assert all(math.isclose(v, want[a, b], abs_tol=1e-9) for (a, b), v in got.items())

@@ -50,6 +50,9 @@ def test_gram_shuffles_entries_once_by_row(spark, data_dir):
 
     x = read_entries(spark, os.path.join(data_dir, "sf0.001", "design_entries.parquet"))
     for dense, marker in ((True, "MapInArrow"), (False, "Generate")):
-        plan = plan_of(gram_matrix(x, dense=dense))
-        assert plan.count("Exchange hashpartitioning(i#") == 1 or plan.count("REPARTITION_BY_COL") >= 1
-        assert marker in plan and "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+        df = gram_matrix(x, dense=dense)
+        df.collect()
+        final = plan_of(df).split("== Initial Plan ==")[0]
+        # One shuffle of the entries by row, one of the per-cell partials; no join of entries.
+        assert final.count("REPARTITION_BY_COL") == 1 and final.count("Exchange") == 2
+        assert marker in final and "SortMergeJoin" not in final
