@@ -30,7 +30,15 @@ def grid_lines(grid):
     return [f"{i},{j},{v}" for i, row in enumerate(grid) for j, v in enumerate(row) if v is not None]
 
 
-def test_claims_jobs_from_csv(spark, folder):
+@pytest.fixture(params=["true", "false"], ids=["ansi", "no-ansi"])
+def ansi(spark, request):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_claims_jobs_from_csv(spark, folder, ansi):
     claims = write(
         os.path.join(folder, "claims.csv"),
         ["Id,PATIENTID,PROVIDERID,DIAGNOSIS1,SERVICEDATE"]
@@ -52,7 +60,7 @@ def test_claims_jobs_from_csv(spark, folder):
     assert report.where("section = 'summary' and metric = 'count'").first()["value"] == 5.0
 
 
-def test_matrix_jobs_from_text(spark, folder):
+def test_matrix_jobs_from_text(spark, folder, ansi):
     a = write(os.path.join(folder, "M.txt"), grid_lines(X.M))
     b = write(os.path.join(folder, "N.txt"), grid_lines(X.N))
     run(spark, ["--text", "multiply", a, b, f"{folder}/product"])
@@ -73,7 +81,7 @@ def test_bad_text_line_fails_the_job(spark, folder):
         run(spark, ["--text", "multiply", a, a, f"{folder}/never"])
 
 
-def test_regression_from_headerless_csv(spark, folder):
+def test_regression_from_headerless_csv(spark, folder, ansi):
     x = write(os.path.join(folder, "X.csv"), grid_lines(X.X))
     y = write(os.path.join(folder, "y.csv"), [f"{i},{v}" for i, v in enumerate(X.Y)] + ["9,oops"])
     run(spark, ["--csv", "regression", "4", x, y, f"{folder}/theta"])
