@@ -26,6 +26,15 @@ from claimlens.sources.tables import read_claim_records, read_claim_transactions
 MONTH = ("service_month",)
 # Key buckets per month: size them so one bucket is about the largest rewrite a merge should cause.
 MONTH_BUCKETS = 2
+# Target claim lines per month-and-bucket partition when the job sizes the buckets itself.
+LINES_PER_BUCKET = 1_000_000
+MAX_MONTH_BUCKETS = 1024
+
+
+def buckets_for(lines: int, months: int) -> int:
+    """Buckets per month so each month-and-bucket partition holds about ``LINES_PER_BUCKET`` lines."""
+    per_month = lines / max(months, 1)
+    return int(min(MAX_MONTH_BUCKETS, max(1, -(-per_month // LINES_PER_BUCKET))))
 
 
 def affected_claim_ids(batch_claims: DataFrame, batch_transactions: DataFrame) -> DataFrame:
@@ -65,14 +74,25 @@ def merge_curated_claims_job(
     transactions_path: str,
     table_path: str,
     cut: dt.datetime,
-    buckets: int = MONTH_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Curate lines received before ``cut``, then merge the later ones in place; return the table."""
+    """Curate lines received before ``cut``, then merge the later ones in place; return the table.
+
+    ``buckets`` (per service month) defaults to a size-based choice from the
+    earlier claim lines; later merges into the table must pass the same
+    number to :func:`merge_batch`.
+    """
     claims = read_claim_records(spark, claims_path)
     transactions = read_claim_transactions(spark, transactions_path)
     cut_lit = F.lit(cut).cast("timestamp")
     early_c = claims.where(F.col("LOADED_AT") < cut_lit)
     early_t = transactions.where(F.col("LOADED_AT") < cut_lit)
+    if buckets is None:
+        shape = early_c.agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.approx_count_distinct(F.substring("SERVICEDATE", 1, 7)).alias("months"),
+        ).first()
+        buckets = buckets_for(int(shape["lines"]), int(shape["months"] or 1))
     initial = with_service_month(curate_raw(early_c, early_t).select(*CURATED_COLUMNS))
     replace_keyed_table(initial, table_path, "claim_id", buckets, partition_by=MONTH)
     late_c = claims.where(~(F.col("LOADED_AT") < cut_lit) | F.col("LOADED_AT").isNull())

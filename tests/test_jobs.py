@@ -77,3 +77,11 @@ def test_regression_job_writes_headerless_csv(spark, tables, work_dir):
     theta = regression_job(spark, tables["design_entries"], tables["target_values"], out)
     lines = spark.read.text(out).collect()
     assert len(lines) == theta.count() and lines[0]["value"].count(",") == 1
+
+
+def test_bucket_sizing():
+    from claimlens.plans.merge import MAX_MONTH_BUCKETS, buckets_for
+
+    assert buckets_for(30_000, 72) == 1
+    assert buckets_for(72 * 5_500_000, 72) == 6
+    assert buckets_for(10**13, 1) == MAX_MONTH_BUCKETS
