@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.operators.curation import cost_aggregates, cost_from_aggregates
 from claimlens.operators.quantiles import approx_quantiles, exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -31,13 +32,14 @@ def cost_summary(claims: DataFrame, column: str = "cost", approximate: bool = Fa
     x = F.col(column)
     kept = claims.where(x.isNotNull() & ~F.isnan(x))
     q25, q50, q75 = _quantiles(kept, column, QUARTILES, approximate)
+    # The mean divides an exact total (see cost_from_aggregates), so it is the same on every run.
     moments = kept.agg(
         F.count(x).alias("count"),
-        F.avg(x).alias("mean"),
+        *cost_aggregates(x, "_t_"),
         F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"),
         F.max(x).alias("max"),
-    )
+    ).withColumn("mean", cost_from_aggregates("_t_") / F.col("count"))
     quartiles = spark.createDataFrame([(q25, q50, q75)], "q25 double, q50 double, q75 double")
     return moments.crossJoin(quartiles).select(
         F.col("count").cast("bigint"),
@@ -128,11 +130,13 @@ def cost_concentration(
     x = F.col(column)
     kept = claims.where(x.isNotNull() & ~F.isnan(x))
     thresholds = _quantiles(kept, column, quantiles, approximate)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(x).alias("total")]
+    # Spend totals are exact where the costs allow (see cost_from_aggregates).
+    aggs = [F.count(F.lit(1)).alias("n"), *cost_aggregates(x, "_tot_")]
     for i, t in enumerate(thresholds):
         above = x > F.lit(t).cast("double")
-        aggs += [F.count_if(above).alias(f"c{i}"), F.sum(F.when(above, x)).alias(f"s{i}")]
-    totals = kept.agg(*aggs)
+        aggs += [F.count_if(above).alias(f"c{i}"), *cost_aggregates(F.when(above, x), f"_s{i}_")]
+    finished = [cost_from_aggregates(f"_s{i}_").alias(f"s{i}") for i in range(len(thresholds))]
+    totals = kept.agg(*aggs).select("n", cost_from_aggregates("_tot_").alias("total"), *[f"c{i}" for i in range(len(thresholds))], *finished)
     rows = []
     for i, (p, t) in enumerate(zip(quantiles, thresholds)):
         rows.append(
