@@ -11,6 +11,7 @@ from claimlens.llm.passages import remove_repeated_passages
 from claimlens.llm.quality_forest import filter_by_statistics
 from claimlens.llm.sharding import ShardTree, number_in_shards, shard_of
 from claimlens.llm.similar_texts import link_similar
+from claimlens.llm.suffix_merge import remove_repeated_bytes
 from claimlens.llm.surrogates import replace_personal_data
 from claimlens.llm.toxicity import score_toxicity, train
 from claimlens.llm.web_archive import read_archive, write_archive
@@ -88,3 +89,9 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def replace_private_data(spark: SparkSession, folder: str) -> DataFrame:
     """What do the documents read like with made-up personal data in place of the real?"""
     return replace_personal_data(_table(spark, folder, "documents"), key="documents")
+
+
+def remove_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 50-byte strings of earlier documents?"""
+    kept = remove_repeated_bytes(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
