@@ -31,6 +31,8 @@ SEED_BYTES = 16
 COMMON_SAMPLE = 200
 COMMON_COUNT = 3
 COMMON_BITS = 22
+#: Suffixes that a task sorts at a time.
+RUN_SUFFIXES = 400_000
 
 
 class Suffixes:
@@ -186,9 +188,10 @@ def _known_here(find: Callable):
 
 
 def _sorted_runs(find: Callable, shape: Suffixes, buckets: int):
-    """Sort the suffixes of a batch whose seed is repeated, and front-code them by bucket."""
+    """Sort the suffixes whose seed is repeated, and front-code them by bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
         for batch in batches:
             for block in blocks(batch["text"]):
                 found = batch["found"].slice(block.first, len(block))
@@ -198,24 +201,32 @@ def _sorted_runs(find: Callable, shape: Suffixes, buckets: int):
                 for i in np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False)):
                     part = slice(bounds[i], bounds[i + 1])
                     chosen[part] = np.isin((seeds[part] >> np.uint64(32)).astype(np.uint32), np.frombuffer(b"".join(found[int(i)].as_py()), np.uint32))
-                if chosen.any():
-                    places, text = places[chosen], text[chosen]
-                    ids = batch["id"].slice(block.first, len(block)).fill_null(0).to_numpy()
-                    yield _front_coded(block, shape, places, text, (seeds[chosen] % np.uint64(buckets)).astype(np.int32), ids[text])
+                places, text = places[chosen], text[chosen]
+                ids = batch["id"].slice(block.first, len(block)).fill_null(0).to_numpy()
+                bucket = (seeds[chosen] % np.uint64(buckets)).astype(np.int32)
+                held.append((_keys(block, shape, places, text), bucket, ids[text], places - block.bounds[text]))
+                n += len(places)
+                if n > RUN_SUFFIXES:
+                    yield _front_coded(shape, *map(np.concatenate, zip(*held, strict=True)))
+                    held, n = [], 0
+        if n:
+            yield _front_coded(shape, *map(np.concatenate, zip(*held, strict=True)))
 
     return run
 
 
-def _front_coded(block: TextBlock, shape: Suffixes, places: np.ndarray, text: np.ndarray, bucket: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    steps = np.concatenate([np.arange(shape.size), -1 - np.arange(shape.left)])
-    at = places[:, None] + steps
+def _keys(block: TextBlock, shape: Suffixes, places: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The bytes of each suffix as a row. Beyond its text stands 255, which no UTF-8 text holds."""
+    at = places[:, None] + np.concatenate([np.arange(shape.size), -1 - np.arange(shape.left)])
     inside = (at >= block.bounds[text][:, None]) & (at < block.bounds[text + 1][:, None])
-    # Beyond the text stands 255, which no UTF-8 text holds.
-    keys = np.where(inside, block.data[np.clip(at, 0, len(block.data) - 1)], np.uint8(255))
+    return np.where(inside, block.data[np.clip(at, 0, max(len(block.data) - 1, 0))], np.uint8(255)) if len(places) else np.zeros(at.shape, np.uint8)
+
+
+def _front_coded(shape: Suffixes, keys: np.ndarray, bucket: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(ids, kind="stable")
     order = order[np.argsort(keys[order].view(f"V{shape.width}").ravel(), kind="stable")]
     order = order[np.argsort(bucket[order], kind="stable")]
-    keys, bucket, ids, starts = keys[order], bucket[order], ids[order], (places - block.bounds[text])[order]
+    keys, bucket, ids, starts = keys[order], bucket[order], ids[order], starts[order]
     equal = keys[1:] == keys[:-1]
     shared = np.concatenate([[0], np.where(equal.all(1), shape.width, equal.argmin(1))])
     shared[1:][bucket[1:] != bucket[:-1]] = 0
