@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 #: Longest block of one record.
 SEGMENT_BYTES = 64 << 10
-#: Payload bytes per archive file, before compression.
-FILE_BYTES = 32 << 20
+#: Records per archive file; a file is read by one task.
+FILE_RECORDS = 10_000
 CHUNK_BYTES = 16 << 10
 
 _END = "\r\n\r\n"
@@ -51,11 +51,10 @@ def write_archive(
     text = F.coalesce(html_col, F.lit(""))
     narrow = pages.select(F.col(id_col).cast("long").alias("id"), F.coalesce(url_col, F.lit("")).alias("url"), text.alias("html"))
     sizes = narrow.select("id", F.octet_length("html").cast("long").alias("bytes"), F.sha1("html").alias("digest"))
-    files = int((sizes.agg(F.sum("bytes")).first()[0] or 0) // FILE_BYTES + 1)
     shared = sizes.where(F.col("bytes") >= min_revisit_bytes)
     latest = shared.groupBy("digest", "bytes").agg(F.max("id").alias("refers_to"))
     revisits = shared.join(latest, ["digest", "bytes"]).where("id < refers_to").select("id", "refers_to").distinct()
-    placed = narrow.repartition(files, "id").join(revisits, "id", "left")
+    placed = narrow.join(revisits, "id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,7 +64,7 @@ def write_archive(
                 yield pa.record_batch([pa.array(records, pa.binary())], names=["record"])
 
     records = placed.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
-    records.write.option("lineSep", _END).option("compression", "gzip").text(path)
+    records.write.option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 def _records(page: int | None, url: str, payload: bytes, refers_to: int | None, segment_bytes: int) -> Iterator[bytes]:
