@@ -87,7 +87,7 @@ def cost_kpi_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "cost-kpis")
     claims_path, tx_path = paths(folder, "claim_records", "claim_transactions")
     J.curate_job(spark, claims_path, tx_path, f"{work}/curated")
-    return J.cost_kpi_job(spark, f"{work}/curated", f"{work}/out", show=False)
+    return J.cost_kpi_job(spark, f"{work}/curated", f"{work}/out")
 
 
 def flag_high_cost(spark: SparkSession, folder: str) -> DataFrame:

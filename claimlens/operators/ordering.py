@@ -2,10 +2,9 @@
 
 Top-k uses ``orderBy(...).limit(k)``, which Spark plans as a distributed
 ``TakeOrderedAndProject`` (each task keeps its own k best). Numbering a
-whole table in order uses one window only when the table is proven to be
-small; otherwise rows are range-partitioned and sorted, the result is
-checkpointed so partition membership is fixed, and each row's position is
-its partition's offset plus its index inside the partition.
+whole table range-partitions and sorts its rows, checkpoints the result so
+partition membership is fixed, and gives each row its partition's offset plus
+its index inside the partition.
 """
 
 from __future__ import annotations
@@ -15,10 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.session import checkpoint_dir, row_count_at_most
-
-# Up to this many rows, positions come from one window in one task.
-LOCAL_ORDER_ROWS = 20_000
+from claimlens.session import checkpoint_dir
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
@@ -34,19 +30,13 @@ def ordered_positions(
     order: Sequence[Column],
     position_col: str = "position",
     partitions: int | None = None,
-    local_rows: int = LOCAL_ORDER_ROWS,
 ) -> DataFrame:
     """All rows of ``df`` with consecutive 1-based positions in ``order``.
 
-    ``order`` must be a total order up to fully identical rows. A frame
-    proven to hold at most ``local_rows`` rows is numbered by one window;
-    anything larger is spread over ``partitions`` range partitions
-    (default: the session's shuffle partitions), so no task holds more than
-    its share.
+    ``order`` must be a total order up to fully identical rows. The frame is
+    computed once and spread over ``partitions`` range partitions (default: the
+    session's shuffle partitions), so no task holds more than its share.
     """
-    if row_count_at_most(df, local_rows):
-        numbered = F.row_number().over(Window.orderBy(*order)).cast("bigint").alias(position_col)
-        return df.select(numbered, *[F.col(f"`{c}`") for c in df.columns])
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,8 +20,8 @@ from claimlens.operators.matrices import combine_repeated_entries, normal_equati
 
 # Singular values below this fraction of the largest are treated as zero.
 DEFAULT_RCOND = 1e-9
-# Largest feature count solved directly on the driver (8*d*d bytes: 128 MiB).
-MAX_DIRECT_FEATURES = 4096
+# An iterative answer whose residual is above this share of the right-hand side is refused.
+REQUIRED_RESIDUAL = 1e-6
 
 
 def _feature_count(x: DataFrame, n_features: int | None) -> int:
@@ -53,27 +53,23 @@ def linear_regression(
     y: DataFrame,
     n_features: int | None = None,
     rcond: float = DEFAULT_RCOND,
-    max_features: int = MAX_DIRECT_FEATURES,
 ) -> DataFrame:
     """θ = pinv(XᵀX)·Xᵀy as ``(j, theta)``, one row per feature 0..n-1.
 
     A feature with no entries gets 0 and identical features share their
-    weight (the minimum-norm solution).
+    weight (the minimum-norm solution). The driver holds the Gram matrix of
+    the features, 8 bytes a cell; for more features than its memory allows use
+    :func:`linear_regression_iterative`.
     """
     values = x.where(F.col("v").isNotNull()).select("i", "j", "v")
     n = _feature_count(values, n_features)
-    if n > max_features:
-        raise ValueError(
-            f"{n} features exceed the direct-solve limit of {max_features}; use linear_regression_iterative"
-        )
     xtx = np.zeros((n, n))
     xty = np.zeros(n)
-    # One job returns both sides: at most n*n + n feature-sized rows.
-    for r in normal_equations(values, y).collect():
-        if r["side"] == "xtx":
-            xtx[r["j"], r["k"]] = r["value"]
-        else:
-            xty[r["j"]] = r["value"]
+    # One job returns both sides, as columns of plain numbers.
+    cells = normal_equations(values, y).select(F.col("side") == "xtx", "j", F.coalesce("k", F.lit(0)), "value").toArrow()
+    gram, j, k, value = (column.to_numpy() for column in cells.columns)
+    xtx[j[gram], k[gram]] = value[gram]
+    xty[j[~gram]] = value[~gram]
     return _theta_frame(x, solve_normal_equations(xtx, xty, rcond))
 
 
@@ -131,6 +127,8 @@ def linear_regression_iterative(
             p = r + (rs_new / rs) * p
             rs = rs_new
             iterations += 1
+        if rs > max(stop, (REQUIRED_RESIDUAL * float(np.linalg.norm(b))) ** 2):
+            raise RuntimeError(f"no convergence: residual {rs**0.5:g} after {iterations} iterations; raise max_iterations")
     finally:
         merged.unpersist()
     return _theta_frame(x, theta, {"iterations": iterations}).withColumn(

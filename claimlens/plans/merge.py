@@ -4,8 +4,9 @@ A batch of claim and transaction lines affects the claim ids it mentions.
 Only those claims are re-curated, from all of their lines (earlier and
 new), and upserted by ``claim_id``; claims whose cost disappears are
 deleted. The table is partitioned by UTC service month (then key bucket),
-so a batch rewrites only the months its claims live in. The result always equals curating everything at once, and merging
-the same batch again is a no-op.
+so a batch rewrites only the months its claims live in. The result always
+equals curating everything at once, and merging the same batch again changes
+nothing.
 """
 
 from __future__ import annotations
@@ -24,17 +25,13 @@ from claimlens.sources.tables import read_claim_records, read_claim_transactions
 
 # The curated table is laid out by service month, so late receipts rewrite only the months they touch.
 MONTH = ("service_month",)
-# Key buckets per month: size them so one bucket is about the largest rewrite a merge should cause.
-MONTH_BUCKETS = 2
-# Target claim lines per month-and-bucket partition when the job sizes the buckets itself.
+# Claim lines per month and bucket; a merge rewrites whole partitions of that size.
 LINES_PER_BUCKET = 1_000_000
-MAX_MONTH_BUCKETS = 1024
 
 
 def buckets_for(lines: int, months: int) -> int:
     """Buckets per month so each month-and-bucket partition holds about ``LINES_PER_BUCKET`` lines."""
-    per_month = lines / max(months, 1)
-    return int(min(MAX_MONTH_BUCKETS, max(1, -(-per_month // LINES_PER_BUCKET))))
+    return max(1, -(-lines // (max(months, 1) * LINES_PER_BUCKET)))
 
 
 def affected_claim_ids(batch_claims: DataFrame, batch_transactions: DataFrame) -> DataFrame:
@@ -60,12 +57,11 @@ def merge_batch(
     all_transactions: DataFrame,
     batch_claims: DataFrame,
     batch_transactions: DataFrame,
-    buckets: int = MONTH_BUCKETS,
 ) -> None:
     """Upsert the claims a batch touches; ``all_*`` must include the batch's lines."""
     ids = affected_claim_ids(batch_claims, batch_transactions)
     rows = with_service_month(recurate(all_claims, all_transactions, ids))
-    upsert_keyed_table(spark, table_path, rows, "claim_id", ids, buckets, partition_by=MONTH)
+    upsert_keyed_table(spark, table_path, rows, "claim_id", ids, partition_by=MONTH)
 
 
 def merge_curated_claims_job(
@@ -79,8 +75,7 @@ def merge_curated_claims_job(
     """Curate lines received before ``cut``, then merge the later ones in place; return the table.
 
     ``buckets`` (per service month) defaults to a size-based choice from the
-    earlier claim lines; later merges into the table must pass the same
-    number to :func:`merge_batch`.
+    earlier claim lines. The table keeps it for later merges.
     """
     claims = read_claim_records(spark, claims_path)
     transactions = read_claim_transactions(spark, transactions_path)
@@ -97,5 +92,5 @@ def merge_curated_claims_job(
     replace_keyed_table(initial, table_path, "claim_id", buckets, partition_by=MONTH)
     late_c = claims.where(~(F.col("LOADED_AT") < cut_lit) | F.col("LOADED_AT").isNull())
     late_t = transactions.where(~(F.col("LOADED_AT") < cut_lit) | F.col("LOADED_AT").isNull())
-    merge_batch(spark, table_path, claims, transactions, late_c, late_t, buckets)
+    merge_batch(spark, table_path, claims, transactions, late_c, late_t)
     return read_keyed_table(spark, table_path).select(*CURATED_COLUMNS)

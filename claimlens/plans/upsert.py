@@ -1,88 +1,111 @@
 """Keyed upserts into a Parquet table, without a transactional table format.
 
-The table is Hive-partitioned by optional caller columns (for claims, the
-service month) and by ``key_bucket = pmod(xxhash64(key), buckets)``. An
-upsert rewrites only the partitions that hold a touched key now or will
-hold one of its new rows:
-
-1. a narrow scan of ``(key, partition columns)`` finds where touched keys
-   live (a new version of a row may move to another partition); it reads
-   only the key buckets the touched keys hash to;
-2. only those partitions are read (static partition filters from the few
-   partition values, then an exact semi join), touched keys are removed
-   and the new rows added;
-3. the result is checkpointed, so the job never reads files it replaces,
-   and written with Spark's dynamic partition overwrite.
-
-Upserting the same rows twice changes nothing. Keys and partition values
-compare NULL-safely, so a NULL key or a NULL partition value is ordinary.
-A rewritten partition left without rows keeps one marker row
-(``key_marker`` true) so the overwrite still replaces its old files;
-:func:`read_keyed_table` hides markers and the bookkeeping columns.
+Rows lie under ``rows/version=.../``, partitioned by optional caller columns
+(for claims, the service month) and by ``key_bucket = pmod(xxhash64(key),
+buckets)``. A snapshot names the version that holds each partition's rows, and
+the bucket count, so a table knows its own layout. Readers follow the newest
+snapshot.
+
+An upsert writes a new version of only those partitions that hold a touched
+key or receive one of its new rows, beside the old files. Its last step adds
+the snapshot, one small file. A job that stops earlier leaves the table as it
+was, and running it again gives the same result. Keys and partition values
+compare NULL-safely. Files of replaced versions stay for readers that still
+use them, until the folder's owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.session import checkpoint_dir
-
 KEY_BUCKET = "key_bucket"
-KEY_MARKER = "key_marker"
+VERSION = "version"
 DEFAULT_BUCKETS = 64
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """Which version holds each partition. One entry per partition, as in any table's file listing."""
+
+    number: int
+    buckets: int
+    places: frozenset[str]
+
+
 def key_bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table's rows without markers and bookkeeping columns, or None if absent."""
+def _partition(layout: Sequence[str]) -> Column:
+    """A partition's values as one text; Spark prunes files by conditions on it."""
+    return F.concat_ws("/", *(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("null")) for c in layout))
+
+
+def _place(layout: Sequence[str]) -> Column:
+    return F.concat_ws("/", F.col(VERSION), _partition(layout))
+
+
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The files at ``path``, or None if there are none; any other fault is raised."""
     try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _snapshot(spark: SparkSession, path: str) -> Snapshot | None:
+    files = _read_if_there(spark, f"{path}/snapshots")
+    if files is None:
+        return None
+    newest = files.agg(F.max_by(F.struct("number", "buckets", "places"), "number").alias("s")).first()["s"]
+    return Snapshot(newest["number"], newest["buckets"], frozenset(newest["places"]))
+
+
+def _live_rows(spark: SparkSession, path: str, snapshot: Snapshot | None) -> DataFrame | None:
+    if snapshot is None or not snapshot.places:
         return None
-    return df.where(~F.col(KEY_MARKER)).drop(KEY_BUCKET, KEY_MARKER)
+    rows = spark.read.parquet(f"{path}/rows")
+    layout = rows.columns[rows.columns.index(VERSION) + 1 :]
+    return rows.where(_place(layout).isin(list(snapshot.places)))
+
+
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table's rows without bookkeeping columns, or None if it has none."""
+    rows = _live_rows(spark, path, _snapshot(spark, path))
+    return None if rows is None else rows.drop(VERSION, KEY_BUCKET)
 
 
-def _with_layout(df: DataFrame, key: str, buckets: int, marker: bool) -> DataFrame:
-    return df.withColumn(KEY_MARKER, F.lit(marker)).withColumn(KEY_BUCKET, key_bucket(key, buckets))
+def _write(
+    rows: DataFrame, path: str, key: str, buckets: int, partition_by: Sequence[str], number: int, kept: frozenset[str] = frozenset()
+) -> None:
+    """Write ``rows`` as a new version, then the snapshot that adds it to the ``kept`` places."""
+    spark, layout = rows.sparkSession, [*partition_by, KEY_BUCKET]
+    version = f"v{uuid.uuid4().hex}"
+    folder = f"{path}/rows/{VERSION}={version}"
+    rows.withColumn(KEY_BUCKET, key_bucket(key, buckets)).repartition(*layout).write.partitionBy(*layout).parquet(folder)
+    written = _read_if_there(spark, folder)
+    places = [] if written is None else [f"{version}/{r[0]}" for r in written.select(_partition(layout)).distinct().collect()]
+    entry = spark.createDataFrame([(number, buckets, sorted(kept | set(places)))], "number bigint, buckets int, places array<string>")
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/snapshots")
 
 
 def replace_keyed_table(
     df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS, partition_by: Sequence[str] = ()
 ) -> None:
-    """Write ``df`` as a fresh keyed table, replacing any earlier one.
+    """Make ``df`` the table's whole content, with a layout of its own.
 
-    Rows are clustered by partition first, so each partition (bounded by the
-    bucket count) is written by one task as one file.
+    Each partition (bounded by the bucket count) is written by one task as one file.
     """
-    layout = [*partition_by, KEY_BUCKET]
-    laid_out = _with_layout(df, key, buckets, False)
-    laid_out.repartition(*layout).write.mode("overwrite").partitionBy(*layout).parquet(path)
-
-
-def _same(columns: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
-def _partition_filter(hit: DataFrame, layout: Sequence[str]) -> Column:
-    """Static filters on each partition column from the hit partitions' values (a superset, pruned by folder)."""
-    values = hit.collect()
-    conditions = []
-    for c in layout:
-        seen = {r[c] for r in values}
-        known = [v for v in seen if v is not None]
-        cond = F.col(c).isin(known) if known else F.lit(False)
-        if None in seen:
-            cond = cond | F.col(c).isNull()
-        conditions.append(cond)
-    return reduce(lambda a, b: a & b, conditions, F.lit(True))
+    before = _snapshot(df.sparkSession, path)
+    _write(df, path, key, buckets, partition_by, before.number + 1 if before else 0)
 
 
 def upsert_keyed_table(
@@ -98,53 +121,26 @@ def upsert_keyed_table(
 
     ``rows`` must carry the ``partition_by`` columns. Keys present in
     ``removed_keys`` and in ``rows`` end up with the new rows. A missing
-    table is created from ``rows``.
+    table is created from ``rows`` with ``buckets``; an existing one keeps the
+    bucket count it was created with.
     """
-    checkpoint_dir(spark)
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        replace_keyed_table(rows, path, key, buckets, partition_by)
+    snapshot = _snapshot(spark, path)
+    live = _live_rows(spark, path, snapshot)
+    if live is None:
+        _write(rows, path, key, snapshot.buckets if snapshot else buckets, partition_by, snapshot.number + 1 if snapshot else 0)
         return
     layout = [*partition_by, KEY_BUCKET]
-    columns = [c for c in existing.columns if c not in (KEY_BUCKET, KEY_MARKER, *partition_by)]
     touched = rows.select(key)
     if removed_keys is not None:
         touched = touched.unionByName(removed_keys.select(key))
     touched = touched.distinct().select(F.col(key).alias("_touched"))
-    live = existing.where(~F.col(KEY_MARKER))
-    fresh = _with_layout(rows.select(*columns, *partition_by), key, buckets, False)
-    # A key can only live in its own bucket: at most ``buckets`` values, a static filter.
-    key_buckets = [r[0] for r in touched.select(key_bucket("_touched", buckets)).distinct().collect()]
-    holding = (
-        live.where(F.col(KEY_BUCKET).isin(key_buckets))
-        .select(key, *layout)
-        .join(touched, F.col(key).eqNullSafe(F.col("_touched")), "left_semi")
-    )
-    # Partitions holding a touched key today, plus those receiving new rows:
-    # at most one row per partition of the table, so broadcasting it is safe.
-    hit = holding.select(*layout).unionByName(fresh.select(*layout)).distinct().checkpoint(eager=True)
-    scope = F.broadcast(hit.select(*[F.col(c).alias(f"_p_{c}") for c in layout]))
-    in_scope = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in layout])
-    kept = (
-        live.where(_partition_filter(hit, layout))
-        .join(scope, in_scope, "left_semi")
-        .join(touched, F.col(key).eqNullSafe(F.col("_touched")), "left_anti")
-        .select(*columns, *partition_by, KEY_MARKER, KEY_BUCKET)
-    )
-    schema = existing.select(*columns).schema
-    markers = hit.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
-        *partition_by,
-        F.lit(True).alias(KEY_MARKER),
-        KEY_BUCKET,
-    )
-    merged = kept.unionByName(fresh.select(*columns, *partition_by, KEY_MARKER, KEY_BUCKET)).unionByName(markers)
-    (
-        merged.checkpoint(eager=True)
-        .repartition(*layout)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*layout)
-        .parquet(path)
-    )
+    is_touched = F.col(key).eqNullSafe(F.col("_touched"))
+    # A key lies in its own bucket only: at most ``buckets`` values, a static filter.
+    own = [r[0] for r in touched.select(key_bucket("_touched", snapshot.buckets)).distinct().collect()]
+    holding = live.where(F.col(KEY_BUCKET).isin(own)).join(touched, is_touched, "left_semi")
+    receiving = rows.withColumn(KEY_BUCKET, key_bucket(key, snapshot.buckets))
+    hit = {r[0] for part in (holding, receiving) for r in part.select(_partition(layout)).distinct().collect()}
+    others = frozenset(place for place in snapshot.places if place.partition("/")[2] not in hit)
+    columns = [c for c in live.columns if c not in (VERSION, KEY_BUCKET)]
+    kept = live.where(_partition(layout).isin(list(hit))).join(touched, is_touched, "left_anti").select(*columns)
+    _write(kept.unionByName(rows.select(*columns)), path, key, snapshot.buckets, partition_by, snapshot.number + 1, others)

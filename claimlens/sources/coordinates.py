@@ -22,6 +22,11 @@ def _field(line: Column, n: int) -> Column:
     return F.get(_fields(line), n)
 
 
+def _value(text: Column) -> Column:
+    """Only decimal text is a value here; 'NaN' is not."""
+    return F.when(strip_space(text).rlike(DECIMAL_PATTERN), parse_decimal(text))
+
+
 def parse_coordinate_lines(lines: DataFrame) -> DataFrame:
     """``(file, line_no, i, j, v)`` for every non-empty line; a bad field is NULL in its column only."""
     line = F.col("line")
@@ -30,7 +35,7 @@ def parse_coordinate_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         parse_index(_field(line, 0)).alias("i"),
         parse_index(_field(line, 1)).alias("j"),
-        parse_decimal(_field(line, 2)).alias("v"),
+        _value(_field(line, 2)).alias("v"),
     )
 
 

@@ -145,37 +145,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_csv_table(
-    spark: SparkSession,
-    path: str,
-    declared: Sequence[tuple[str, str]] | None = None,
-    header: bool = True,
-) -> DataFrame:
-    """A CSV extract. With ``declared`` columns the types are given, not inferred.
+def read_csv_table(spark: SparkSession, path: str, declared: Sequence[tuple[str, str]], header: bool = True) -> DataFrame:
+    """A CSV extract with declared columns; fields that do not parse become NULL.
 
-    Inference costs an extra pass over the files, so pass ``declared`` for
-    large inputs. A header row is expected unless ``header`` is False.
-    Unparsable fields become NULL (permissive mode).
+    With a header row, all fields are read as text and found by name, so the
+    order of columns in the file does not matter. Types are never inferred:
+    that would turn an id such as ``007`` into a number.
     """
     reader = spark.read.option("header", str(header).lower()).option("mode", "PERMISSIVE")
-    if declared is None:
-        return reader.option("inferSchema", "true").csv(path)
     if header:
-        # Read header names as text, then cast by name: column order in the file does not matter.
         return reader.csv(path)
-    ddl = ", ".join(f"`{n}` {t}" for n, t in declared)
-    return reader.schema(ddl).csv(path)
+    return reader.schema(", ".join(f"`{n}` {t}" for n, t in declared)).csv(path)
 
 
-def read_claim_records_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+def read_claim_records_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw claim lines from header CSV, conformed to the declared claim layout."""
-    raw = read_csv_table(spark, path, None if infer else CLAIM_RECORD_COLUMNS)
+    raw = read_csv_table(spark, path, CLAIM_RECORD_COLUMNS)
     return conform(raw, CLAIM_RECORD_COLUMNS, CLAIM_REQUIRED, "claim records")
 
 
-def read_claim_transactions_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+def read_claim_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw transaction lines from header CSV, conformed to the declared transaction layout."""
-    raw = read_csv_table(spark, path, None if infer else TRANSACTION_COLUMNS)
+    raw = read_csv_table(spark, path, TRANSACTION_COLUMNS)
     return conform(raw, TRANSACTION_COLUMNS, ("CLAIMID", "AMOUNT"), "claim transactions")
 
 
@@ -197,9 +188,3 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
     )
 
-
-def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
-    """Run ``sql`` with each keyword DataFrame visible as a temporary view of that name."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)

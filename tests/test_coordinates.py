@@ -49,3 +49,10 @@ def test_text_layouts_and_new_folder_rule(spark, work_dir):
     assert read_text(spark, path).count() == 4
     with pytest.raises(Exception):
         write_new_text(product_text(cells), path)
+
+
+def test_values_and_indexes_end_where_the_text_ends(spark):
+    lines = spark.createDataFrame([("f", 1, "1,2,NaN"), ("f", 2, "1,2\n,3.5"), ("f", 3, "1,2,3.5")], "file string, line_no bigint, line string")
+    rows = {r["line_no"]: (r["i"], r["j"], r["v"]) for r in L.parse_coordinate_lines(lines).collect()}
+    assert rows == {1: (1, 2, None), 2: (1, None, 3.5), 3: (1, 2, 3.5)}
+    assert {r["line_no"]: r["reason"] for r in L.validate_coordinate_lines(lines).collect()} == {1: "bad_value", 2: "bad_index"}

@@ -67,7 +67,7 @@ def test_merge_equals_full_curation_and_is_idempotent(spark, tables, work_dir, c
     assert_same_rows(spark_rows(merged)[1], want, context="merge")
     late_c = claims.where(F.col("LOADED_AT") >= F.lit(cut))
     late_t = tx.where(F.col("LOADED_AT") >= F.lit(cut))
-    merge_batch(spark, path, claims, tx, late_c, late_t, buckets=4)
+    merge_batch(spark, path, claims, tx, late_c, late_t)
     again = read_keyed_table(spark, path).select(*J.CURATED_COLUMNS)
     assert_same_rows(spark_rows(again)[1], want, context="re-merge")
 
@@ -80,8 +80,8 @@ def test_regression_job_writes_headerless_csv(spark, tables, work_dir):
 
 
 def test_bucket_sizing():
-    from claimlens.plans.merge import MAX_MONTH_BUCKETS, buckets_for
+    from claimlens.plans.merge import buckets_for
 
     assert buckets_for(30_000, 72) == 1
     assert buckets_for(72 * 5_500_000, 72) == 6
-    assert buckets_for(10**13, 1) == MAX_MONTH_BUCKETS
+    assert buckets_for(10**13, 1) == 10**7

@@ -88,8 +88,8 @@ def test_sorted_entries_positions_are_consecutive(spark):
     from pyspark.sql import functions as F
 
     order = [F.col("i"), F.col("j"), F.col("v")]
-    for local_rows in (0, 10_000):  # the distributed path, then the single-window path
-        got = sorted((r["position"], r["i"], r["j"], r["v"]) for r in ordered_positions(df, order, local_rows=local_rows).collect())
+    for partitions in (1, 5):
+        got = sorted((r["position"], r["i"], r["j"], r["v"]) for r in ordered_positions(df, order, partitions=partitions).collect())
         assert [g[0] for g in got] == list(range(1, len(rows) + 1))
         assert [g[1:] for g in got] == sorted(rows)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
+
 from claimlens.plans.upsert import read_keyed_table, replace_keyed_table, upsert_keyed_table
 
 SCHEMA = "k string, month string, v double"
@@ -38,3 +40,29 @@ def test_upsert_creates_a_missing_table(spark, work_dir):
     path = os.path.join(work_dir, f"keyed-{uuid.uuid4().hex[:8]}")
     upsert_keyed_table(spark, path, table(spark, [("x", "2024-05", 1.5)]), "k", buckets=4, partition_by=["month"])
     assert contents(spark, path) == [("x", "2024-05", 1.5)]
+
+
+def test_a_table_keeps_its_bucket_count(spark, work_dir):
+    path = os.path.join(work_dir, f"keyed-{uuid.uuid4().hex[:8]}")
+    rows = table(spark, [(str(i), "2024-01", float(i)) for i in range(40)])
+    replace_keyed_table(rows, path, "k", buckets=3, partition_by=["month"])
+    for i in range(0, 40, 7):  # one key at a time, with the default arguments
+        upsert_keyed_table(spark, path, rows.where(f"k = '{i}'"), "k", partition_by=["month"])
+    assert contents(spark, path) == sorted((str(i), "2024-01", float(i)) for i in range(40))
+
+
+def test_an_upsert_that_stops_before_its_snapshot_changes_nothing(spark, work_dir, monkeypatch):
+    path = os.path.join(work_dir, f"keyed-{uuid.uuid4().hex[:8]}")
+    replace_keyed_table(table(spark, [("a", "2024-01", 1.0), ("b", "2024-01", 2.0)]), path, "k", 2, ["month"])
+    change = table(spark, [("a", "2024-01", 10.0)])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr("claimlens.plans.upsert._read_if_there", lambda s, p: stop() if "/version=" in p else s.read.parquet(p))
+        with pytest.raises(KeyboardInterrupt):
+            upsert_keyed_table(spark, path, change, "k", partition_by=["month"])
+    assert contents(spark, path) == [("a", "2024-01", 1.0), ("b", "2024-01", 2.0)]
+    upsert_keyed_table(spark, path, change, "k", partition_by=["month"])
+    assert contents(spark, path) == [("a", "2024-01", 10.0), ("b", "2024-01", 2.0)]
