@@ -18,14 +18,14 @@ from pyspark.sql import types as T
 
 from claimlens.llm.text_blocks import LOWER_CODES, TextBlock, Words, blocks
 
-#: At most this many labelled documents train the model.
-TRAINING_ROWS = 20_000
+#: At most this many labelled documents train the model; the driver holds their words as numbers.
+TRAINING_ROWS = 10_000
 FEATURE_BITS = 18
 STEPS = 150
 #: Pull of each word's weight towards 0; low, since few sentences hold an offending word.
 SHRINKAGE = 0.02
-#: A word counts only if this many training documents hold it.
-MIN_DOCUMENTS = 5
+#: A word counts only if toxic documents hold it more often than chance by so many standard deviations.
+MIN_EVIDENCE = 4.0
 
 _BETWEEN_WORDS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
@@ -114,13 +114,13 @@ def _fit(table: pa.Table) -> ToxicityModel:
         return ToxicityModel(np.zeros(size), -30.0)
     flat = features.flatten().to_numpy().astype(np.int64)
     doc_of_word = np.repeat(np.arange(len(words)), words)
-    holders = np.bincount(np.unique(doc_of_word * size + flat) % size, minlength=size)
+    vocabulary = _telling_words(doc_of_word, flat, toxic)
     doc = np.repeat(np.arange(len(sentences)), sentences)
     first = starts.flatten().to_numpy() + (np.cumsum(words) - words)[doc]
-    sentence_of_word = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(flat))))
-    used = holders[flat] >= MIN_DOCUMENTS
-    vocabulary, word = np.unique(flat[used], return_inverse=True)
-    sentence = sentence_of_word[used]
+    used = np.isin(flat, vocabulary)
+    sentence = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(flat))))[used]
+    word = np.searchsorted(vocabulary, flat[used])
+    del flat, doc_of_word, used
 
     parameters = np.zeros(len(vocabulary) + 1)  # the last is the bias
     parameters[-1] = -6.0
@@ -138,6 +138,15 @@ def _fit(table: pa.Table) -> ToxicityModel:
     return ToxicityModel(weights, float(parameters[-1]))
 
 
+def _telling_words(doc: np.ndarray, word: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Words that toxic documents hold markedly more often than others; the rest would only fit noise."""
+    size = 1 << FEATURE_BITS
+    owner, held = np.divmod(np.unique(doc * size + word), size)
+    expected = np.bincount(held, minlength=size) * toxic.mean()
+    found = np.bincount(held, toxic[owner], size)
+    return np.flatnonzero(found - expected > MIN_EVIDENCE * np.sqrt(expected + 0.1))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text, and list its offending sentences.
 
