@@ -76,9 +76,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shared = written(_shared_lists(sets.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi")), "shingle-lists")
     full = written(_full_sets(texts, shared.select("id").distinct()), "shared-sets")
 
-    leader = F.col("leader")
-    star = shared.where(leader["id"] != F.col("id")).where(_can_link(F.col("n"), F.col("left"), leader["n"], leader["left"]))
-    answers = written(_overlaps(star.select(leader["id"].alias("a"), F.col("id").alias("b")).distinct(), full), "overlaps")
+    answers = written(_overlaps(_nearest_leaders(shared), full), "overlaps")
     links = answers.where(_linked())
     groups = connected_components(links.select("a", "b"))
     late = written(_late_links(shared, links, groups, full), "late-links")
@@ -154,6 +152,14 @@ def _shared_lists(sets: DataFrame) -> DataFrame:
     return entries.withColumns({"leader": leader, "last": F.max("id").over(whole)}).where("leader.id < last").drop("last")
 
 
+def _nearest_leaders(shared: DataFrame) -> DataFrame:
+    """Pair each set with the leader of most of its lists. Other pairs are looked at once groups are known."""
+    leader = F.col("leader")
+    able = shared.where(leader["id"] != F.col("id")).where(_can_link(F.col("n"), F.col("left"), leader["n"], leader["left"]))
+    lists = able.groupBy("id", leader["id"].alias("first")).agg(F.count("*").alias("lists"))
+    return lists.groupBy(F.col("id").alias("b")).agg(F.max_by("first", F.struct("lists", "first")).alias("a")).select("a", "b")
+
+
 def _full_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """Whole shingle sets of the given documents."""
 
@@ -166,7 +172,7 @@ def _full_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
                 yield pa.record_batch([ids.slice(block.first, len(block)), sets], names=["id", "shingles"])
 
     chosen = texts.join(ids, "id", "left_semi")
-    return chosen.mapInArrow(run, T.StructType([texts.schema["id"], *T._parse_datatype_string("shingles array<bigint>").fields])).dropDuplicates(["id"])
+    return chosen.mapInArrow(run, T.StructType([texts.schema["id"], *T._parse_datatype_string("shingles array<bigint>").fields]))
 
 
 def _overlaps(pairs: DataFrame, full: DataFrame) -> DataFrame:
