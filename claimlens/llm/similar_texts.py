@@ -1,13 +1,13 @@
 """Link documents whose sets of word shingles are similar, exactly.
 
-Two sets with a Jaccard similarity of 0.8 share at least one of the first
-shingles of each, in any order that all sets follow; an index from those
-shingles to their sets finds every pair. Two relations between sets keep the
-work far below all pairs:
-
-- Index lists are cut into blocks by how much of a set is left after the
-  shingle. Similar sets lie in the same or in neighbouring blocks; others are
-  skipped unseen.
+Two sets with a Jaccard similarity of 0.8 share several of the first shingles
+of each, in any order that all sets follow; an index from those shingles to
+their sets finds every pair. Relations between sets keep the work far below all
+pairs:
+
+- Index lists are cut into blocks of sets of similar size. Sets that link lie in
+  the same or in neighbouring blocks; others are skipped unseen. Where in each
+  set the first shared shingle stands bounds what the two can share at all.
 - Each set is first compared with the first set of its lists. Sets that are
   linked by that need no further answer. For two sets of different groups, the
   overlap of the sets they resemble, plus the few shingles in which they
@@ -34,6 +34,8 @@ SIMILAR_PERCENT = 80
 COMMON_SAMPLE = 50
 COMMON_COUNT = 3
 COMMON_BITS = 22
+#: Linked sets share at least so many of their first shingles, or all that they share.
+SHARED_FIRST = 8
 
 
 def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +76,9 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     same = ["n", "signature"]
     classes = sets.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first"))
     shared = written(_shared_lists(sets.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi")), "shingle-lists")
+    # A set that is in few shared lists links with none.
+    busy = shared.groupBy("id", "n").count().where(F.col("count") >= _shared_first(F.col("n"), F.col("n")))
+    shared = written(shared.join(busy.select("id"), "id", "left_semi"), "shingle-lists")
     full = written(_full_sets(texts, shared.select("id").distinct()), "shared-sets")
 
     answers = written(_overlaps(_nearest_leaders(shared), full), "overlaps")
@@ -91,10 +96,15 @@ def _linked() -> Column:
     return 100 * F.col("overlap") >= SIMILAR_PERCENT * (F.col("n_a") + F.col("n_b") - F.col("overlap"))
 
 
-def _can_link(n_a: Column, left_a: Column, n_b: Column, left_b: Column) -> Column:
-    """Whether two sets can link if this is the first shingle they share: the overlap lies in what is left."""
-    most = F.least(left_a, left_b)
-    return 100 * most >= SIMILAR_PERCENT * (n_a + n_b - most)
+def _shared_first(n_a: Column, n_b: Column) -> Column:
+    """How many of their first shingles two sets share at least if they link."""
+    return F.least(F.lit(SHARED_FIRST), F.ceil(F.greatest(n_a, n_b) * SIMILAR_PERCENT / 100))
+
+
+def _can_link(n_a: Column, n_b: Column) -> Column:
+    """Whether two sets can link: ``lists`` that they share, and ``most``, what is left of both at the first of them."""
+    enough = 100 * F.col("most") >= SIMILAR_PERCENT * (n_a + n_b - F.col("most"))
+    return enough & (F.col("lists") >= _shared_first(n_a, n_b))
 
 
 def _common_shingles(texts: DataFrame) -> np.ndarray:
@@ -131,8 +141,8 @@ def _signatures(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles ^ np.uint64(salt)))])[bounds] for salt in (1, 2)]
                 signature = np.stack([np.diff(s) for s in sums], 1).astype("<u8").tobytes()
                 order = np.lexsort((shingles, marks[shingles >> np.uint64(64 - COMMON_BITS)], text))
-                # Sets that link share more than n - first of their n shingles.
-                first = n - -(-n * SIMILAR_PERCENT // 100) + (n > 0)
+                # Fewer than n - first + SHARED_FIRST shingles in common are too few to link.
+                first = np.minimum(n, n - -(-n * SIMILAR_PERCENT // 100) + SHARED_FIRST)
                 chosen = np.arange(len(order)) - np.repeat(bounds[:-1], n) < np.repeat(first, n)
                 prefixes = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(first)]), pa.int32()), pa.array(shingles[order][chosen].view(np.int64)))
                 yield pa.record_batch(
@@ -155,8 +165,9 @@ def _shared_lists(sets: DataFrame) -> DataFrame:
 def _nearest_leaders(shared: DataFrame) -> DataFrame:
     """Pair each set with the leader of most of its lists. Other pairs are looked at once groups are known."""
     leader = F.col("leader")
-    able = shared.where(leader["id"] != F.col("id")).where(_can_link(F.col("n"), F.col("left"), leader["n"], leader["left"]))
-    lists = able.groupBy("id", leader["id"].alias("first")).agg(F.count("*").alias("lists"))
+    lists = shared.where(leader["id"] != F.col("id")).groupBy("id", "n", leader["id"].alias("first"), leader["n"].alias("first_n")).agg(
+        F.count("*").alias("lists"), F.max(F.least("left", leader["left"])).alias("most")
+    ).where(_can_link(F.col("n"), F.col("first_n")))
     return lists.groupBy(F.col("id").alias("b")).agg(F.max_by("first", F.struct("lists", "first")).alias("a")).select("a", "b")
 
 
@@ -200,14 +211,16 @@ def _late_links(shared: DataFrame, links: DataFrame, groups: DataFrame, full: Da
         F.coalesce("component", "id").alias("component"),
         F.coalesce("near.home", "id").alias("home"),
         F.coalesce("near.lacks", F.lit(0)).alias("lacks"),
-        F.floor(F.log(F.col("left").cast("double")) / np.log(100 / SIMILAR_PERCENT)).cast("int").alias("block"),
+        F.floor(F.log(F.col("n").cast("double")) / np.log(100 / SIMILAR_PERCENT)).cast("int").alias("block"),
     )
     mixed = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     entries = entries.join(mixed.select("shingle"), "shingle")
     one = entries.select("shingle", "block", *(F.col(c).alias(f"{c}_1") for c in ("id", "n", "left", "component", "home", "lacks")))
     other = entries.select("shingle", F.explode(F.array("block", F.col("block") + 1)).alias("block"), *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "left", "component", "home", "lacks")))
     pairs = one.join(other, ["shingle", "block"]).where("component_1 <> component_2")
-    pairs = pairs.where(_can_link(F.col("n_1"), F.col("left_1"), F.col("n_2"), F.col("left_2"))).drop("shingle", "block", "left_1", "left_2").distinct()
+    sides = [f"{c}_{i}" for i in (1, 2) for c in ("id", "n", "component", "home", "lacks")]
+    pairs = pairs.groupBy(*sides).agg(F.count("*").alias("lists"), F.max(F.least("left_1", "left_2")).alias("most"))
+    pairs = pairs.where(_can_link(F.col("n_1"), F.col("n_2"))).drop("lists", "most")
     home_a, home_b = F.least("home_1", "home_2"), F.greatest("home_1", "home_2")
     pairs = written(pairs.withColumns({"a": home_a, "b": home_b}), "late-pairs")
     known = _overlaps(pairs.select("a", "b").distinct(), full)
