@@ -217,7 +217,8 @@ def _late_links(shared: DataFrame, links: DataFrame, groups: DataFrame, full: Da
     entries = entries.join(mixed.select("shingle"), "shingle")
     one = entries.select("shingle", "block", *(F.col(c).alias(f"{c}_1") for c in ("id", "n", "left", "component", "home", "lacks")))
     other = entries.select("shingle", F.explode(F.array("block", F.col("block") + 1)).alias("block"), *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "left", "component", "home", "lacks")))
-    pairs = one.join(other, ["shingle", "block"]).where("component_1 <> component_2")
+    similar_size = 100 * F.least("n_1", "n_2") >= SIMILAR_PERCENT * F.greatest("n_1", "n_2")
+    pairs = one.join(other, ["shingle", "block"]).where("component_1 <> component_2").where(similar_size)
     sides = [f"{c}_{i}" for i in (1, 2) for c in ("id", "n", "component", "home", "lacks")]
     pairs = pairs.groupBy(*sides).agg(F.count("*").alias("lists"), F.max(F.least("left_1", "left_2")).alias("most"))
     pairs = pairs.where(_can_link(F.col("n_1"), F.col("n_2"))).drop("lists", "most")
