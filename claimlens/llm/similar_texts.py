@@ -7,7 +7,8 @@ pairs:
 
 - Index lists are cut into blocks of sets of similar size. Sets that link lie in
   the same or in neighbouring blocks; others are skipped unseen. Where in each
-  set the first shared shingle stands bounds what the two can share at all.
+  set the first shared shingle stands bounds what the two can share at all, and
+  a set with too many shingles of its own leaves the lists before any comparison.
 - Each set is first compared with the first set of its lists. Sets that are
   linked by that need no further answer. For two sets of different groups, the
   overlap of the sets they resemble, plus the few shingles in which they
@@ -76,9 +77,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     same = ["n", "signature"]
     classes = sets.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first"))
     shared = written(_shared_lists(sets.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi")), "shingle-lists")
-    # A set that is in few shared lists links with none.
-    busy = shared.groupBy("id", "n").count().where(F.col("count") >= _shared_first(F.col("n"), F.col("n")))
-    shared = written(shared.join(busy.select("id"), "id", "left_semi"), "shingle-lists")
+    shared = written(_promising(shared), "shingle-lists")
     full = written(_full_sets(texts, shared.select("id").distinct()), "shared-sets")
 
     answers = written(_overlaps(_nearest_leaders(shared), full), "overlaps")
@@ -91,9 +90,18 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return found.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
-def _linked() -> Column:
+def _similar(overlap: Column, n_a: Column, n_b: Column) -> Column:
     """``overlap`` reaches the similarity for sets of ``n_a`` and ``n_b`` shingles."""
-    return 100 * F.col("overlap") >= SIMILAR_PERCENT * (F.col("n_a") + F.col("n_b") - F.col("overlap"))
+    return 100 * overlap >= SIMILAR_PERCENT * (n_a + n_b - overlap)
+
+
+def _linked() -> Column:
+    return _similar(F.col("overlap"), F.col("n_a"), F.col("n_b"))
+
+
+def _early(left: Column, n_a: Column, n_b: Column) -> Column:
+    """Whether one of the first ``SHARED_FIRST`` shingles that two linked sets share can stand where ``left`` are left."""
+    return _similar(left + (SHARED_FIRST - 1), n_a, n_b)
 
 
 def _shared_first(n_a: Column, n_b: Column) -> Column:
@@ -101,10 +109,14 @@ def _shared_first(n_a: Column, n_b: Column) -> Column:
     return F.least(F.lit(SHARED_FIRST), F.ceil(F.greatest(n_a, n_b) * SIMILAR_PERCENT / 100))
 
 
+def _first_count(n: Column) -> Column:
+    """How many first shingles a set of ``n`` lists."""
+    return F.least(n, n - F.ceil(n * SIMILAR_PERCENT / 100) + SHARED_FIRST)
+
+
 def _can_link(n_a: Column, n_b: Column) -> Column:
     """Whether two sets can link: ``lists`` that they share, and ``most``, what is left of both at the first of them."""
-    enough = 100 * F.col("most") >= SIMILAR_PERCENT * (n_a + n_b - F.col("most"))
-    return enough & (F.col("lists") >= _shared_first(n_a, n_b))
+    return _similar(F.col("most"), n_a, n_b) & (F.col("lists") >= _shared_first(n_a, n_b))
 
 
 def _common_shingles(texts: DataFrame) -> np.ndarray:
@@ -154,18 +166,35 @@ def _signatures(texts: DataFrame, common: np.ndarray) -> DataFrame:
 
 
 def _shared_lists(sets: DataFrame) -> DataFrame:
-    """The index lists of at least two sets, each entry with the list's first set."""
+    """The index lists of at least two sets, each entry with the size of the list's smallest set."""
     entries = sets.select("id", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("position", "shingle"))
     entries = entries.select("shingle", "id", "n", (F.col("n") - F.col("position")).alias("left"))
     whole = Window.partitionBy("shingle")
-    leader = F.min(F.struct("id", "n", "left")).over(whole)
-    return entries.withColumns({"leader": leader, "last": F.max("id").over(whole)}).where("leader.id < last").drop("last")
+    ends = {"low": F.min("id").over(whole), "high": F.max("id").over(whole), "smallest": F.min("n").over(whole)}
+    return entries.withColumns(ends).where("low < high").drop("low", "high")
+
+
+def _promising(shared: DataFrame) -> DataFrame:
+    """Keep the entries by which a set can link with another set of the list.
+
+    A set that is in few shared lists links with none. First shingles that no
+    other set lists are in no linked set either; what is left of the set must
+    be enough for the smallest set of the list.
+    """
+    n = F.col("n")
+    smallest = F.greatest("smallest", F.ceil(n * SIMILAR_PERCENT / 100))
+    early = _early(F.col("left"), n, smallest)
+    own = _first_count(n) - F.count("*")
+    lists = shared.groupBy("id", "n").agg(F.count_if(early).alias("lists"), (n - own).alias("most")).where(F.col("lists") >= _shared_first(n, n))
+    enough = _similar(F.col("most"), n, smallest)
+    return shared.where(early).join(lists.select("id", "most"), "id").where(enough).drop("most", "smallest")
 
 
 def _nearest_leaders(shared: DataFrame) -> DataFrame:
-    """Pair each set with the leader of most of its lists. Other pairs are looked at once groups are known."""
+    """Pair each set with the first set of most of its lists. Other pairs are looked at once groups are known."""
     leader = F.col("leader")
-    lists = shared.where(leader["id"] != F.col("id")).groupBy("id", "n", leader["id"].alias("first"), leader["n"].alias("first_n")).agg(
+    entries = shared.withColumn("leader", F.min(F.struct("id", "n", "left")).over(Window.partitionBy("shingle")))
+    lists = entries.where(leader["id"] != F.col("id")).groupBy("id", "n", leader["id"].alias("first"), leader["n"].alias("first_n")).agg(
         F.count("*").alias("lists"), F.max(F.least("left", leader["left"])).alias("most")
     ).where(_can_link(F.col("n"), F.col("first_n")))
     return lists.groupBy(F.col("id").alias("b")).agg(F.max_by("first", F.struct("lists", "first")).alias("a")).select("a", "b")
@@ -206,7 +235,7 @@ def _late_links(shared: DataFrame, links: DataFrame, groups: DataFrame, full: Da
     # The set that each one resembles most, and how many of its shingles that one lacks.
     lacks = F.struct((F.col("n_b") - F.col("overlap")).alias("lacks"), F.col("a").alias("home"))
     homes = links.groupBy(F.col("b").alias("id")).agg(F.min(lacks).alias("near"))
-    entries = shared.drop("leader").join(groups, "id", "left").join(homes, "id", "left").select(
+    entries = shared.join(groups, "id", "left").join(homes, "id", "left").select(
         "shingle", "id", "n", "left",
         F.coalesce("component", "id").alias("component"),
         F.coalesce("near.home", "id").alias("home"),
@@ -218,7 +247,8 @@ def _late_links(shared: DataFrame, links: DataFrame, groups: DataFrame, full: Da
     one = entries.select("shingle", "block", *(F.col(c).alias(f"{c}_1") for c in ("id", "n", "left", "component", "home", "lacks")))
     other = entries.select("shingle", F.explode(F.array("block", F.col("block") + 1)).alias("block"), *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "left", "component", "home", "lacks")))
     similar_size = 100 * F.least("n_1", "n_2") >= SIMILAR_PERCENT * F.greatest("n_1", "n_2")
-    pairs = one.join(other, ["shingle", "block"]).where("component_1 <> component_2").where(similar_size)
+    early = _early(F.least("left_1", "left_2"), F.col("n_1"), F.col("n_2"))
+    pairs = one.join(other, ["shingle", "block"]).where("component_1 <> component_2").where(similar_size & early)
     sides = [f"{c}_{i}" for i in (1, 2) for c in ("id", "n", "component", "home", "lacks")]
     pairs = pairs.groupBy(*sides).agg(F.count("*").alias("lists"), F.max(F.least("left_1", "left_2")).alias("most"))
     pairs = pairs.where(_can_link(F.col("n_1"), F.col("n_2"))).drop("lists", "most")
