@@ -100,27 +100,35 @@ MAX_ROW_SALT = 1024
 
 
 def _merged_by_row(entries: DataFrame) -> DataFrame:
-    """``(i, j, v, _m)``: repeats merged per ``(i, j)`` after one shuffle by row; ``_m`` is the row's size."""
+    """``(i, j, v, _m, _apart)``: repeats merged per ``(i, j)`` after one shuffle by row.
+
+    ``_m`` is the row's size. ``_apart`` marks very large rows and rows with an
+    infinite or NaN value: in a dense product those would meet absent zeros
+    and turn other cells into NaN.
+    """
     by_row = entries.select("i", "j", "v").repartition("i")
     merged = by_row.groupBy("i", "j").agg(F.sum("v").alias("v"))
     # The data is already partitioned by row, so this window moves nothing.
-    return merged.withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy("i")))
+    row = Window.partitionBy("i")
+    endless = F.coalesce(F.isnan("v") | (F.abs("v") == F.lit(float("inf"))), F.lit(False))
+    sized = merged.withColumns({"_m": F.count(F.lit(1)).over(row), "_endless": F.max(endless).over(row)})
+    return sized.withColumn("_apart", F.col("_endless") | (F.col("_m") > F.lit(HOT_ROW_ENTRIES))).drop("_endless")
 
 
 def _row_arrays(merged: DataFrame) -> DataFrame:
     """``(i, e)``: each ordinary row's entries gathered (at most ``HOT_ROW_ENTRIES``)."""
-    normal = merged.where(F.col("_m") <= F.lit(HOT_ROW_ENTRIES))
+    normal = merged.where(~F.col("_apart"))
     return normal.groupBy("i").agg(F.collect_list(F.struct("j", "v")).alias("e"))
 
 
 def _hot_row_pairs(merged: DataFrame) -> DataFrame:
-    """``(j, k, value)`` products of the ``j <= k`` pairs of very large rows, spread over salted tasks.
+    """``(j, k, value)`` products of the ``j <= k`` pairs of rows set apart, spread over salted tasks.
 
     A row of m entries is split into about m / HOT_ROW_ENTRIES sub-keys by
     column; the partner side is copied once per sub-key, so each task pairs
     a slice of the row with the whole row.
     """
-    hot = merged.where(F.col("_m") > F.lit(HOT_ROW_ENTRIES))
+    hot = merged.where("_apart")
     salts = F.least(F.ceil(F.col("_m") / F.lit(HOT_ROW_ENTRIES)), F.lit(MAX_ROW_SALT)).cast("int")
     left = hot.select("i", "j", "v", F.pmod(F.xxhash64("j"), salts).alias("_salt"))
     right = hot.select(

@@ -113,6 +113,14 @@ def test_dense_path_keeps_stored_zero_pairs(spark):
     assert got == {(0, 0): 0.0, (0, 1): 0.0, (1, 0): 0.0, (1, 1): 4.0, (2, 2): 9.0}
 
 
+def test_infinite_value_leaves_cells_of_other_columns_alone(spark):
+    x = spark.createDataFrame([(1, 1, float("inf")), (2, 2, 1.0), (2, 3, 2.0), (1, 3, 1.0)], "i long, j long, v double")
+    for dense in (True, False):
+        got = cells(M.gram_matrix(x, dense), "value")
+        inf = float("inf")
+        assert got == {(1, 1): inf, (1, 3): inf, (3, 1): inf, (2, 2): 1.0, (2, 3): 2.0, (3, 2): 2.0, (3, 3): 5.0}
+
+
 def test_dense_kernel_slices_large_batches(spark):
     rng = np.random.default_rng(21)
     # Enough rows per partition and columns that each batch is processed in several slices.
