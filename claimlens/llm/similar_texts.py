@@ -8,7 +8,8 @@ pairs:
 - Index lists are cut into blocks of sets of similar size. Sets that link lie in
   the same or in neighbouring blocks; others are skipped unseen. Where in each
   set the first shared shingle stands bounds what the two can share at all, and
-  a set with too many shingles of its own leaves the lists before any comparison.
+  a set with too many shingles of its own before those it shares leaves the lists
+  before any comparison.
 - Each set is first compared with the first set of its lists. Sets that are
   linked by that need no further answer. For two sets of different groups, the
   overlap of the sets they resemble, plus the few shingles in which they
@@ -109,11 +110,6 @@ def _shared_first(n_a: Column, n_b: Column) -> Column:
     return F.least(F.lit(SHARED_FIRST), F.ceil(F.greatest(n_a, n_b) * SIMILAR_PERCENT / 100))
 
 
-def _first_count(n: Column) -> Column:
-    """How many first shingles a set of ``n`` lists."""
-    return F.least(n, n - F.ceil(n * SIMILAR_PERCENT / 100) + SHARED_FIRST)
-
-
 def _can_link(n_a: Column, n_b: Column) -> Column:
     """Whether two sets can link: ``lists`` that they share, and ``most``, what is left of both at the first of them."""
     return _similar(F.col("most"), n_a, n_b) & (F.col("lists") >= _shared_first(n_a, n_b))
@@ -177,17 +173,17 @@ def _shared_lists(sets: DataFrame) -> DataFrame:
 def _promising(shared: DataFrame) -> DataFrame:
     """Keep the entries by which a set can link with another set of the list.
 
-    A set that is in few shared lists links with none. First shingles that no
-    other set lists are in no linked set either; what is left of the set must
-    be enough for the smallest set of the list.
+    A linked set is in at least k of the set's shared lists, for its first k
+    shingles that both hold. The last of these stands no earlier than the set's
+    k-th shared list, so k - 1 and what is left there bound what they share.
     """
     n = F.col("n")
     smallest = F.greatest("smallest", F.ceil(n * SIMILAR_PERCENT / 100))
     early = _early(F.col("left"), n, smallest)
-    own = _first_count(n) - F.count("*")
-    lists = shared.groupBy("id", "n").agg(F.count_if(early).alias("lists"), (n - own).alias("most")).where(F.col("lists") >= _shared_first(n, n))
-    enough = _similar(F.col("most"), n, smallest)
-    return shared.where(early).join(lists.select("id", "most"), "id").where(enough).drop("most", "smallest")
+    k = _shared_first(n, n).cast("int")
+    lefts = shared.where(early).groupBy("id", "n").agg(F.sort_array(F.collect_list("left"), asc=False).alias("lefts"))
+    most = lefts.where(F.size("lefts") >= k).select("id", (F.element_at("lefts", k) + k - 1).alias("most"))
+    return shared.where(early).join(most, "id").where(_similar(F.col("most"), n, smallest)).drop("most", "smallest")
 
 
 def _nearest_leaders(shared: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from claimlens.llm.components import connected_components
 from claimlens.llm.passages import remove_repeated_passages
 from claimlens.llm.similar_texts import link_similar
 from claimlens.llm.suffix_merge import merged, remove_repeated_bytes
-from tests.llm.texts import DOCS, frame
+from tests.llm.texts import DOCS, frame, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -89,6 +89,21 @@ def test_similar_sets_match_brute_force(spark):
     assert got == linked(rows)
 
 
+def test_longer_copies_link(spark):
+    rows = []
+    for i in range(200):  # 20 shingles, and the same with 5 more
+        text = prose(30_000 + i, 24)
+        rows += [(2 * i, text), (2 * i + 1, text + " " + prose(40_000 + i, 5))]
+    got = {r["doc_id"]: r["component_id"] for r in link_similar(frame(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(400)}
+
+
+def test_a_longer_copy_of_a_common_text_links(spark):
+    text = prose(50_000, 104)
+    rows = [(i, text) for i in range(500)] + [(500, text + " " + prose(50_001, 20))]
+    assert {r["component_id"] for r in link_similar(frame(spark, rows)).collect()} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     pairs = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r["id"]: r["component"] for r in connected_components(pairs).collect()}
