@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,15 @@ from claimlens.llm.text_blocks import LOWER_CODES, TextBlock, Words, blocks, mix
 
 #: Share of an item's words that may be added, dropped or replaced.
 MAX_EDITS = 0.2
-TABLES = 4
+#: Share of copies with ``MAX_EDITS`` that must be found, for items of any length.
+RECALL = 0.99
 SAMPLED_STEPS = 5
+#: Short walks meet few edits.
+MOST_STEPS = 8
+#: Made-up copies, for each length, on which the recall is measured.
+TRIALS = 1000
+#: Classes of longer items are laid out like this one: they have more places to be found by.
+LONGEST_LAYOUT = 64
 #: Items sent to the tasks at a time.
 ITEM_BLOCK = 20_000
 
@@ -44,6 +52,7 @@ class LengthClass:
     """Items of ``size`` to ``2 * size - 1`` words, by the keys of their walks."""
 
     size: int
+    stride: int  # documents are walked from every stride-th word, items from every one
     items: list[int]
     keys: list[np.ndarray]  # by table, ascending
     owners: list[np.ndarray]  # the item of each key
@@ -57,11 +66,6 @@ class LengthClass:
             table[keys >> _PRESENT_SHIFT] = True
         return list(tables)
 
-    @property
-    def stride(self) -> int:
-        """Documents are walked from every ``stride``-th word, items from every one."""
-        return max(1, self.size * 3 // 8)
-
 
 def _item_words(texts: pa.Array) -> list[np.ndarray]:
     out = []
@@ -72,17 +76,43 @@ def _item_words(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _steps(size: int) -> int:
-    """Steps of a walk: so few that it ends within ``size`` words even from the last offset in a stride."""
-    return max(1, size * 5 // 8)
+    """Steps of a walk: so few that several walks fit into ``size`` words."""
+    return max(1, min(size * 5 // 8, MOST_STEPS))
+
+
+@cache
+def _layout(size: int) -> tuple[int, int]:
+    """The fewest tables, and with them the widest stride, that find ``RECALL`` of the copies with ``MAX_EDITS``."""
+    random = np.random.default_rng(size)
+    pad = np.full(size, _PAD)
+    trials = []
+    for length in range(size, min(2 * size, size + 5)):  # edits are whole words, so some lengths allow a larger share
+        items = random.integers(1 << 63, size=(TRIALS, length), dtype=np.uint64)
+        changed = random.permuted(np.tile(np.arange(length) < int(MAX_EDITS * length), (TRIALS, 1)), axis=1)
+        copies = np.where(changed, random.integers(1 << 63, size=items.shape, dtype=np.uint64), items)
+        places = np.arange(items.size).reshape(items.shape)
+        inside = places[:, : length - _steps(size) + 1].ravel()
+        walks = zip(_walks(np.concatenate([items.ravel(), pad]), inside, size), _walks(np.concatenate([copies.ravel(), pad]), places.ravel(), size))
+        trials.append((walks, np.zeros(items.shape, dtype=bool)))
+
+    def recall(stride: int) -> float:
+        return min(np.mean([found[:, first::stride].any(1).mean() for first in range(stride)]) for _, found in trials)
+
+    for tables in count(1):
+        for walks, found in trials:
+            of_items, of_copies = next(walks)
+            found |= np.isin(of_copies, of_items).reshape(found.shape)
+        if recall(1) >= RECALL:
+            return next(stride for stride in range(size - _steps(size) + 1, 0, -1) if recall(stride) >= RECALL), tables
 
 
 def _walks(words: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """For each table, a key per start: sampled steps of a walk over the words from there.
+    """For one table after the other, a key per start: sampled steps of a walk over the words from there.
 
     ``words`` must end with at least ``size`` padding words.
     """
     steps = _steps(size)
-    for table in range(TABLES):
+    for table in count():
         random = np.random.default_rng([size, table])
         sampled = set(random.choice(steps, min(SAMPLED_STEPS, steps), replace=False).tolist())
         moves = mix(words ^ np.uint64(random.integers(1 << 63)))
@@ -99,18 +129,19 @@ def _index(items: list[np.ndarray]) -> list[LengthClass]:
     sizes = np.array([1 << int(len(w)).bit_length() >> 1 for w in items])
     for size in np.unique(sizes[sizes > 0]).tolist():
         members = np.flatnonzero(sizes == size)
-        keys, owners, offsets = [[] for _ in range(TABLES)], [], []
+        stride, tables = _layout(min(size, LONGEST_LAYOUT))
+        keys, owners, offsets = [[] for _ in range(tables)], [], []
         for item in members:
             starts = np.arange(len(items[item]) - _steps(size) + 1)
             owners.append(np.full(len(starts), item))
             offsets.append(starts)
             padded = np.concatenate([items[item], np.full(size, _PAD)])
-            for table, found in enumerate(_walks(padded, starts, size)):
-                keys[table].append(found)
+            for table, found in zip(keys, _walks(padded, starts, size)):
+                table.append(found)
         merged = [np.concatenate(k) for k in keys]
         orders = [np.argsort(k, kind="stable") for k in merged]
         owner, offset = np.concatenate(owners), np.concatenate(offsets)
-        classes.append(LengthClass(size, members.tolist(), [k[o] for k, o in zip(merged, orders, strict=True)], [owner[o] for o in orders], [offset[o] for o in orders]))
+        classes.append(LengthClass(size, stride, members.tolist(), [k[o] for k, o in zip(merged, orders, strict=True)], [owner[o] for o in orders], [offset[o] for o in orders]))
     return classes
 
 
@@ -140,7 +171,7 @@ def _matches(block: TextBlock, items: list[np.ndarray], classes: list[LengthClas
         padded = np.concatenate([hashes, np.full(group.size, _PAD)])
         starts = np.arange(0, len(hashes), group.stride)
         found = []
-        for table, keys in enumerate(_walks(padded, starts, group.size)):
+        for table, keys in zip(range(len(group.keys)), _walks(padded, starts, group.size)):
             hit = np.flatnonzero(group.present[table][keys >> _PRESENT_SHIFT])
             low, high = np.searchsorted(group.keys[table], keys[hit], "left"), np.searchsorted(group.keys[table], keys[hit], "right")
             counts = high - low

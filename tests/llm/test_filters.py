@@ -81,3 +81,17 @@ def test_items_are_found_with_edits(spark):
     assert set(got) <= want and len(got) >= 0.95 * len(want)
     assert all(got[i, i] == 0 for i in range(60))
     assert find_items(frame(spark), known.where(F.lit(False))).collect() == []
+
+
+def test_items_of_any_length_are_found_at_the_most_edits(spark):
+    rng = random.Random(9)
+    items = [(i, prose(60_000 + i, (16, 32, 64)[i % 3])) for i in range(900)]
+    rows = []
+    for i, text in items:
+        words = text.split()
+        for at in sorted(rng.sample(range(len(words)), len(words) // 5), reverse=True):
+            words[at : at + 1] = rng.choice([[], [f"edit{at}"], [words[at], f"edit{at}"]])  # dropped, replaced, added
+        rows.append((i, " ".join([prose(70_000 + i, rng.randrange(20, 80)), *words, prose(80_000 + i, 20)])))
+    known = spark.createDataFrame(items, "item_id long, text string")
+    found = Counter(r["item_id"] % 3 for r in find_items(frame(spark, rows), known).collect() if r["item_id"] == r["doc_id"])
+    assert min(found[k] for k in range(3)) >= 0.97 * 300
