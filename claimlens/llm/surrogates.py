@@ -6,7 +6,8 @@ person stays one person in all documents. Replacements keep type and format:
 digits stay digits, separators stay where they are, given names keep their
 gender and surnames their script. A dictionary of all distinct originals
 settles collisions before anything is replaced, so two originals never become
-one. Everything runs as DataFrame functions.
+one. Once a text has named a person in full, the surname or given name alone is
+replaced there too. Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -31,18 +32,24 @@ TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "
 SYLLABLES = {"Latin": "ba den fol gar hin kel lor mun ner pas rit sol tam ver wil zan".split(), "Cyrillic": "ба ден вол гар кин лев мор нов пас рин сол там вер зин лук дан".split()}
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_NAME_PART = r"(?:\p{Lu}['’]\p{L}{3,}|\p{Lu}[\p{L}\p{M}]+)"
+#: A whole name, also one like McDonald, O'Brien or Smith-Jones.
+_NAME = rf"{_NAME_PART}(?:-{_NAME_PART})*+"
 #: What each kind of personal data looks like. A text is searched for all of them at once, so each
 #: pattern first looks at one character that rules out most places.
 PATTERNS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": r"(?=\d)(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "secret": r"(?=[0-9a-f])(?<![0-9A-Za-z])[0-9a-f]{32,128}(?![0-9A-Za-z])",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+    r"|(?=\d)(?<![\d.-])(?:1[ .-])?\d{3}(?<gap>[ .-])\d{3}\k<gap>\d{4}(?![\d-])",
     "card": r"(?=\d)(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
-    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_GIVEN}|(?:{'|'.join(TITLES)})\.?) )\p{{Lu}}\p{{Ll}}+",
-    "given": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_GIVEN})(?= \p{{Lu}}\p{{Ll}})",
+    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_GIVEN}|(?:{'|'.join(TITLES)})\.?) ){_NAME}",
+    "given": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_GIVEN})(?= {_NAME_PART})",
 }
 _ANY = "|".join(PATTERNS.values())
+#: What may be a name by itself; it is one if the text holds it in a full mention.
+_SHORT_MENTION = rf"(?=\p{{Lu}})(?<!\p{{L}}){_NAME}"
 #: Kinds from the loosest pattern to the strictest.
 _BY_CHANCE = ["surname", "given", "card", "phone", "secret", "address", "mail"]
 
@@ -68,12 +75,27 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     originals = F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))
     between = F.split("text", _ANY, -1)
     renewed = F.transform(originals, lambda original: F.col("known")[original])
-    pieces = F.zip_with(between, renewed, lambda text, new: F.concat(text, F.coalesce(new, F.lit(""))))
+    pieces = F.zip_with(F.transform(between, _without_known_names), renewed, lambda text, new: F.concat(text, F.coalesce(new, F.lit(""))))
     text = F.when(F.col("known").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    n_replaced = F.when(F.col("known").isNull(), 0).otherwise(F.size(originals))
+    n_replaced = F.when(F.col("known").isNull(), 0).otherwise(F.size(originals) + F.size(F.filter(F.flatten(F.transform(between, _short_mentions)), lambda name: _renamed(name) != name)))
     return joined.select(F.col("id").alias(id_col), text.alias("text"), n_replaced.alias("n_replaced"))
 
 
+def _short_mentions(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_SHORT_MENTION), F.lit(0))
+
+
+def _renamed(name: Column) -> Column:
+    """The replacement of a name that the same text holds in a full mention, also within a compound."""
+    part = lambda p: F.coalesce(F.col("known")[p], p)
+    return F.coalesce(F.col("known")[name], F.array_join(F.transform(F.split(name, "-"), part), "-"))
+
+
+def _without_known_names(text: Column) -> Column:
+    names = F.transform(_short_mentions(text), _renamed)
+    return F.array_join(F.zip_with(F.split(text, _SHORT_MENTION, -1), names, lambda rest, name: F.concat(rest, F.coalesce(name, F.lit("")))), "")
+
+
 def replacements(originals: DataFrame, key: str) -> DataFrame:
     """Pair each distinct ``original`` with a ``replacement`` that is neither taken nor an original itself.
 
@@ -99,7 +121,7 @@ def replacements(originals: DataFrame, key: str) -> DataFrame:
 
 def _alone(kind: str) -> str:
     """The pattern of a kind for a string cut out of its text."""
-    return {"surname": r"\p{Lu}\p{Ll}+", "given": _GIVEN}.get(kind, PATTERNS[kind])
+    return {"surname": _NAME, "given": _GIVEN}.get(kind, PATTERNS[kind])
 
 
 def _other_given_name(name: Column, key: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import pytest
@@ -88,6 +89,22 @@ def test_surrogates_keep_people_apart_and_together(spark):
     assert got[None] in got[1]
 
 
+def test_surrogates_cover_whole_names_and_short_mentions(spark):
+    rows = [  # made-up people and numbers
+        (1, "Alice Smith called. Smith was late, said Alice. Smith's car, the Smith-Report, Smithson and Aliceville stay."),
+        (2, "Mary McDonald, Anna Smith-Jones and Mary O'Brien met; O'Brien and McDonald left before Smith-Jones."),
+        (3, "Call 555-123-4567, 555.123.4568 or 1-555-123-4569, not 12-555-123-45678."),
+        (4, "Smith and Alice are no full mention."),
+    ]
+    got = {r["doc_id"]: r for r in replace_personal_data(frame(spark, rows), "secret").collect()}
+    assert not re.search(r"\b(Smith|Alice)\b", got[1]["text"]) and got[1]["text"].endswith("-Report, Smithson and Aliceville stay.")
+    given, surname = got[1]["text"].split()[:2]
+    assert got[1]["text"].startswith(f"{given} {surname} called. {surname} was late, said {given}. {surname}'s car") and got[1]["n_replaced"] == 6
+    assert not re.search("Mary|Anna|Donald|Mc|Smith|Jones|Brien|O'", got[2]["text"]) and got[2]["n_replaced"] == 9
+    assert not re.search("123.456[789],? ", got[3]["text"]) and got[3]["text"].endswith(", not 12-555-123-45678.") and got[3]["n_replaced"] == 3
+    assert got[4]["text"] == rows[3][1]
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:3]:
