@@ -1,8 +1,9 @@
-"""Reject documents whose rule statistics are anomalous, by an isolation forest.
+"""Reject documents whose rule statistics are anomalous, by isolation forests.
 
-Each tree splits a small sample of documents at random values of random
-statistics. A document that few splits set apart from the rest is unusual. How
-unusual a document may be is read off labelled documents.
+Each tree splits a small sample of documents at random values. A document that
+few splits set apart from the rest is unusual. Each statistic has a forest of
+its own, so that being odd in one is not outweighed by being ordinary in the
+others. How unusual a document may be is read off labelled documents.
 """
 
 from __future__ import annotations
@@ -37,14 +38,16 @@ def base_failed() -> Column:
 
 
 def _shares() -> list[Column]:
-    """What trees split on, as shares that compare documents of any length.
-
-    Repetition is left to the base rules: good texts repeat a line now and then.
-    """
+    """What forests judge, as shares that compare documents of any length."""
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
     return [
         share("n_symbols", "word_chars").alias("symbols"),
         share("n_marks", "n_words").alias("marks"),
+        share("word_chars", "n_words").alias("word_length"),
+        share("n_upper", "word_chars").alias("capitals"),
+        share("n_lines", "n_words").alias("lines"),
+        share("n_dup_lines", "n_lines").alias("repeated_lines"),
+        share("n_repeat_words", "n_words").alias("repeated_words"),
     ]
 
 
@@ -73,7 +76,9 @@ class Forest:
                     value[tree, node] = level + _mean_path(len(part))
                     continue
                 chosen = random.choice(varied)
-                cut = random.uniform(low[chosen], high[chosen])
+                # Splits also fall outside the sample, or values far beyond it would look like its ends.
+                reach = high[chosen] - low[chosen]
+                cut = random.uniform(low[chosen] - reach, high[chosen] + reach)
                 feature[tree, node], value[tree, node] = chosen, cut
                 left = part[:, chosen] <= cut
                 open_nodes += [(2 * node + 1, level + 1, part[left]), (2 * node + 2, level + 1, part[~left])]
@@ -103,13 +108,15 @@ def filter_by_statistics(
 ) -> DataFrame:
     """Judge every document by its rule statistics.
 
-    The forest is fitted to at most ``TRAINING_ROWS`` labelled documents (the
-    first by a hash of their id); the threshold comes from all labelled ones.
+    The forests are fitted to at most ``TRAINING_ROWS`` labelled documents (the
+    first by a hash of their id); the thresholds come from all labelled ones. A
+    statistic that is the same in all of them decides nothing.
     Documents that fail the base rules take no part in either.
 
-    Returns ``id_col``, the ``STATISTICS``, ``base_failed``, ``anomaly`` (the
-    forest's score, NULL if there is no forest) and ``kept``: false if the base
-    rules fail or the score is above the threshold. NULL and empty texts fail
+    Returns ``id_col``, the ``STATISTICS``, ``base_failed``, ``anomaly`` (how
+    far the score of any statistic is above its threshold at most, NULL if there
+    are no forests) and ``kept``: false if the base rules fail or ``anomaly`` is
+    above 0. NULL and empty texts fail
     the base rules. Without labelled documents only the base rules decide.
     Labels that repeat an id must agree, or the lower one counts. Other
     columns are ignored.
@@ -120,21 +127,28 @@ def filter_by_statistics(
     sample = known.orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_ROWS).select("shares").toPandas()
     if sample.empty:
         return stats.select(id_col, *STATISTICS, "base_failed", F.lit(None).cast("double").alias("anomaly"), (~F.col("base_failed")).alias("kept"))
-    forest = Forest.fit(np.array(sample["shares"].tolist()))
+    rows = np.array(sample["shares"].tolist())
+    forests = [Forest.fit(rows[:, [i]]) for i in range(rows.shape[1])]
 
-    @F.pandas_udf("double")
-    def anomaly(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("array<double>")
+    def scores(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for shares in parts:
-            yield pd.Series(forest.score(np.array(shares.tolist()).reshape(len(shares), -1)))
-
-    step = F.ceil(F.col("anomaly") * SCORE_STEPS)
-    counts = known.select("good", anomaly("shares").alias("anomaly")).groupBy(step.alias("step")).agg(
-        F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")
-    )
-    threshold = _threshold(counts.toPandas()) / SCORE_STEPS
+            rows = np.array(shares.tolist()).reshape(len(shares), len(forests))
+            yield pd.Series(list(np.stack([forest.score(rows[:, [i]]) for i, forest in enumerate(forests)], 1)))
+
+    marked = written(known.select("good", scores("shares").alias("scores")), "labelled-scores")
+    thresholds: list[float] = []
+    for i in range(len(forests)):
+        score = F.col("scores")[i]
+        counts = marked.groupBy(F.ceil(score * SCORE_STEPS).alias("step")).agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
+        thresholds.append(_threshold(counts.toPandas()) / SCORE_STEPS)
+        # Bad documents that one statistic rejects must not make the next ones stricter.
+        marked = marked.where((F.col("good") == 1) | (score <= thresholds[-1]))
+    above = F.zip_with("scores", F.array(*map(F.lit, thresholds)), lambda score, threshold: score - threshold)
     return (
-        stats.withColumn("anomaly", anomaly(F.array(*_shares())))
-        .select(id_col, *STATISTICS, "base_failed", "anomaly", (~F.col("base_failed") & (F.col("anomaly") <= threshold)).alias("kept"))
+        stats.withColumn("scores", scores(F.array(*_shares())))
+        .withColumn("anomaly", F.array_max(above))
+        .select(id_col, *STATISTICS, "base_failed", "anomaly", (~F.col("base_failed") & (F.col("anomaly") <= 0)).alias("kept"))
     )
 
 

@@ -43,6 +43,21 @@ def test_forest_drops_odd_documents_only(spark):
     assert all(r["kept"] for r in unlabelled.collect())
 
 
+def test_each_statistic_can_make_a_document_odd(spark):
+    rng = random.Random(6)
+
+    def page(i):
+        words = [w.capitalize() if rng.random() < 0.1 else w for w in prose(i, 200).split()]
+        return "".join(w + ("\n" if rng.random() < 0.05 else " ") for w in words)
+
+    good = [(i, page(i)) for i in range(400)]
+    odd = [(1000, page(1000).upper()), (1001, re.sub(r"(\S+)\s(\S+)\s(\S+)\s(\S+)\s(\S+)", r"\1\2\3\4\5", page(1001))), (1002, "\n".join(page(1002).split()))]
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 400, 2)], "doc_id long, quality int")
+    judged = {r["doc_id"]: r for r in filter_by_statistics(frame(spark, good + odd), labels).collect()}
+    assert [judged[i]["base_failed"] or judged[i]["kept"] for i, _ in odd] == [False] * 3
+    assert sum(judged[i]["kept"] for i, _ in good) >= 0.98 * len(good)
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark):
     rng = random.Random(3)
     rows, labels = [], []
