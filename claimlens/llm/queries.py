@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm.decontamination import find_items
 from claimlens.llm.mixing import with_copies, word_count
 from claimlens.llm.passages import remove_repeated_passages
 from claimlens.llm.quality_forest import filter_by_statistics
+from claimlens.llm.secret_scan import find_secrets, findings_by_patterns
+from claimlens.llm.secret_scan import train as train_scanner
 from claimlens.llm.sharding import ShardTree, number_in_shards, shard_of
 from claimlens.llm.similar_texts import link_similar
 from claimlens.llm.suffix_merge import remove_repeated_bytes
 from claimlens.llm.surrogates import replace_personal_data
 from claimlens.llm.toxicity import score_toxicity, train
 from claimlens.llm.web_archive import read_archive, write_archive
+from claimlens.llm.whitening import whiten
 from claimlens.session import scratch_path
 
 SHARDS = 16
@@ -95,3 +98,30 @@ def remove_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 50-byte strings of earlier documents?"""
     kept = remove_repeated_bytes(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where does each embedding lie along the 16 directions of most variance, each scaled to variance 1?"""
+    return whiten(_table(spark, folder, "embeddings"))
+
+
+def scan_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Which secrets does each document hold, and where?"""
+    docs = _table(spark, folder, "documents")
+    found = find_secrets(docs, train_scanner(findings_by_patterns(docs)))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    by_patterns = F.filter("spans", lambda s: s["kind"] != "learned")
+    return found.select(
+        "doc_id",
+        of_kind("assign").alias("n_assign"),
+        of_kind("access").alias("n_access"),
+        of_kind("hex").alias("n_hex"),
+        F.sha2(listed(by_patterns), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
