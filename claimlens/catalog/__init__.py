@@ -13,6 +13,7 @@ from __future__ import annotations
 
 def query_sql() -> dict[str, str]:
     """``{query name: DuckDB SQL}`` for the queries whose result SQL can state exactly."""
+    from claimlens.catalog import analyses as A
     from claimlens.catalog import claims as C
     from claimlens.catalog import distributions as D
     from claimlens.catalog import matrices as M
@@ -35,6 +36,12 @@ def query_sql() -> dict[str, str]:
         "claim_status_summary": C.CLAIM_STATUS_SUMMARY_SQL,
         "specialty_costs": C.SPECIALTY_COSTS_SQL,
         "late_arriving_claims": C.LATE_ARRIVING_CLAIMS_SQL,
+        "care_episodes": A.CARE_EPISODES_SQL,
+        "provider_month_trend": A.PROVIDER_MONTH_TREND_SQL,
+        "incurred_cost_estimate": A.INCURRED_COST_ESTIMATE_SQL,
+        "provider_cost_index": A.PROVIDER_COST_INDEX_SQL,
+        "double_billed_services": A.DOUBLE_BILLED_SERVICES_SQL,
+        "overpriced_charges": A.OVERPRICED_CHARGES_SQL,
         "cost_summary": D.COST_SUMMARY_SQL,
         "cost_histogram": D.COST_HISTOGRAM_SQL,
         "high_cost_histogram": D.HIGH_COST_HISTOGRAM_SQL,

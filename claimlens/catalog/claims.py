@@ -183,7 +183,7 @@ def cost_report(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB statements of the results above, over the raw tables.
 
 STANDARDIZE_CLAIMS_SQL = S.STANDARD_CLAIMS
-STANDARDIZE_TRANSACTIONS_SQL = f"""SELECT ID AS transaction_id, CLAIMID AS claim_id, TYPE, AMOUNT,
+STANDARDIZE_TRANSACTIONS_SQL = f"""SELECT ID AS transaction_id, CLAIMID AS claim_id, TYPE, AMOUNT AS amount_text,
   {S.AMOUNT} AS amount, LOADED_AT FROM claim_transactions"""
 CLAIM_COSTS_SQL = S.CLAIM_COSTS
 ATTACH_COSTS_SQL = f"SELECT s.*, c.cost FROM ({S.STANDARD_CLAIMS}) s LEFT JOIN ({S.CLAIM_COSTS}) c ON s.claim_id = c.claim_id"

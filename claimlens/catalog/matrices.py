@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlens.catalog.inputs import entries, lines, paths, vector
 from claimlens.operators import matrices as M
 from claimlens.operators import regression as R
+from claimlens.operators.components import principal_components as principal
 from claimlens.plans import matrix_jobs as J
 from claimlens.session import scratch_path
 from claimlens.sources import coordinates as L
@@ -73,6 +74,11 @@ def row_entry_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return M.row_entry_pairs(M.center_columns(_ratings(spark, folder)))
 
 
+def principal_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The five directions in which the rated items vary most."""
+    return principal(_ratings(spark, folder))
+
+
 def covariance_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Run the covariance job (text output) and return the cells."""
     (path,) = paths(folder, "rating_entries")

@@ -62,8 +62,9 @@ def standardize_claims(raw: DataFrame, renames: Mapping[str, str] = CLAIM_RENAME
 def standardize_transactions(raw: DataFrame) -> DataFrame:
     """One row per transaction line with its claim key and parsed amount.
 
-    ``claim_id`` is ``CLAIMID`` unchanged; ``amount`` is the trimmed
-    ``AMOUNT`` read as a decimal ('NaN' gives NaN, other text NULL).
+    ``claim_id`` is ``CLAIMID`` unchanged and ``amount_text`` is ``AMOUNT`` as
+    received; ``amount`` is that text trimmed and read as a decimal ('NaN' gives
+    NaN, other text NULL).
     """
     require_columns(raw, ("ID", "CLAIMID", "TYPE", "AMOUNT", "LOADED_AT"), "claim transactions")
     c = {n: F.col(f"`{resolve_column(raw, n)}`") for n in ("ID", "CLAIMID", "TYPE", "AMOUNT", "LOADED_AT")}
@@ -71,7 +72,7 @@ def standardize_transactions(raw: DataFrame) -> DataFrame:
         c["ID"].alias("transaction_id"),
         c["CLAIMID"].alias("claim_id"),
         c["TYPE"].alias("TYPE"),
-        c["AMOUNT"].alias("AMOUNT"),
+        c["AMOUNT"].alias("amount_text"),
         parse_decimal(c["AMOUNT"]).alias("amount"),
         c["LOADED_AT"].alias("LOADED_AT"),
     )
@@ -118,6 +119,13 @@ def cost_aggregates(amount: Column, prefix: str = "_") -> list[Column]:
     ]
 
 
+def merged_cost_aggregates(prefix: str = "_") -> list[Column]:
+    """Add up the columns of :func:`cost_aggregates` over groups, under the same names."""
+    overflowed = F.count_if((F.col(f"{prefix}exact") > 0) & F.col(f"{prefix}units").isNull()) > 0
+    plain = [F.sum(f"{prefix}{name}").alias(f"{prefix}{name}") for name in ("amounts", "nans", "exact", "float_sum")]
+    return [*plain, F.when(~overflowed, F.try_sum(f"{prefix}units")).alias(f"{prefix}units")]
+
+
 def cost_from_aggregates(prefix: str = "_") -> Column:
     """The claim cost: NULL without amounts, NaN if any is NaN, else the sum.
 

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.curation import cost_aggregates, cost_from_aggregates
+from claimlens.operators.curation import cost_aggregates, cost_from_aggregates, merged_cost_aggregates
 from claimlens.operators.ordering import ordered_positions, top_k
 
 HIGH_COST_THRESHOLD = 1000.0
@@ -218,3 +218,31 @@ def specialty_costs(claims: DataFrame, roster: DataFrame, max_roster_rows: int |
         .select("speciality", "provider_count", "claim_count", cost_from_aggregates("_t_").alias("total_cost"))
         .withColumn("avg_cost", F.col("total_cost") / F.col("claim_count"))
     )
+
+
+def provider_cost_index(claims: DataFrame) -> DataFrame:
+    """Each provider's spend against what claims with the same diagnoses cost on average.
+
+    An index above 1 means dearer than usual for the patients treated. NULL
+    providers and NULL diagnoses are groups of their own; claims whose cost
+    is NULL or NaN are left out. Claims are summed by provider and diagnosis
+    first, so only those sums meet the diagnosis means.
+    """
+    pairs = (
+        claims.where(F.col("cost").isNotNull() & ~F.isnan("cost"))
+        .groupBy("provider_id", "diagnosis_code")
+        .agg(F.count("*").alias("_claims"), *cost_aggregates(F.col("cost")))
+    )
+    means = pairs.groupBy(F.col("diagnosis_code").alias("_code")).agg(F.sum("_claims").alias("_n"), *merged_cost_aggregates())
+    means = means.select("_code", (cost_from_aggregates() / F.col("_n")).alias("_mean"))
+    expected = F.sum(F.col("_claims") * F.col("_mean"))
+    return (
+        pairs.join(means, F.col("diagnosis_code").eqNullSafe(F.col("_code")))
+        .groupBy("provider_id")
+        .agg(F.sum("_claims").alias("claim_count"), expected.alias("expected_cost"), *merged_cost_aggregates())
+        .withColumn("actual_cost", cost_from_aggregates())
+        .select(
+            "provider_id", "claim_count", "actual_cost", "expected_cost",
+            F.try_divide("actual_cost", F.nullif("expected_cost", F.lit(0.0))).alias("cost_index"),
+        )
+    )

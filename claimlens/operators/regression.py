@@ -48,6 +48,27 @@ def solve_normal_equations(xtx: np.ndarray, xty: np.ndarray, rcond: float = DEFA
     return np.linalg.pinv(xtx, rcond=rcond, hermitian=True) @ xty
 
 
+def solve_sparse_normal_equations(
+    j: np.ndarray, k: np.ndarray, value: np.ndarray, xty: np.ndarray, tol: float = 1e-13
+) -> np.ndarray:
+    """Minimum-norm solution by conjugate gradients, from the non-zero cells ``(j, k, value)`` of XᵀX alone."""
+    theta, r = np.zeros(len(xty)), xty.astype(float)
+    p, rs = r.copy(), float(r @ r)
+    stop = rs * tol**2
+    for _ in range(20 * len(xty)):
+        if rs <= stop:
+            break
+        ap = np.bincount(j, weights=value * p[k], minlength=len(xty))
+        alpha = rs / float(p @ ap)
+        theta += alpha * p
+        r -= alpha * ap
+        before, rs = rs, float(r @ r)
+        p = r + rs / before * p
+    if rs > max(stop, REQUIRED_RESIDUAL**2 * float(xty @ xty)):
+        raise RuntimeError("no convergence: the features are too close to dependent")
+    return theta
+
+
 def linear_regression(
     x: DataFrame,
     y: DataFrame,

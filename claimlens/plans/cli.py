@@ -7,6 +7,7 @@ Jobs and their positional arguments:
 * ``cost-kpi CURATED OUT`` - ``OUT/provider_kpis`` and ``OUT/flagged_claims``; shows ten flagged claims.
 * ``report CURATED KPI_DIR OUT`` - the stacked cost report as Parquet.
 * ``multiply A B OUT`` - product text lines ``((i,k),v)``; shows ten cells.
+* ``load-coordinates FOLDER ENTRIES QUARANTINE`` - coordinate text files as an entry table; bad lines, named, in another.
 * ``covariance N_ROWS RATINGS OUT`` - covariance text lines ``(i,j,v)``.
 * ``regression N_FEATURES X Y OUT`` - headerless ``j,theta`` CSV.
 
@@ -29,7 +30,7 @@ from claimlens.operators.curation import curate_raw
 from claimlens.operators.matrices import covariance_matrix, matrix_multiply
 from claimlens.operators.regression import linear_regression
 from claimlens.plans import claims_jobs as J
-from claimlens.plans.matrix_jobs import covariance_text, product_text
+from claimlens.plans.matrix_jobs import covariance_text, load_coordinate_files_job, product_text
 from claimlens.plans.report import cost_report
 from claimlens.sources import tables as T
 from claimlens.sources.coordinates import strict_entries
@@ -71,6 +72,8 @@ def run(spark: SparkSession, argv: list[str]) -> None:
     p.add_argument("curated"), p.add_argument("kpi_dir"), p.add_argument("out")
     p = jobs.add_parser("multiply")
     p.add_argument("a"), p.add_argument("b"), p.add_argument("out")
+    p = jobs.add_parser("load-coordinates")
+    p.add_argument("folder"), p.add_argument("entries"), p.add_argument("quarantine")
     p = jobs.add_parser("covariance")
     p.add_argument("n_rows", type=int), p.add_argument("ratings"), p.add_argument("out")
     p = jobs.add_parser("regression")
@@ -95,6 +98,8 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         product = matrix_multiply(_entries(spark, args.a, args.text), _entries(spark, args.b, args.text))
         write_new_text(product_text(product), args.out)
         spark.read.text(args.out).show(10, truncate=False)
+    elif args.job == "load-coordinates":
+        load_coordinate_files_job(spark, args.folder, args.entries, args.quarantine)
     elif args.job == "covariance":
         cov = covariance_matrix(_entries(spark, args.ratings, args.text), args.n_rows)
         write_new_text(covariance_text(cov), args.out)

@@ -42,6 +42,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/claimlens-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` below the shared work folder and read it back, so that later steps start from its files."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than that."""
     return df.limit(max_rows + 1).count() <= max_rows

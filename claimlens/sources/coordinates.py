@@ -27,16 +27,15 @@ def _value(text: Column) -> Column:
     return F.when(strip_space(text).rlike(DECIMAL_PATTERN), parse_decimal(text))
 
 
+def _entry(line: Column) -> tuple[Column, Column, Column]:
+    return parse_index(_field(line, 0)), parse_index(_field(line, 1)), _value(_field(line, 2))
+
+
 def parse_coordinate_lines(lines: DataFrame) -> DataFrame:
     """``(file, line_no, i, j, v)`` for every non-empty line; a bad field is NULL in its column only."""
     line = F.col("line")
-    return lines.where(line != "").select(
-        "file",
-        "line_no",
-        parse_index(_field(line, 0)).alias("i"),
-        parse_index(_field(line, 1)).alias("j"),
-        _value(_field(line, 2)).alias("v"),
-    )
+    i, j, v = _entry(line)
+    return lines.where(line != "").select("file", "line_no", i.alias("i"), j.alias("j"), v.alias("v"))
 
 
 def line_problem(line: Column) -> Column:
@@ -60,6 +59,13 @@ def validate_coordinate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def judged_coordinate_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its entry, or with the reason why it holds none: ``(file, line_no, line, i, j, v, reason)``."""
+    reason = line_problem(F.col("line"))
+    i, j, v = (F.when(reason.isNull(), c) for c in _entry(F.col("line")))
+    return lines.select("file", "line_no", "line", i.alias("i"), j.alias("j"), v.alias("v"), reason.alias("reason"))
+
+
 def good_entries(lines: DataFrame) -> DataFrame:
     """``(i, j, v)`` from the lines that pass :func:`validate_coordinate_lines`."""
     return parse_coordinate_lines(lines.where(line_problem(F.col("line")).isNull())).select("i", "j", "v")

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimlens.session import staged
+
 
 class MissingColumnError(ValueError):
     """A required input column is absent."""
@@ -181,10 +183,25 @@ def read_vector_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Plain text files as ``(file, line_no, line)``; ``line_no`` is NULL (text splits carry no line index)."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("value").alias("line"),
-    )
+    """Text files below ``path`` as ``(file, line_no, line)``; lines are numbered from 1 in their file.
 
+    A line ends at a line feed, a carriage return, or both together. Large files
+    are read in several ranges at once. The lines are kept in the shared work
+    folder with their place in their range; the number of lines in each range
+    then tells where the next one starts to count. So numbers do not depend on
+    how a file is split.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = staged(
+        text.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("_range"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("line"),
+        ),
+        "text-lines",
+    )
+    ranges = lines.groupBy("file", "_range").agg(F.count("*").alias("_lines"), F.min("_row").alias("_first"))
+    earlier = F.sum("_lines").over(Window.partitionBy("file").orderBy("_range")) - F.col("_lines")
+    starts = staged(ranges.select("file", "_range", (earlier - F.col("_first") + 1).alias("_shift")), "line-ranges")
+    return lines.join(starts, ["file", "_range"]).select("file", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import pytest
 
+from claimlens.plans.matrix_jobs import load_coordinate_files_job
 from claimlens.plans.matrix_jobs import covariance_text, product_text
 from claimlens.sources import coordinates as L
 from claimlens.sources.sinks import read_text, write_new_text
@@ -56,3 +58,40 @@ def test_values_and_indexes_end_where_the_text_ends(spark):
     rows = {r["line_no"]: (r["i"], r["j"], r["v"]) for r in L.parse_coordinate_lines(lines).collect()}
     assert rows == {1: (1, 2, None), 2: (1, None, 3.5), 3: (1, 2, 3.5)}
     assert {r["line_no"]: r["reason"] for r in L.validate_coordinate_lines(lines).collect()} == {1: "bad_value", 2: "bad_index"}
+
+
+TEXT_FILES = {
+    "plain.txt": b"1,2,3\n4,5,6\n\nbad\n7,8,9.5",
+    "mixed ends.txt": b"1,1,1\r\n2,2,2\r3,3,3\n\r\n\r\r4,x,4\r\n",
+    "deep/inside.txt": b"".join(b"%d,%d,%d%s" % (i, i % 7, i, (b"\n", b"\r\n", b"\r")[i % 3]) for i in range(120)),
+    "empty.txt": b"",
+}
+
+
+@pytest.mark.parametrize("range_bytes", [61, 500, 1 << 27])
+def test_lines_are_numbered_however_files_are_split(spark, work_dir, range_bytes):
+    folder = os.path.join(work_dir, f"coordinate-files-{range_bytes}")
+    want = []
+    for name, content in TEXT_FILES.items():
+        path = os.path.join(folder, "in", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(content)
+        lines = re.split("\r\n|\r|\n", content.decode())
+        want += [(name.replace(" ", "%20"), n, line) for n, line in enumerate(lines[: -1 if not lines[-1] else None], 1)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes"), spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(range_bytes))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        judged = load_coordinate_files_job(spark, f"{folder}/in", f"{folder}/entries", f"{folder}/quarantine")
+        got = [(r["file"].split("/in/")[1], r["line_no"], r["line"]) for r in judged.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before[0])
+        spark.conf.set("spark.sql.files.openCostInBytes", before[1])
+    assert sorted(got) == sorted(want)
+    assert spark.read.parquet(f"{folder}/entries").count() == 120 + 3 + 3
+    bad = {(r["file"].split("/in/")[1], r["line_no"], r["reason"]) for r in spark.read.parquet(f"{folder}/quarantine").collect()}
+    assert bad == {
+        ("plain.txt", 3, "too_few_fields"), ("plain.txt", 4, "too_few_fields"), ("mixed%20ends.txt", 4, "too_few_fields"),
+        ("mixed%20ends.txt", 5, "too_few_fields"), ("mixed%20ends.txt", 6, "too_few_fields"), ("mixed%20ends.txt", 7, "bad_index"),
+    }

@@ -10,10 +10,10 @@ import os
 
 import pytest
 
-from claimlens.catalog import claims, distributions, matrices, quality, query_sql
+from claimlens.catalog import analyses, claims, distributions, matrices, quality, query_sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
-MODULES = (claims, distributions, matrices, quality)
+MODULES = (analyses, claims, distributions, matrices, quality)
 SQL = query_sql()
 
 
