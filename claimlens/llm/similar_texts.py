@@ -27,14 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.llm.components import connected_components
-from claimlens.llm.tables import written
+from claimlens.llm.tables import common_slots, written
 from claimlens.llm.text_blocks import LOWER_CODES, TextBlock, blocks, mix, window_hashes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-#: One document in this many tells which shingles are common.
-COMMON_SAMPLE = 50
-COMMON_COUNT = 3
+#: A shingle is common if so many of the sampled documents hold it.
+COMMON_SAMPLE, COMMON_COUNT = 10_000, 5
 COMMON_BITS = 22
 #: Linked sets share at least so many of their first shingles, or all that they share.
 SHARED_FIRST = 8
@@ -121,16 +120,13 @@ def _common_shingles(texts: DataFrame) -> np.ndarray:
     Sets list common shingles last, so that index lists stay short. Any marks
     give right results, since all sets follow the same ones.
     """
-    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(COMMON_SAMPLE)) == 0)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 yield pa.record_batch([(shingle_sets(block)[0] >> np.uint64(64 - COMMON_BITS)).astype(np.int32)], names=["slot"])
 
-    slots = sample.select("text").mapInArrow(run, "slot int").groupBy("slot").count().where(F.col("count") >= COMMON_COUNT)
     marks = np.zeros(1 << COMMON_BITS, dtype=bool)
-    marks[slots.select("slot").toArrow()["slot"].to_numpy()] = True
+    marks[common_slots(lambda sample: sample.select("text").mapInArrow(run, "slot int"), texts, COMMON_SAMPLE, COMMON_COUNT)] = True
     return marks
 
 

@@ -22,15 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.llm.tables import common_slots
 from claimlens.llm.text_blocks import BYTE_CODES, TextBlock, anchors, blocks, window_hashes
 
 REPEATED_BYTES = 50
 #: Bytes that decide where an anchor lies.
 SEED_BYTES = 16
-#: One document in this many tells which seeds are common; anchors avoid those.
-COMMON_SAMPLE = 200
-COMMON_COUNT = 3
+#: A seed is common if so many of the sampled documents hold it.
+COMMON_SAMPLE, COMMON_COUNT = 2_000, 5
+#: Slots, as a power of 2, in which common seeds are marked; anchors avoid those.
 COMMON_BITS = 22
+#: Documents for each bucket of suffixes that are merged together.
+BUCKET_DOCUMENTS, MIN_BUCKETS = 1_000, 16
 #: Suffixes that a task sorts at a time.
 RUN_SUFFIXES = 400_000
 
@@ -61,15 +64,15 @@ def remove_repeated_bytes(docs: DataFrame, size: int = REPEATED_BYTES, id_col: s
     shape = Suffixes(size)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     common = texts.sparkSession.sparkContext.broadcast(np.packbits(_common_seeds(texts)))
-    # Enough buckets that one fits in a task whatever the input; the setting grows with it.
-    buckets = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Enough buckets that one fits in a task, however many documents there are.
+    buckets = max(MIN_BUCKETS, texts.count() // BUCKET_DOCUMENTS)
 
     find = lambda block: _anchors(block, shape, np.unpackbits(common.value).view(bool))
-    asked = _by_bucket(texts.mapInArrow(_ask(find, buckets), "bucket int, seeds binary, ids binary"), _answer, "id bigint, found binary")
-    known = texts.mapInArrow(_known_here(find), "id bigint, found binary")
-    seeded = _with(texts, asked.unionByName(known))
+    asked = texts.mapInArrow(_ask(find, buckets), "bucket int, repeated boolean, seeds binary, ids binary")
+    seeded = _with(texts, _by_bucket(asked, _answer, "id bigint, found binary"))
     runs = seeded.mapInArrow(_sorted_runs(find, shape, buckets), "bucket int, shared binary, rest binary, holders binary, ids binary, starts binary")
-    spans = _by_bucket(runs, _merge_runs(shape), "id bigint, found binary")
+    # One list for each bucket: their number then follows the repeats, not the number of tasks.
+    spans = _by_bucket(runs, _merge_runs(shape), "id bigint, found binary", at_once=0)
     kept = _with(texts, spans).mapInArrow(_cut, "id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
     return kept.withColumnRenamed("id", id_col)
 
@@ -79,8 +82,13 @@ def _with(texts: DataFrame, rows: DataFrame) -> DataFrame:
     return texts.join(rows.groupBy("id").agg(F.collect_list("found").alias("found")), "id", "left")
 
 
-def _by_bucket(rows: DataFrame, work: Callable[[list[dict]], Iterator[tuple[np.ndarray, np.ndarray]]], schema: str) -> DataFrame:
-    """Bring the rows of each bucket together and list by document what ``work`` finds in them."""
+def _by_bucket(
+    rows: DataFrame, work: Callable[[list[dict]], tuple[np.ndarray, np.ndarray]], schema: str, at_once: int = 1 << 20
+) -> DataFrame:
+    """Bring the rows of each bucket together and list by document what ``work`` finds in them.
+
+    Buckets of one task share their lists up to ``at_once`` finds.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = (row for batch in batches for row in batch.to_pylist())
@@ -88,7 +96,7 @@ def _by_bucket(rows: DataFrame, work: Callable[[list[dict]], Iterator[tuple[np.n
         for _, bucket in groupby(each, key=lambda row: row["bucket"]):
             held.append(work(list(bucket)))
             n += len(held[-1][0])
-            if n > 1 << 20:
+            if n > at_once:
                 yield _per_document(held)
                 held, n = [], 0
         if held:
@@ -111,13 +119,13 @@ def _common_seeds(texts: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
-                slots = window_hashes(BYTE_CODES[block.data], SEED_BYTES) >> np.uint64(64 - COMMON_BITS)
-                yield pa.record_batch([np.unique(slots).astype(np.int32)], names=["slot"])
+                slots = (window_hashes(BYTE_CODES[block.data], SEED_BYTES) >> np.uint64(64 - COMMON_BITS)).astype(np.int64)
+                text = np.repeat(np.arange(len(block)), np.diff(block.bounds))
+                each = np.unique(slots + (text << COMMON_BITS))  # once for each document
+                yield pa.record_batch([(each & ((1 << COMMON_BITS) - 1)).astype(np.int32)], names=["slot"])
 
-    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(COMMON_SAMPLE)) == 0).repartition(F.xxhash64("text"))
-    slots = sample.select("text").mapInArrow(run, "slot int").groupBy("slot").count().where(F.col("count") >= COMMON_COUNT)
     marks = np.zeros(1 << COMMON_BITS, dtype=bool)
-    marks[slots.select("slot").toArrow()["slot"].to_numpy()] = True
+    marks[common_slots(lambda sample: sample.select("text").mapInArrow(run, "slot int"), texts, COMMON_SAMPLE, COMMON_COUNT)] = True
     return marks
 
 
@@ -146,45 +154,52 @@ def _seeds(batch: pa.RecordBatch, find: Callable) -> tuple[np.ndarray, np.ndarra
 
 
 def _ask(find: Callable, buckets: int):
-    """Send each seed of a batch once to its bucket, for one of the documents that hold it."""
+    """Send each seed of a batch to its bucket once, for the first document that holds it.
+
+    Seeds that several documents of the batch hold are repeated already. They
+    are passed on for all those documents in one row, so that a seed held by
+    very many documents never fills a bucket.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds, ids = _seeds(batch, find)
-            first = np.diff(seeds, prepend=seeds[:1] + np.uint64(1)) != 0
-            seeds, ids = seeds[first], ids[first]
-            bucket = (seeds % np.uint64(buckets)).astype(np.int32)
+            if not len(seeds):
+                continue
+            first = np.append(True, seeds[1:] != seeds[:-1])
+            repeated = ~first | ~np.append(first[1:], True)
+            asked, asking = seeds[first], ids[first]
+            bucket = (asked % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
-            seeds, ids, bucket = (seeds >> np.uint64(32)).astype(np.uint32)[order], ids[order], bucket[order]
-            names, first = np.unique(bucket, return_index=True)
-            parts = [[part.tobytes() for part in np.split(values, first[1:])] if len(names) else [] for values in (seeds, ids)]
-            yield pa.record_batch([pa.array(names), *(pa.array(p, pa.binary()) for p in parts)], names=["bucket", "seeds", "ids"])
+            names, starts = np.unique(bucket[order], return_index=True)
+            cut = lambda values: [part.tobytes() for part in np.split(values[order], starts[1:])]
+            rows = [
+                np.append(names, ids[0] % buckets).astype(np.int32),
+                np.arange(len(names) + 1) == len(names),
+                pa.array([*cut(_short(asked)), _short(seeds[repeated]).tobytes()], pa.binary()),
+                pa.array([*cut(asking), ids[repeated].tobytes()], pa.binary()),
+            ]
+            yield pa.record_batch(rows, names=["bucket", "repeated", "seeds", "ids"])
 
     return run
 
 
-def _answer(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds of a bucket that documents of several batches hold."""
-    seeds = np.concatenate([np.frombuffer(row["seeds"], np.uint32) for row in rows])
-    ids = np.concatenate([np.frombuffer(row["ids"], np.int64) for row in rows])
-    order = np.lexsort((ids, seeds))
-    seeds, ids = seeds[order], ids[order]
-    same = seeds[1:] == seeds[:-1]
-    shared = np.append(same, False) | np.append(False, same)
-    return ids[shared], seeds[shared]
+def _short(seeds: np.ndarray) -> np.ndarray:
+    return (seeds >> np.uint64(32)).astype(np.uint32)
 
 
-def _known_here(find: Callable):
-    """Seeds that several documents of one batch hold, and each seed that another batch may ask about."""
+def _answer(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The repeated seeds of documents: those that several batches ask for, and those known before."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seeds, ids = _seeds(batch, find)
-            same = seeds[1:] == seeds[:-1]
-            shared = np.append(same, False) | np.append(False, same) if len(seeds) else np.zeros(0, bool)
-            yield _per_document([(ids[shared], (seeds[shared] >> np.uint64(32)).astype(np.uint32))])
+    def joined(name: str, kind: type, repeated: bool) -> np.ndarray:
+        return np.frombuffer(b"".join(row[name] for row in rows if row["repeated"] == repeated), kind)
 
-    return run
+    seeds, ids = joined("seeds", np.uint32, False), joined("ids", np.int64, False)
+    order = np.argsort(seeds, kind="stable")
+    seeds, ids = seeds[order], ids[order]
+    same = seeds[1:] == seeds[:-1]
+    shared = np.append(same, False) | np.append(False, same) if len(seeds) else np.zeros(0, bool)
+    return np.concatenate([ids[shared], joined("ids", np.int64, True)]), np.concatenate([seeds[shared], joined("seeds", np.uint32, True)])
 
 
 def _sorted_runs(find: Callable, shape: Suffixes, buckets: int):
@@ -200,7 +215,7 @@ def _sorted_runs(find: Callable, shape: Suffixes, buckets: int):
                 chosen = np.zeros(len(places), dtype=bool)
                 for i in np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False)):
                     part = slice(bounds[i], bounds[i + 1])
-                    chosen[part] = np.isin((seeds[part] >> np.uint64(32)).astype(np.uint32), np.frombuffer(b"".join(found[int(i)].as_py()), np.uint32))
+                    chosen[part] = np.isin(_short(seeds[part]), np.frombuffer(b"".join(found[int(i)].as_py()), np.uint32))
                 places, text = places[chosen], text[chosen]
                 ids = batch["id"].slice(block.first, len(block)).fill_null(0).to_numpy()
                 bucket = (seeds[chosen] % np.uint64(buckets)).astype(np.int32)
@@ -239,15 +254,16 @@ def _front_coded(shape: Suffixes, keys: np.ndarray, bucket: np.ndarray, ids: np.
     rest_mask = np.arange(shape.width) >= lengths[:, None]
     rest = keys[first][rest_mask]
     rest_at = np.concatenate([[0], np.cumsum(shape.width - lengths)])[entry]
-    cut = lambda values, where: pa.array([part.tobytes() for part in np.split(values, where[1:])], pa.binary())
-    columns = [cut(lengths.astype(np.uint8), entry), cut(rest, rest_at), cut(holders, entry), cut(ids, of_bucket), cut(starts, of_bucket)]
-    return pa.record_batch([pa.array(names), *columns], names=["bucket", "shared", "rest", "holders", "ids", "starts"])
+    cut = lambda values, where: [part.tobytes() for part in np.split(values, where[1:])]
+    packed = lambda values, where: [pa.compress(part, "zstd", asbytes=True) for part in cut(values, where)]
+    columns = [cut(lengths.astype(np.uint8), entry), packed(rest, rest_at), cut(holders, entry), packed(ids, of_bucket), packed(starts, of_bucket)]
+    return pa.record_batch([pa.array(names), *(pa.array(c, pa.binary()) for c in columns)], names=["bucket", "shared", "rest", "holders", "ids", "starts"])
 
 
 def _decoded(run: dict, width: int) -> Iterator[tuple[int, int, int, int]]:
     """Each suffix of a run: its key as a number, the bytes shared with the one before, and its holders' range."""
     key = at = holder = 0
-    rest = run["rest"]
+    rest = pa.decompress(run["rest"], len(run["shared"]) * width - sum(run["shared"]), "zstd", asbytes=True)
     for shared, holders in zip(run["shared"], np.frombuffer(run["holders"], np.uint32).tolist(), strict=True):
         bits = 8 * (width - shared)
         key = key >> bits << bits | int.from_bytes(rest[at : at + width - shared])
@@ -300,27 +316,47 @@ def merged(runs: list[Iterator[tuple]], width: int) -> Iterator[tuple[int, int,
 
 def _merge_runs(shape: Suffixes):
     def work(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.frombuffer(row["ids"], np.int64) for row in rows]
-        starts = [np.frombuffer(row["starts"], np.int64) for row in rows]
-        found_ids, found_spans = [], []
-        group: list[tuple[int, list[tuple[int, int, int]]]] = []
+        sizes = [8 * int(np.frombuffer(row["holders"], np.uint32).sum()) for row in rows]
+        ids, starts = (
+            np.concatenate([np.frombuffer(pa.decompress(row[name], size, "zstd"), np.int64) for row, size in zip(rows, sizes)])
+            for name in ("ids", "starts")
+        )
+        offsets = np.cumsum([0, *sizes]) // 8
+        cuts: list[tuple[int, int, int, int, int, int]] = []
+        group: list[tuple[int, int, list[tuple[int, int]]]] = []
+        before = None
         for run, shared, (key, _, low, high) in merged([_decoded(row, shape.width) for row in rows], shape.width):
             if shared < SEED_BYTES and group:
-                _judge(group, shape, ids, starts, found_ids, found_spans)
+                _judge(group, shape, cuts)
                 group = []
-            if group and key == group[-1][0]:
-                group[-1][1].append((run, low, high))
+            at, end = int(offsets[run]) + low, int(offsets[run]) + high
+            first = int(ids[at])  # holders of a suffix are in the order of their ids
+            if group and key == before:
+                group[-1] = key, min(group[-1][1], first), group[-1][2] + [(at, end)]
             else:
-                group.append((key, [(run, low, high)]))
-        _judge(group, shape, ids, starts, found_ids, found_spans)
-        if not found_ids:
-            return np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
-        return np.concatenate(found_ids), np.concatenate(found_spans)
+                group.append((key, first, [(at, end)]))
+            before = key
+        _judge(group, shape, cuts)
+        return _spans(np.array(cuts, np.int64).reshape(-1, 6), ids, starts)
 
     return work
 
 
-def _judge(group: list, shape: Suffixes, ids: list[np.ndarray], starts: list[np.ndarray], found_ids: list, found_spans: list) -> None:
+def _spans(cuts: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn cuts around suffixes into spans of documents. A cut holds for its first holder alone, or for all later ones."""
+    at, end, first, for_first, before, after = cuts.T
+    row = np.repeat(np.arange(len(cuts)), end - at)
+    holder = np.arange(len(row)) - np.repeat(np.cumsum(end - at) - (end - at), end - at) + at[row]
+    chosen = (ids[holder] == first[row]) == (for_first[row] == 1)
+    row, holder = row[chosen], holder[chosen]
+    return ids[holder], np.stack([starts[holder] - before[row], starts[holder] + after[row]], 1)
+
+
+#: Up to this many suffixes with one seed are compared in pairs.
+FEW_SUFFIXES = 12
+
+
+def _judge(group: list[tuple[int, int, list[tuple[int, int]]]], shape: Suffixes, cuts: list) -> None:
     """Find what earlier documents hold around one seed.
 
     Documents after the first with the same suffix and left side lose all of
@@ -328,36 +364,53 @@ def _judge(group: list, shape: Suffixes, ids: list[np.ndarray], starts: list[np.
     """
     size, left = shape.size, shape.left
     entries = []
-    for key, parts in group:
-        first = min(int(ids[run][low]) for run, low, _ in parts)
+    for key, first, parts in group:
         raw = key.to_bytes(shape.width)
         right_length, left_length = len(raw[:size].rstrip(b"\xff")), len(raw[size:].rstrip(b"\xff"))
-        entries.append((first, raw, right_length, left_length, parts))
-        for run, low, high in parts:
-            own = ids[run][low:high]
-            later = own > first
-            if later.any() and right_length + left_length >= size:
-                at = starts[run][low:high][later]
-                found_ids.append(own[later])
-                found_spans.append(np.stack([at - left_length, at + right_length], 1))
-    if len(entries) < 2 or min(e[0] for e in entries) == max(e[0] for e in entries):
+        entries.append((first, key, right_length, left_length))
+        if right_length + left_length >= size:
+            cuts += [(at, end, first, 0, left_length, right_length) for at, end in parts]
+    if len(entries) < 2:
         return
+    reach = _reach_of_few(entries, size, left) if len(entries) <= FEW_SUFFIXES else _reach_of_many(entries, size, left)
+    for i, (before, after) in reach.items():
+        cuts += [(at, end, entries[i][0], 1, before, after) for at, end in group[i][2]]
+
+
+def _reach_of_few(entries: list[tuple[int, int, int, int]], size: int, left: int) -> dict[int, tuple[int, int]]:
+    """How far each suffix agrees with one of an earlier document, to the left and right of its start."""
+    reach: dict[int, tuple[int, int]] = {}
+    for i, (first, key, right_length, left_length) in enumerate(entries):
+        before = after = 0
+        for other_first, other, other_right, other_left in entries:
+            if other_first < first:
+                differ = key ^ other
+                right = min(size - ((differ >> 8 * left).bit_length() + 7) // 8, right_length, other_right)
+                back = min(left - ((differ & ((1 << 8 * left) - 1)).bit_length() + 7) // 8, left_length, other_left)
+                if right + back >= size:
+                    before, after = max(before, back), max(after, right)
+        if after:
+            reach[i] = before, after
+    return reach
+
+
+def _reach_of_many(entries: list[tuple[int, int, int, int]], size: int, left: int) -> dict[int, tuple[int, int]]:
+    """The same for many suffixes: look up each window around the seed instead of comparing all pairs."""
+    raws = [key.to_bytes(size + left) for _, key, _, _ in entries]
     reach: dict[int, tuple[int, int]] = {}
     for before in range(left + 1):
-        windows = [raw[: size - before] + raw[size : size + before] if r >= size - before and l >= before else None for _, raw, r, l, _ in entries]
+        windows = [
+            raw[: size - before] + raw[size : size + before] if right >= size - before and back >= before else None
+            for raw, (_, _, right, back) in zip(raws, entries, strict=True)
+        ]
         earliest: dict[bytes, int] = {}
-        for window, entry in zip(windows, entries, strict=True):
-            if window is not None and entry[0] < earliest.get(window, entry[0] + 1):
-                earliest[window] = entry[0]
+        for window, (first, *_) in zip(windows, entries, strict=True):
+            if window is not None and first < earliest.get(window, first + 1):
+                earliest[window] = first
         for i, window in enumerate(windows):
             if window is not None and earliest[window] < entries[i][0]:
                 reach[i] = before, reach.get(i, (0, size - before))[1]
-    for i, (before, after) in reach.items():
-        first, _, _, _, parts = entries[i]
-        for run, low, high in parts:
-            at = starts[run][low:high][ids[run][low:high] == first]
-            found_ids.append(np.full(len(at), first))
-            found_spans.append(np.stack([at - before, at + after], 1))
+    return reach
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,11 +6,15 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
+from claimlens.llm import similar_texts, suffix_merge
 from claimlens.llm.components import connected_components
 from claimlens.llm.passages import remove_repeated_passages
-from claimlens.llm.similar_texts import link_similar
-from claimlens.llm.suffix_merge import merged, remove_repeated_bytes
-from tests.llm.texts import DOCS, frame, prose
+from claimlens.llm.similar_texts import _common_shingles, link_similar
+from claimlens.llm.suffix_merge import _common_seeds, _reach_of_few, _reach_of_many, merged, remove_repeated_bytes
+from tests.llm.texts import DOCS, PASSAGE, frame, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -47,6 +51,45 @@ def test_byte_strings_match_brute_force(spark):
     assert {r["doc_id"]: (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in rows} == want
 
 
+def test_byte_strings_survive_another_row_order_on_each_read(spark):
+    """Made-up documents whose order changes whenever they are read, as after a shuffle or a lost task."""
+    rows = [(i, prose(60_000 + i // 2, 30)) for i in range(200)]
+    texts = frame(spark, rows).cache()
+    texts.count()
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "9")
+    try:
+        unsteady = texts.repartition(4).sortWithinPartitions(F.rand())
+        removed = {r["doc_id"]: r["n_removed"] for r in remove_repeated_bytes(unsteady).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert removed == {i: len(text) if i % 2 else 0 for i, text in rows}
+
+
+def test_many_suffixes_are_judged_like_few():
+    rng = random.Random(6)
+    for _ in range(200):
+        entries = []
+        for i in range(rng.randrange(2, 12)):
+            right, left = rng.randrange(32, 51), rng.randrange(0, 35)
+            raw = b"s" * 16 + bytes(rng.choices(b"ab", [9, 1], k=right - 16)) + b"\xff" * (50 - right)
+            raw += bytes(rng.choices(b"ab", [9, 1], k=left)) + b"\xff" * (34 - left)
+            entries.append((rng.randrange(4), int.from_bytes(raw), right, left))
+        assert _reach_of_few(entries, 50, 34) == _reach_of_many(entries, 50, 34)
+
+
+@pytest.mark.parametrize("marks", [_common_seeds, _common_shingles])
+def test_common_text_is_told_alike_at_every_size(spark, marks, monkeypatch):
+    """Made-up texts, a tenth of them with one notice: more of them mark no larger share."""
+    for module in (similar_texts, suffix_merge):
+        monkeypatch.setattr(module, "COMMON_SAMPLE", 200)
+    shares = []
+    for n in (400, 4000):
+        rows = [(i, prose(70_000 + i, 12) + (" " + PASSAGE if i % 10 == 0 else "")) for i in range(n)]
+        shares.append(marks(frame(spark, rows, "id").select("id", "text").repartition(4)).sum())
+    assert 40 < shares[0] < 1000 and 40 < shares[1] < 1.3 * shares[0]
+
+
 def test_rows_without_id_are_left_alone(spark):
     text = DOCS[0][1]
     docs = frame(spark, [(None, text), (1, text), (None, text), (2, text), (2, text)])
