@@ -50,6 +50,8 @@ PATTERNS = {
 _ANY = "|".join(PATTERNS.values())
 #: What may be a name by itself; it is one if the text holds it in a full mention.
 _SHORT_MENTION = rf"(?=\p{{Lu}})(?<!\p{{L}}){_NAME}"
+#: Draws that keep an original's length; where few values of that length exist, later ones are longer.
+SAME_LENGTH_DRAWS = 2
 #: Kinds from the loosest pattern to the strictest.
 _BY_CHANCE = ["surname", "given", "card", "phone", "secret", "address", "mail"]
 
@@ -99,7 +101,8 @@ def _without_known_names(text: Column) -> Column:
 def replacements(originals: DataFrame, key: str) -> DataFrame:
     """Pair each distinct ``original`` with a ``replacement`` that is neither taken nor an original itself.
 
-    Originals whose first choice is taken draw again. Given names move along
+    Originals whose first choice is taken draw again, and their replacements
+    grow longer with each draw, so there is room for all. Given names move along
     their own list instead, which keeps them distinct by itself.
     """
     kinds = reduce(lambda rest, kind: F.when(F.col("original").rlike(f"^(?:{_alone(kind)})$"), kind).otherwise(rest), _BY_CHANCE, F.lit("surname"))
@@ -132,7 +135,8 @@ def _other_given_name(name: Column, key: str) -> Column:
 
 
 def _draw(original: Column, kind: Column, key: str, attempt: int) -> Column:
-    """A keyed replacement of the same kind and format."""
+    """A keyed replacement of the same kind and format; later attempts add letters or digits."""
+    more = max(0, attempt - SAME_LENGTH_DRAWS)
     seeded = lambda part: F.sha2(F.concat_ws("|", F.lit(key), F.lit(f"{attempt}/{part}"), original), 256)
     noise = F.concat(seeded(0), seeded(1))
     at = lambda i: F.substring(noise, (i % 128 + 1).cast("int"), 1)
@@ -148,8 +152,9 @@ def _draw(original: Column, kind: Column, key: str, attempt: int) -> Column:
     # What tells the kind stays: the country code, the card's issuer, the top-level domain.
     start = F.regexp_extract(original, r"^(?:\+\d{1,3}(?=[ .(-])|\d(?=\d{3}[ -]?\d{4}))", 0)
     end = F.regexp_extract(original, r"\.[A-Za-z]+$", 0)
-    address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (F.conv(F.substring(noise, i * 8 + 1, 7), 16, 10).cast("long") % 254 + 1).cast("string")), ".")
-    secret = F.substring(noise, F.lit(1), F.length(original))
+    address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (F.conv(F.substring(noise, i * 8 + 1, 7), 16, 10).cast("long") % (999 if more else 254) + 1).cast("string")), ".")
+    secret = F.substring(noise, F.lit(1), F.length(original) + more)
+    extra = lambda one: F.array_join(F.transform(F.sequence(F.lit(1), F.lit(more)), lambda i: one(64 + i)), "") if more else F.lit("")
     scripts = {name: F.array(*map(F.lit, parts)) for name, parts in SYLLABLES.items()}
     parts = F.when(original.rlike(r"\p{IsCyrillic}"), scripts["Cyrillic"]).otherwise(scripts["Latin"])
     syllable = lambda i: F.element_at(parts, (F.conv(F.substring(noise, i * 8 + 1, 7), 16, 10).cast("long") % 16 + 1).cast("int"))
@@ -158,6 +163,6 @@ def _draw(original: Column, kind: Column, key: str, attempt: int) -> Column:
         F.when(kind == "address", address)
         .when(kind == "secret", secret)
         .when(kind == "surname", surname)
-        .when(kind == "mail", F.concat(renewed(F.substring(original, F.lit(1), F.length(original) - F.length(end))), end))
-        .otherwise(F.concat(start, renewed(F.substring(original, F.length(start) + 1, F.length(original)))))
+        .when(kind == "mail", F.concat(extra(letter), renewed(F.substring(original, F.lit(1), F.length(original) - F.length(end))), end))
+        .otherwise(F.concat(start, renewed(F.substring(original, F.length(start) + 1, F.length(original))), extra(digit)))
     )

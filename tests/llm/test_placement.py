@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import re
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from claimlens.llm.mixing import mix_sources, source_targets, with_copies
 from claimlens.llm.sharding import ShardTree, number_in_shards, shard_of
-from claimlens.llm.surrogates import replace_personal_data
+from claimlens.llm.surrogates import replace_personal_data, replacements
 from claimlens.llm.web_archive import read_archive, write_archive
 from tests.llm.texts import DOCS, frame
 
@@ -70,6 +72,52 @@ def test_archive_round_trip(spark, work_dir):
         assert got[page]["payload"] is None if page in (1, 2) else bytes(got[page]["payload"]) == payload
 
 
+def test_archive_keeps_repeated_and_nameless_pages(spark, work_dir):
+    long, other = "long page " * 500, "other page " * 500  # both need several segments
+    rows = [(1, "a", long), (1, "a", long), (1, "a", other), (1, "b", other), (None, "c", long), (None, "c", long), (None, "d", other), (2, "e", other)]
+    path = os.path.join(work_dir, f"archive-{uuid.uuid4().hex[:8]}")
+    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), path, segment_bytes=1000)
+    got = Counter((r["page_id"], r["url"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in read_archive(spark, path).collect())
+    revisits = {(1, "a", other), (1, "b", other)}
+    assert got == Counter((*row[:2], len(row[2]), *(("revisit", 2) if row in revisits else ("response", None))) for row in rows)
+
+
+def test_archives_of_other_programs(spark, work_dir):
+    """Made-up records in the forms that crawlers write: a gzip member for each record, other versions and types."""
+
+    def record(kind, number, block, version="1.0", **headers):
+        lines = {"WARC-Type": kind, "warc-record-id": f"<urn:uuid:{number}>", "WARC-Target-URI": f"http://x/{number}", **headers, "Content-Length": len(block)}
+        text = f"WARC/{version}\r\n" + "".join(f"{k.replace('_', '-')}:{v}\r\n" for k, v in lines.items())
+        return text.encode() + b"\r\n" + block + b"\r\n\r\n"
+
+    page = b"HTTP/1.0 200 OK\r\ncontent-type:text/html\r\n\r\nhello"
+    records = [
+        record("warcinfo", 0, b"software: made up"), record("request", 1, b"GET / HTTP/1.0\r\n\r\n"), record("response", 2, page),
+        record("response", 3, page, "1.1", WARC_Payload_Digest="md5:abc"), record("resource", 4, b"\x00plain", Content_Type="text/plain"),
+        record("response", 5, page[:20], WARC_Segment_Number=1), record("metadata", 6, b""),
+        record("continuation", 7, page[20:], WARC_Target_URI="http://x/5", WARC_Segment_Number=2, WARC_Segment_Origin_ID="<urn:uuid:5>", WARC_Segment_Total_Length=len(page)),
+    ]
+    records[-1] = records[-1].replace(b"WARC-Target-URI:http://x/7\r\n", b"")
+    folder = os.path.join(work_dir, f"archive-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    with open(f"{folder}/members.warc.gz", "wb") as f:
+        f.write(b"".join(map(gzip.compress, records)))
+    with open(f"{folder}/plain.warc", "wb") as f:
+        f.write(records[2])
+    got = sorted((r["url"], bytes(r["payload"])) for r in read_archive(spark, folder).collect())
+    assert got == [("http://x/2", b"hello"), ("http://x/2", b"hello"), ("http://x/3", b"hello"), ("http://x/4", b"\x00plain"), ("http://x/5", b"hello")]
+
+
+def test_replacements_never_run_out(spark):
+    """Made-up mail addresses so short that only 256 others have their form."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    mails = [f"{a}@{b}.com" for a in letters for b in letters]
+    got = replacements(spark.createDataFrame([(m,) for m in mails], "original string"), "secret").collect()
+    assert sorted(r["original"] for r in got) == mails
+    assert len({r["replacement"] for r in got} | set(mails)) == 2 * len(mails)
+    assert all(re.fullmatch(r"[a-z]+@[a-z]\.com", r["replacement"]) for r in got)
+
+
 def test_surrogates_keep_people_apart_and_together(spark):
     # Made-up people and numbers.
     rows = [
