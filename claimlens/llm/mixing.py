@@ -3,8 +3,10 @@
 A source's target says how many copies its documents should have on average,
 say 1.4. Everyone gets the certain whole copy. For the rest, documents are
 ranked by the odds of a random draw over the odds of inclusion, and the lowest
-ranks get one more copy until the source's target is reached. So the mix has a
-fixed size, and a rerun takes the same documents.
+ranks get one more copy until the source's target is reached. The odds of
+inclusion differ between documents: longer ones are likelier to come again,
+unless another preference is given. So the mix has a fixed size, and a rerun
+takes the same documents.
 
 Everything runs as DataFrame functions. Ranks are summed in narrow slices
 first; only the slice in which a source reaches its target is sorted.
@@ -69,6 +71,7 @@ def with_copies(
     id_col: str = "doc_id",
     source_col: str = "source",
     seed: int = 11,
+    preference: Column | None = None,
 ) -> DataFrame:
     """Say how often the mix takes each document.
 
@@ -78,8 +81,16 @@ def with_copies(
     remainder smaller than most documents. A NULL source is a source of its
     own. Rows that agree in id and size share one draw, so repeated rows are
     taken together. Documents without words get the whole copies only.
+
+    ``preference`` multiplies a document's odds of one more copy against
+    others of its source; by default it is the fourth root of ``size + 1``.
+    NULL and values below 0.001 count as 0.001.
     """
-    draw = (F.shiftrightunsigned(F.xxhash64(id_col, size, F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
+    chance = (F.shiftrightunsigned(F.xxhash64(id_col, size, F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
+    own = F.sqrt(F.sqrt(size + 1)) if preference is None else preference
+    odds = chance / (1 - chance) / F.greatest(F.coalesce(own, F.lit(0.0)), F.lit(0.001))
+    # Odds as a number between 0 and 1 again, so that ranks can be cut into slices.
+    draw = odds / (1 + odds)
     rows = docs.select(F.struct("*").alias("document"), F.col(source_col).alias("source"), size.alias("size"), draw.alias("draw"))
     narrow = written(rows.select("source", "size", "draw"), "mix-sizes")
     # Written out, the few rows per source have a known size, and Spark can choose to broadcast them.

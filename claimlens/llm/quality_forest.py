@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,9 @@ TREE_SAMPLE = 256
 TRAINING_ROWS = 20_000
 #: Losing one good document weighs as much as keeping this many bad ones.
 GOOD_WEIGHT = 20
+#: Where between good scores and worse ones a threshold lies, for forests of one and of two statistics.
+#: An odd combination of two ordinary values scores far less than a value beyond all others.
+LEAN = {1: 0.5, 2: 0.15}
 #: Scores are compared with the threshold in steps of 1 / SCORE_STEPS.
 SCORE_STEPS = 1000
 
@@ -114,7 +118,7 @@ def filter_by_statistics(
     Documents that fail the base rules take no part in either.
 
     Returns ``id_col``, the ``STATISTICS``, ``base_failed``, ``anomaly`` (how
-    far the score of any statistic is above its threshold at most, NULL if there
+    far the score of any forest is above its threshold at most, NULL if there
     are no forests) and ``kept``: false if the base rules fail or ``anomaly`` is
     above 0. NULL and empty texts fail
     the base rules. Without labelled documents only the base rules decide.
@@ -124,24 +128,29 @@ def filter_by_statistics(
     stats = written(rule_statistics(docs, id_col, text_col), "rule-statistics").withColumn("base_failed", base_failed())
     marks = labels.where(F.col(good_col).isNotNull()).groupBy(id_col).agg(F.min(good_col).cast("int").alias("good"))
     known = stats.where("not base_failed").join(marks, id_col).select(id_col, "good", F.array(*_shares()).alias("shares"))
-    sample = known.orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_ROWS).select("shares").toPandas()
+    # Only about as many rows as are wanted leave their tasks, however many tasks there are.
+    share = min(1.0, 1.1 * TRAINING_ROWS / max(known.count(), 1))
+    drawn = known.withColumn("draw", F.xxhash64(id_col)).where(F.pmod("draw", F.lit(1 << 30)) < int(share * (1 << 30)))
+    sample = drawn.orderBy("draw", id_col).limit(TRAINING_ROWS).select("shares").toPandas()
     if sample.empty:
         return stats.select(id_col, *STATISTICS, "base_failed", F.lit(None).cast("double").alias("anomaly"), (~F.col("base_failed")).alias("kept"))
     rows = np.array(sample["shares"].tolist())
-    forests = [Forest.fit(rows[:, [i]]) for i in range(rows.shape[1])]
+    # A forest for each statistic, and for each two of them: a document may be odd only in how they go together.
+    looked_at = [[i] for i in range(rows.shape[1])] + [list(pair) for pair in combinations(range(rows.shape[1]), 2)]
+    forests = [Forest.fit(rows[:, columns], TREES // len(columns)) for columns in looked_at]
 
     @F.pandas_udf("array<double>")
     def scores(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for shares in parts:
-            rows = np.array(shares.tolist()).reshape(len(shares), len(forests))
-            yield pd.Series(list(np.stack([forest.score(rows[:, [i]]) for i, forest in enumerate(forests)], 1)))
+            rows = np.array(shares.tolist()).reshape(len(shares), -1)
+            yield pd.Series(list(np.stack([forest.score(rows[:, columns]) for columns, forest in zip(looked_at, forests)], 1)))
 
     marked = written(known.select("good", scores("shares").alias("scores")), "labelled-scores")
     thresholds: list[float] = []
     for i in range(len(forests)):
         score = F.col("scores")[i]
         counts = marked.groupBy(F.ceil(score * SCORE_STEPS).alias("step")).agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
-        thresholds.append(_threshold(counts.toPandas()) / SCORE_STEPS)
+        thresholds.append(_threshold(counts.toPandas(), LEAN[len(looked_at[i])]) / SCORE_STEPS)
         # Bad documents that one statistic rejects must not make the next ones stricter.
         marked = marked.where((F.col("good") == 1) | (score <= thresholds[-1]))
     above = F.zip_with("scores", F.array(*map(F.lit, thresholds)), lambda score, threshold: score - threshold)
@@ -152,11 +161,12 @@ def filter_by_statistics(
     )
 
 
-def _threshold(counts: pd.DataFrame) -> float:
-    """The cut with the least cost; between equally good cuts, the middle of the widest gap."""
+def _threshold(counts: pd.DataFrame, lean: float) -> float:
+    """The cut with the least cost; between equally good cuts, ``lean`` of the way through the widest gap."""
     table = counts.set_index("step").astype(float).reindex(range(SCORE_STEPS + 1), fill_value=0.0)
     lost_good = table["good"].sum() - table["good"].cumsum()
     cost = (GOOD_WEIGHT * lost_good + table["bad"].cumsum()).to_numpy()
     best = np.flatnonzero(cost == cost.min())
     runs = np.split(best, np.flatnonzero(np.diff(best) > 1) + 1)
-    return float(np.mean(max(runs, key=len)))
+    gap = max(runs, key=len)
+    return float(gap[0] + lean * (gap[-1] - gap[0]))

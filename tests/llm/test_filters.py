@@ -58,6 +58,22 @@ def test_each_statistic_can_make_a_document_odd(spark):
     assert sum(judged[i]["kept"] for i, _ in good) >= 0.98 * len(good)
 
 
+def test_a_combination_can_make_a_document_odd(spark):
+    """Made-up pages either in capitals or with a line for each few words; none has both."""
+    rng = random.Random(16)
+
+    def page(i, capitals, lines):
+        words = [w.upper() if rng.random() < (0.6 if capitals else 0.05) else w for w in prose(i, 200).split()]
+        return "".join(w + ("\n" if rng.random() < (0.5 if lines else 0.04) else " ") for w in words)
+
+    good = [(i, page(i, i % 2, not i % 2)) for i in range(600)]
+    odd = [(1000 + i, page(1000 + i, True, True)) for i in range(10)]
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 600, 3)], "doc_id long, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in filter_by_statistics(frame(spark, good + odd), labels).collect()}
+    assert sum(kept[i] for i, _ in odd) <= 2
+    assert sum(kept[i] for i, _ in good) >= 0.98 * len(good)
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark):
     rng = random.Random(3)
     rows, labels = [], []

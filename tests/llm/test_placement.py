@@ -42,6 +42,21 @@ def test_mix_comes_near_its_targets(spark):
     assert mix_sources(rows.limit(0), F.col("size")).collect() == []
 
 
+def test_preferred_documents_come_again_more_often(spark):
+    rows = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.when(F.col("id") % 2 == 0, 20).otherwise(2000).alias("size"))
+
+    def again(**options):
+        mix = with_copies(rows, F.col("size"), **options).groupBy("size").agg(F.avg(F.col("copies") - 1).alias("share"))
+        return {r["size"]: r["share"] for r in mix.collect()}
+
+    by_length = again()
+    assert by_length[2000] > 0.45 and by_length[20] < 0.35  # odds differ by the fourth root of 95, about 3.1
+    even = again(preference=F.lit(1.0))
+    assert abs(even[2000] - even[20]) < 0.05
+    short_first = again(preference=F.when(F.col("size") == 20, 50.0).otherwise(None))
+    assert short_first[20] > 0.99
+
+
 def test_a_new_shard_only_takes(spark):
     tree = ShardTree.even(16)
     placed = spark.range(20_000).select("id", shard_of(F.col("id"), tree).alias("shard"), shard_of(F.col("id"), tree.grown("new", 16)).alias("grown"))
