@@ -49,7 +49,7 @@ def curate_partitioned_job(
     """
     curated = with_service_month(curated_from_paths(spark, claims_path, transactions_path))
     write_parquet(curated, out_path, partition_by=["service_month"])
-    return read_partitioned_curated(spark, out_path)
+    return spark.read.schema(curated.schema).parquet(out_path)
 
 
 def read_partitioned_curated(spark: SparkSession, path: str) -> DataFrame:

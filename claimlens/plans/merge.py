@@ -3,10 +3,9 @@
 A batch of claim and transaction lines affects the claim ids it mentions.
 Only those claims are re-curated, from all of their lines (earlier and
 new), and upserted by ``claim_id``; claims whose cost disappears are
-deleted. The table is partitioned by UTC service month (then key bucket),
-so a batch rewrites only the months its claims live in. The result always
-equals curating everything at once, and merging the same batch again changes
-nothing.
+deleted. The merged table is written beside the old one, which readers keep
+until it is complete. The result always equals curating everything at once,
+and merging the same batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -17,23 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators.curation import curate_raw
-from claimlens.plans.claims_jobs import CURATED_COLUMNS, with_service_month
-from claimlens.plans.upsert import read_keyed_table, replace_keyed_table, upsert_keyed_table
-from claimlens.session import broadcast_if_small
+from claimlens.plans.claims_jobs import CURATED_COLUMNS
+from claimlens.plans.versions import read_table, replace_table, upsert_table
+from claimlens.session import staged
 from claimlens.sources.tables import read_claim_records, read_claim_transactions
 
 
-# The curated table is laid out by service month, so late receipts rewrite only the months they touch.
-MONTH = ("service_month",)
-# Claim lines per month and bucket; a merge rewrites whole partitions of that size.
-LINES_PER_BUCKET = 1_000_000
-
-
-def buckets_for(lines: int, months: int) -> int:
-    """Buckets per month so each month-and-bucket partition holds about ``LINES_PER_BUCKET`` lines."""
-    return max(1, -(-lines // (max(months, 1) * LINES_PER_BUCKET)))
-
-
 def affected_claim_ids(batch_claims: DataFrame, batch_transactions: DataFrame) -> DataFrame:
     """Distinct non-NULL claim ids mentioned by a batch of raw lines."""
     ids = batch_claims.select(F.col("Id").alias("claim_id")).unionByName(
@@ -44,24 +32,25 @@ def affected_claim_ids(batch_claims: DataFrame, batch_transactions: DataFrame) -
 
 def recurate(all_claims: DataFrame, all_transactions: DataFrame, ids: DataFrame) -> DataFrame:
     """Curated rows for ``ids`` only, from every raw line of those claims."""
-    small = broadcast_if_small(ids)
-    claims = all_claims.join(small.select(F.col("claim_id").alias("Id")), "Id", "left_semi")
-    transactions = all_transactions.join(small.select(F.col("claim_id").alias("CLAIMID")), "CLAIMID", "left_semi")
+    claims = all_claims.join(ids.select(F.col("claim_id").alias("Id")), "Id", "left_semi")
+    transactions = all_transactions.join(ids.select(F.col("claim_id").alias("CLAIMID")), "CLAIMID", "left_semi")
     return curate_raw(claims, transactions).select(*CURATED_COLUMNS)
 
 
 def merge_batch(
-    spark: SparkSession,
     table_path: str,
     all_claims: DataFrame,
     all_transactions: DataFrame,
     batch_claims: DataFrame,
     batch_transactions: DataFrame,
 ) -> None:
-    """Upsert the claims a batch touches; ``all_*`` must include the batch's lines."""
-    ids = affected_claim_ids(batch_claims, batch_transactions)
-    rows = with_service_month(recurate(all_claims, all_transactions, ids))
-    upsert_keyed_table(spark, table_path, rows, "claim_id", ids, partition_by=MONTH)
+    """Upsert the claims a batch touches; ``all_*`` must include the batch's lines.
+
+    The ids and the new rows are written once; their known size then decides how they are joined.
+    """
+    ids = staged(affected_claim_ids(batch_claims, batch_transactions), "affected-claims")
+    rows = staged(recurate(all_claims, all_transactions, ids), "recurated-claims")
+    upsert_table(table_path, rows, "claim_id", ids)
 
 
 def merge_curated_claims_job(
@@ -70,27 +59,15 @@ def merge_curated_claims_job(
     transactions_path: str,
     table_path: str,
     cut: dt.datetime,
-    buckets: int | None = None,
 ) -> DataFrame:
-    """Curate lines received before ``cut``, then merge the later ones in place; return the table.
-
-    ``buckets`` (per service month) defaults to a size-based choice from the
-    earlier claim lines. The table keeps it for later merges.
-    """
+    """Curate lines received before ``cut``, then merge the later ones in place; return the table."""
     claims = read_claim_records(spark, claims_path)
     transactions = read_claim_transactions(spark, transactions_path)
     cut_lit = F.lit(cut).cast("timestamp")
     early_c = claims.where(F.col("LOADED_AT") < cut_lit)
     early_t = transactions.where(F.col("LOADED_AT") < cut_lit)
-    if buckets is None:
-        shape = early_c.agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.approx_count_distinct(F.substring("SERVICEDATE", 1, 7)).alias("months"),
-        ).first()
-        buckets = buckets_for(int(shape["lines"]), int(shape["months"] or 1))
-    initial = with_service_month(curate_raw(early_c, early_t).select(*CURATED_COLUMNS))
-    replace_keyed_table(initial, table_path, "claim_id", buckets, partition_by=MONTH)
+    replace_table(curate_raw(early_c, early_t).select(*CURATED_COLUMNS), table_path)
     late_c = claims.where(~(F.col("LOADED_AT") < cut_lit) | F.col("LOADED_AT").isNull())
     late_t = transactions.where(~(F.col("LOADED_AT") < cut_lit) | F.col("LOADED_AT").isNull())
-    merge_batch(spark, table_path, claims, transactions, late_c, late_t)
-    return read_keyed_table(spark, table_path).select(*CURATED_COLUMNS)
+    merge_batch(table_path, claims, transactions, late_c, late_t)
+    return read_table(spark, table_path)

@@ -13,7 +13,7 @@ from claimlens.operators.curation import curate_raw
 from claimlens.plans import claims_jobs as J
 from claimlens.plans.matrix_jobs import regression_job
 from claimlens.plans.merge import merge_batch, merge_curated_claims_job
-from claimlens.plans.upsert import read_keyed_table
+from claimlens.plans.versions import read_table
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -60,15 +60,15 @@ def test_cost_kpi_job_writes_both_tables(spark, tables, work_dir):
 @pytest.mark.parametrize("cut", [dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)])
 def test_merge_equals_full_curation_and_is_idempotent(spark, tables, work_dir, cut):
     path = fresh(work_dir, "merged")
-    merged = merge_curated_claims_job(spark, tables["claim_records"], tables["claim_transactions"], path, cut, buckets=4)
+    merged = merge_curated_claims_job(spark, tables["claim_records"], tables["claim_transactions"], path, cut)
     claims = spark.read.parquet(tables["claim_records"])
     tx = spark.read.parquet(tables["claim_transactions"])
     want = spark_rows(curate_raw(claims, tx))[1]
     assert_same_rows(spark_rows(merged)[1], want, context="merge")
     late_c = claims.where(F.col("LOADED_AT") >= F.lit(cut))
     late_t = tx.where(F.col("LOADED_AT") >= F.lit(cut))
-    merge_batch(spark, path, claims, tx, late_c, late_t)
-    again = read_keyed_table(spark, path).select(*J.CURATED_COLUMNS)
+    merge_batch(path, claims, tx, late_c, late_t)
+    again = read_table(spark, path).select(*J.CURATED_COLUMNS)
     assert_same_rows(spark_rows(again)[1], want, context="re-merge")
 
 
@@ -77,11 +77,3 @@ def test_regression_job_writes_headerless_csv(spark, tables, work_dir):
     theta = regression_job(spark, tables["design_entries"], tables["target_values"], out)
     lines = spark.read.text(out).collect()
     assert len(lines) == theta.count() and lines[0]["value"].count(",") == 1
-
-
-def test_bucket_sizing():
-    from claimlens.plans.merge import buckets_for
-
-    assert buckets_for(30_000, 72) == 1
-    assert buckets_for(72 * 5_500_000, 72) == 6
-    assert buckets_for(10**13, 1) == 10**7
