@@ -33,7 +33,7 @@ from claimlens.llm.text_blocks import LOWER_CODES, TextBlock, blocks, mix, windo
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 #: A shingle is common if so many of the sampled documents hold it.
-COMMON_SAMPLE, COMMON_COUNT = 10_000, 5
+COMMON_SAMPLE, COMMON_COUNT = 5_000, 3
 COMMON_BITS = 22
 #: Linked sets share at least so many of their first shingles, or all that they share.
 SHARED_FIRST = 8
