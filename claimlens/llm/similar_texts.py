@@ -37,6 +37,8 @@ COMMON_SAMPLE, COMMON_COUNT = 5_000, 3
 COMMON_BITS = 22
 #: Linked sets share at least so many of their first shingles, or all that they share.
 SHARED_FIRST = 8
+#: So many of them are looked at between groups, where each one more admits sets that just miss the similarity.
+SHARED_LATE = 2
 
 
 def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -99,19 +101,19 @@ def _linked() -> Column:
     return _similar(F.col("overlap"), F.col("n_a"), F.col("n_b"))
 
 
-def _early(left: Column, n_a: Column, n_b: Column) -> Column:
-    """Whether one of the first ``SHARED_FIRST`` shingles that two linked sets share can stand where ``left`` are left."""
-    return _similar(left + (SHARED_FIRST - 1), n_a, n_b)
+def _early(left: Column, n_a: Column, n_b: Column, first: int = SHARED_FIRST) -> Column:
+    """Whether one of the ``first`` shingles that two linked sets share can stand where ``left`` are left."""
+    return _similar(left + (first - 1), n_a, n_b)
 
 
-def _shared_first(n_a: Column, n_b: Column) -> Column:
-    """How many of their first shingles two sets share at least if they link."""
-    return F.least(F.lit(SHARED_FIRST), F.ceil(F.greatest(n_a, n_b) * SIMILAR_PERCENT / 100))
+def _shared_first(n_a: Column, n_b: Column, first: int = SHARED_FIRST) -> Column:
+    """How many of their first shingles, up to ``first``, two sets share at least if they link."""
+    return F.least(F.lit(first), F.ceil(F.greatest(n_a, n_b) * SIMILAR_PERCENT / 100))
 
 
-def _can_link(n_a: Column, n_b: Column) -> Column:
+def _can_link(n_a: Column, n_b: Column, first: int = SHARED_FIRST) -> Column:
     """Whether two sets can link: ``lists`` that they share, and ``most``, what is left of both at the first of them."""
-    return _similar(F.col("most"), n_a, n_b) & (F.col("lists") >= _shared_first(n_a, n_b))
+    return _similar(F.col("most"), n_a, n_b) & (F.col("lists") >= _shared_first(n_a, n_b, first))
 
 
 def _common_shingles(texts: DataFrame) -> np.ndarray:
@@ -167,7 +169,7 @@ def _shared_lists(sets: DataFrame) -> DataFrame:
 
 
 def _promising(shared: DataFrame) -> DataFrame:
-    """Keep the entries by which a set can link with another set of the list.
+    """Keep the entries by which a set can link with another set of the list, with ``shares``, the most that it can share.
 
     A linked set is in at least k of the set's shared lists, for its first k
     shingles that both hold. The last of these stands no earlier than the set's
@@ -178,8 +180,8 @@ def _promising(shared: DataFrame) -> DataFrame:
     early = _early(F.col("left"), n, smallest)
     k = _shared_first(n, n).cast("int")
     lefts = shared.where(early).groupBy("id", "n").agg(F.sort_array(F.collect_list("left"), asc=False).alias("lefts"))
-    most = lefts.where(F.size("lefts") >= k).select("id", (F.element_at("lefts", k) + k - 1).alias("most"))
-    return shared.where(early).join(most, "id").where(_similar(F.col("most"), n, smallest)).drop("most", "smallest")
+    most = lefts.where(F.size("lefts") >= k).select("id", (F.element_at("lefts", k) + k - 1).alias("shares"))
+    return shared.where(early).join(most, "id").where(_similar(F.col("shares"), n, smallest)).drop("smallest")
 
 
 def _nearest_leaders(shared: DataFrame) -> DataFrame:
@@ -232,18 +234,26 @@ def _late_links(shared: DataFrame, links: DataFrame, groups: DataFrame, full: Da
         F.coalesce("component", "id").alias("component"),
         F.coalesce("near.home", "id").alias("home"),
         F.coalesce("near.lacks", F.lit(0)).alias("lacks"),
+        "shares",
         F.floor(F.log(F.col("n").cast("double")) / np.log(100 / SIMILAR_PERCENT)).cast("int").alias("block"),
     )
-    mixed = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    entries = entries.join(mixed.select("shingle"), "shingle")
-    one = entries.select("shingle", "block", *(F.col(c).alias(f"{c}_1") for c in ("id", "n", "left", "component", "home", "lacks")))
-    other = entries.select("shingle", F.explode(F.array("block", F.col("block") + 1)).alias("block"), *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "left", "component", "home", "lacks")))
+    # Every pair to look at has a set outside the list's largest group, so that group's members never meet each other.
+    groups = entries.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")
+    )
+    entries = entries.join(groups.where("groups > 1").drop("groups"), "shingle")
+    side = lambda i: [F.struct("id", "n", "home", "lacks").alias(f"set_{i}"), *(F.col(c).alias(f"{c}_{i}") for c in ("id", "n", "left", "shares", "component"))]
+    near = F.explode(F.array(F.col("block") - 1, "block", F.col("block") + 1)).alias("block")
+    one = entries.where("component <> largest").select("shingle", near, *side(1))
+    pairs = one.join(entries.select("shingle", "block", "largest", *side(2)), ["shingle", "block"])
+    pairs = pairs.where("component_1 <> component_2 and (component_2 = largest or id_1 < id_2)")
     similar_size = 100 * F.least("n_1", "n_2") >= SIMILAR_PERCENT * F.greatest("n_1", "n_2")
-    early = _early(F.least("left_1", "left_2"), F.col("n_1"), F.col("n_2"))
-    pairs = one.join(other, ["shingle", "block"]).where("component_1 <> component_2").where(similar_size & early)
-    sides = [f"{c}_{i}" for i in (1, 2) for c in ("id", "n", "component", "home", "lacks")]
-    pairs = pairs.groupBy(*sides).agg(F.count("*").alias("lists"), F.max(F.least("left_1", "left_2")).alias("most"))
-    pairs = pairs.where(_can_link(F.col("n_1"), F.col("n_2"))).drop("lists", "most")
+    early = _early(F.least("left_1", "left_2"), F.col("n_1"), F.col("n_2"), SHARED_LATE)
+    pairs = pairs.where(similar_size & early & _similar(F.least("shares_1", "shares_2"), F.col("n_1"), F.col("n_2")))
+    pairs = pairs.groupBy(F.least("set_1", "set_2").alias("set_1"), F.greatest("set_1", "set_2").alias("set_2")).agg(
+        F.count("*").alias("lists"), F.max(F.least("left_1", "left_2")).alias("most")
+    ).where(_can_link(F.col("set_1.n"), F.col("set_2.n"), SHARED_LATE))
+    pairs = pairs.select(*(F.col(f"set_{i}.{c}").alias(f"{c}_{i}") for i in (1, 2) for c in ("id", "n", "home", "lacks")))
     home_a, home_b = F.least("home_1", "home_2"), F.greatest("home_1", "home_2")
     pairs = written(pairs.withColumns({"a": home_a, "b": home_b}), "late-pairs")
     known = _overlaps(pairs.select("a", "b").distinct(), full)

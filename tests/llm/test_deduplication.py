@@ -147,6 +147,20 @@ def test_a_longer_copy_of_a_common_text_links(spark):
     assert {r["component_id"] for r in link_similar(frame(spark, rows)).collect()} == {0}
 
 
+def test_edited_copies_that_just_miss_their_group_match_brute_force(spark):
+    """Made-up copies of one text with one to five changed words: some link with the group, some only with each other."""
+    rng, rows = random.Random(8), []
+    for i in range(60):
+        words = prose(80_000, 104).split()
+        for at in rng.sample(range(4, 100), 1 + i % 5):
+            words[at] = f"new{rng.randrange(3)}"
+        rows.append((i, " ".join(words)))
+    want = linked(rows)
+    assert 1 < len({component for _, component in want.values()}) < 60
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in link_similar(frame(spark, rows)).collect()}
+    assert got == want
+
+
 def test_components_of_a_long_chain(spark):
     pairs = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r["id"]: r["component"] for r in connected_components(pairs).collect()}
