@@ -12,13 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimlens.llm.tables import written
 from claimlens.llm.text_blocks import LOWER_CODES, TextBlock, Words, blocks
 
-#: At most this many labelled documents train the model; the driver holds their words as numbers.
+#: At most this many labelled documents train the model; the driver holds their telling words as numbers.
 TRAINING_ROWS = 10_000
 FEATURE_BITS = 18
 STEPS = 150
@@ -84,8 +86,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     marks = labels.where(F.col(toxic_col).isNotNull()).groupBy(id_col).agg(F.max(toxic_col).cast("int").alias("toxic"))
     chosen = marks.orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_ROWS)
     rows = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col).select("toxic", "text")
-    table = rows.mapInArrow(_training_rows, "toxic int, features array<int>, starts array<int>").toArrow()
-    return _fit(table)
+    words = written(rows.mapInArrow(_training_rows, "toxic int, features array<int>, starts array<int>"), "training-words")
+    vocabulary = _telling_words(words)
+    return _fit(words.mapInArrow(_told_by(vocabulary), "toxic int, sentences int, sentence array<int>, word array<int>").toArrow(), vocabulary)
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,29 +107,49 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch([toxic.slice(block.first, len(block)), *lists], names=["toxic", "features", "starts"])
 
 
-def _fit(table: pa.Table) -> ToxicityModel:
+def _telling_words(words: DataFrame) -> np.ndarray:
+    """Words that toxic documents hold markedly more often than others, ascending; the rest would only fit noise."""
+    toxic_share = words.agg(F.avg("toxic")).first()[0] or 0.0
+    held = words.select("toxic", F.explode(F.array_distinct("features")).alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("found"))
+    expected = F.col("n") * F.lit(toxic_share)
+    telling = held.where(F.col("found") - expected > MIN_EVIDENCE * F.sqrt(expected + 0.1))
+    return np.sort(telling.select("word").toArrow()["word"].to_numpy())
+
+
+def _told_by(vocabulary: np.ndarray):
+    """Reduce each document to its number of sentences, and the vocabulary's words with the sentences that hold them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sentences, words = [], []
+            for features, starts in zip(batch["features"], batch["starts"], strict=True):
+                features, starts = features.values.to_numpy(), starts.values.to_numpy()
+                used = np.flatnonzero(np.isin(features, vocabulary))
+                sentences.append(np.searchsorted(starts, used, "right") - 1)
+                words.append(np.searchsorted(vocabulary, features[used]))
+            lists = [pa.array(found, pa.list_(pa.int32())) for found in (sentences, words)]
+            n = pc.list_value_length(batch["starts"])
+            yield pa.record_batch([batch["toxic"], n, *lists], names=["toxic", "sentences", "sentence", "word"])
+
+    return run
+
+
+def _fit(table: pa.Table, vocabulary: np.ndarray) -> ToxicityModel:
     """Maximise the likelihood of the document labels by gradient ascent (Adam)."""
     size = 1 << FEATURE_BITS
-    features, starts = table["features"].combine_chunks(), table["starts"].combine_chunks()
-    toxic = table["toxic"].to_numpy().astype(float)
-    words, sentences = np.diff(features.offsets.to_numpy()), np.diff(starts.offsets.to_numpy())
-    if not words.sum():
+    toxic, sentences = table["toxic"].to_numpy().astype(float), table["sentences"].to_numpy()
+    if not sentences.sum():
         return ToxicityModel(np.zeros(size), -30.0)
-    flat = features.flatten().to_numpy().astype(np.int64)
-    doc_of_word = np.repeat(np.arange(len(words)), words)
-    vocabulary = _telling_words(doc_of_word, flat, toxic)
     doc = np.repeat(np.arange(len(sentences)), sentences)
-    first = starts.flatten().to_numpy() + (np.cumsum(words) - words)[doc]
-    used = np.isin(flat, vocabulary)
-    sentence = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(flat))))[used]
-    word = np.searchsorted(vocabulary, flat[used])
-    del flat, doc_of_word, used
+    lists = table["sentence"].combine_chunks()
+    sentence = lists.flatten().to_numpy() + np.repeat(np.cumsum(sentences) - sentences, pc.list_value_length(lists).to_numpy())
+    word = table["word"].combine_chunks().flatten().to_numpy()
 
     parameters = np.zeros(len(vocabulary) + 1)  # the last is the bias
     parameters[-1] = -6.0
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
-        scores = _sigmoid(np.bincount(sentence, parameters[word], len(first)) + parameters[-1])
+        scores = _sigmoid(np.bincount(sentence, parameters[word], len(doc)) + parameters[-1])
         harmless = np.bincount(doc, np.log1p(-scores), len(toxic))
         pull = np.where(toxic > 0, np.exp(harmless) / np.maximum(-np.expm1(harmless), 1e-9), -1.0)
         slope = pull[doc] * scores
@@ -138,15 +161,6 @@ def _fit(table: pa.Table) -> ToxicityModel:
     return ToxicityModel(weights, float(parameters[-1]))
 
 
-def _telling_words(doc: np.ndarray, word: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Words that toxic documents hold markedly more often than others; the rest would only fit noise."""
-    size = 1 << FEATURE_BITS
-    owner, held = np.divmod(np.unique(doc * size + word), size)
-    expected = np.bincount(held, minlength=size) * toxic.mean()
-    found = np.bincount(held, toxic[owner], size)
-    return np.flatnonzero(found - expected > MIN_EVIDENCE * np.sqrt(expected + 0.1))
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text, and list its offending sentences.
 
