@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from claimlens.llm import toxicity
 from claimlens.llm.decontamination import find_items
 from claimlens.llm.quality_forest import filter_by_statistics
 from claimlens.llm.rule_statistics import rule_statistics
@@ -126,3 +127,13 @@ def test_items_of_any_length_are_found_at_the_most_edits(spark):
     known = spark.createDataFrame(items, "item_id long, text string")
     found = Counter(r["item_id"] % 3 for r in find_items(frame(spark, rows), known).collect() if r["item_id"] == r["doc_id"])
     assert min(found[k] for k in range(3)) >= 0.97 * 300
+
+
+def test_training_sends_only_telling_words_to_the_driver(spark, monkeypatch):
+    fit, sent = toxicity._fit, []
+    monkeypatch.setattr(toxicity, "_fit", lambda table, *rest: sent.append(table) or fit(table, *rest))
+    docs = frame(spark, [(i, prose(i, 50) + (" grumblefoo." if i % 10 == 0 else ".")) for i in range(400)])
+    labels = spark.range(400).selectExpr("id as doc_id", "cast(id % 10 = 0 as int) as toxic")
+    model = train(docs, labels)
+    assert (model.weights > 0).any()
+    assert sent[0].nbytes < 400 * 50
