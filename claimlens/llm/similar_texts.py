@@ -9,7 +9,8 @@ pairs:
   the same or in neighbouring blocks; others are skipped unseen. Where in each
   set the first shared shingle stands bounds what the two can share at all, and
   a set with too many shingles of its own before those it shares leaves the lists
-  before any comparison.
+  before any comparison. So does one with too many that no other set left there
+  holds at all; many edited copies of one text then cost no comparisons.
 - Each set is first compared with the first set of its lists. Sets that are
   linked by that need no further answer. For two sets of different groups, the
   overlap of the sets they resemble, plus the few shingles in which they
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,8 @@ COMMON_BITS = 22
 SHARED_FIRST = 8
 #: So many of them are looked at between groups, where each one more admits sets that just miss the similarity.
 SHARED_LATE = 2
+#: Sets for each bucket of shingles that are counted together.
+BUCKET_SETS, MIN_BUCKETS = 20_000, 16
 
 
 def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +84,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     classes = sets.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first"))
     shared = written(_shared_lists(sets.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi")), "shingle-lists")
     shared = written(_promising(shared), "shingle-lists")
+    shared = written(_beyond_own(shared, _own_shingles(texts, shared.select("id").distinct())), "shingle-lists")
     full = written(_full_sets(texts, shared.select("id").distinct()), "shared-sets")
 
     answers = written(_overlaps(_nearest_leaders(shared), full), "overlaps")
@@ -181,7 +186,62 @@ def _promising(shared: DataFrame) -> DataFrame:
     k = _shared_first(n, n).cast("int")
     lefts = shared.where(early).groupBy("id", "n").agg(F.sort_array(F.collect_list("left"), asc=False).alias("lefts"))
     most = lefts.where(F.size("lefts") >= k).select("id", (F.element_at("lefts", k) + k - 1).alias("shares"))
-    return shared.where(early).join(most, "id").where(_similar(F.col("shares"), n, smallest)).drop("smallest")
+    return shared.where(early).join(most, "id").where(_similar(F.col("shares"), n, smallest))
+
+
+def _own_shingles(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """How many shingles of each given document no other one holds, as ``own``, of the ``held`` ones that were counted.
+
+    Each bucket receives a part of every set. Shingles are told apart by 32 bits
+    there, so ``own`` can be too small by a few, but never too large.
+    """
+    buckets = max(MIN_BUCKETS, ids.count() // BUCKET_SETS)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch.columns
+            for block in blocks(texts):
+                shingles, bounds = shingle_sets(block)
+                part = (shingles % np.uint64(buckets)).astype(np.int64) * len(block) + np.repeat(np.arange(len(block)), np.diff(bounds))
+                order = np.argsort(part, kind="stable")
+                part, first, held = np.unique(part[order], return_index=True, return_counts=True)
+                bucket, at = np.unique(part // len(block), return_index=True)
+                lists = lambda starts, values: pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
+                yield pa.record_batch(
+                    [
+                        pa.array(bucket, pa.int32()),
+                        lists(at, ids.slice(block.first, len(block)).take(pa.array(part % len(block)))),
+                        lists(at, pa.array(held, pa.int32())),
+                        lists(first[at], pa.array((shingles[order] >> np.uint64(32)).astype(np.uint32).view(np.int32))),
+                    ],
+                    names=["bucket", "ids", "held", "shingles"],
+                )
+
+    def count(bucket: pa.Table) -> pa.Table:
+        ids, held, shingles = (pc.list_flatten(bucket[name]) for name in ("ids", "held", "shingles"))
+        sizes, shingles = held.to_numpy(), shingles.to_numpy()
+        order = np.argsort(shingles)
+        same = np.flatnonzero(np.diff(shingles[order]) == 0)
+        alone = np.ones(len(shingles), dtype=np.int64)
+        alone[order[same]] = alone[order[same + 1]] = 0
+        return pa.table({"id": ids, "held": held, "own": pa.array(np.add.reduceat(alone, np.cumsum(sizes) - sizes), pa.int32())})
+
+    kind = texts.schema["id"]
+    columns = T._parse_datatype_string("held array<int>, shingles array<int>").fields
+    parts = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("ids", T.ArrayType(kind.dataType)), *columns])
+    counted = T.StructType([kind, *T._parse_datatype_string("held int, own int").fields])
+    found = texts.join(ids, "id", "left_semi").mapInArrow(split, parts).groupBy("bucket").applyInArrow(count, counted)
+    return found.groupBy("id").agg(F.sum("held").alias("held"), F.sum("own").alias("own"))
+
+
+def _beyond_own(shared: DataFrame, own: DataFrame) -> DataFrame:
+    """Keep the entries of sets that can still link when they share none of their own shingles."""
+    n = F.col("n")
+    # An id of several rows has more shingles counted than one of its sets has; nothing follows for those.
+    others = F.when(F.col("held") == n, n - F.col("own")).otherwise(n)
+    smallest = F.greatest("smallest", F.ceil(n * SIMILAR_PERCENT / 100))
+    bound = shared.join(own, "id").withColumn("shares", F.least("shares", others))
+    return bound.where(_similar(F.col("shares"), n, smallest)).drop("smallest", "held", "own")
 
 
 def _nearest_leaders(shared: DataFrame) -> DataFrame:

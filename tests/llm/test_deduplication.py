@@ -169,6 +169,30 @@ def test_edited_copies_that_just_miss_their_group_match_brute_force(spark):
     assert got == want
 
 
+def test_copies_with_many_words_of_their_own_are_not_compared(spark, monkeypatch):
+    """Made-up copies of one text, each with new words at every twentieth place: all share much, none enough."""
+    compared, overlaps = [], similar_texts._overlaps
+
+    def counted(pairs, full):
+        compared.append(pairs.count())
+        return overlaps(pairs, full)
+
+    monkeypatch.setattr(similar_texts, "_overlaps", counted)
+    words = prose(90_000, 204).split()
+    rows = [(i, " ".join(f"own{i}x{at}" if at % 20 == 10 else word for at, word in enumerate(words))) for i in range(40)]
+    rows += [(100 + i, rows[0][1] + f" tail{i}") for i in range(2)]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in link_similar(frame(spark, rows)).collect()}
+    assert got == linked(rows)
+    assert sum(compared) <= 4
+
+
+def test_an_id_with_two_texts_keeps_its_links(spark):
+    """Rows that share an id are counted together, which must not hide that one of them is like another document."""
+    text = prose(91_000, 104)
+    rows = [(1, text + " tail"), (2, text), (2, prose(91_001, 300))]
+    assert {r["component_id"] for r in link_similar(frame(spark, rows)).collect()} == {1}
+
+
 def test_components_of_a_long_chain(spark):
     pairs = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r["id"]: r["component"] for r in connected_components(pairs).collect()}
