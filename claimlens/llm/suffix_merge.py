@@ -71,7 +71,8 @@ def remove_repeated_bytes(docs: DataFrame, size: int = REPEATED_BYTES, id_col: s
     asked = texts.mapInArrow(_ask(find, buckets), "bucket int, repeated boolean, seeds binary, ids binary")
     seeded = _with(texts, _by_bucket(asked, _answer, "id bigint, found binary"))
     runs = seeded.mapInArrow(_sorted_runs(find, shape, buckets), "bucket int, shared binary, rest binary, holders binary, ids binary, starts binary")
-    spans = _by_bucket(runs, _merge_runs(shape), "id bigint, found binary")
+    # One list for each bucket: their number then follows the repeats, not the number of tasks.
+    spans = _by_bucket(runs, _merge_runs(shape), "id bigint, found binary", at_once=0)
     kept = _with(texts, spans).mapInArrow(_cut, "id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
     return kept.withColumnRenamed("id", id_col)
 
@@ -81,21 +82,31 @@ def _with(texts: DataFrame, rows: DataFrame) -> DataFrame:
     return texts.join(rows.groupBy("id").agg(F.collect_list("found").alias("found")), "id", "left")
 
 
-def _by_bucket(rows: DataFrame, work: Callable[[list[dict]], tuple[np.ndarray, np.ndarray]], schema: str) -> DataFrame:
+def _by_bucket(
+    rows: DataFrame, work: Callable[[list[dict]], tuple[np.ndarray, np.ndarray]], schema: str, at_once: int = 1 << 20
+) -> DataFrame:
     """Bring the rows of each bucket together and list by document what ``work`` finds in them.
 
-    Each bucket gives lists of its own: their number then follows the repeats, not the number of tasks.
+    Buckets of one task share their lists up to ``at_once`` finds.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = (row for batch in batches for row in batch.to_pylist())
+        held, n = [], 0
         for _, bucket in groupby(each, key=lambda row: row["bucket"]):
-            yield _per_document(*work(list(bucket)))
+            held.append(work(list(bucket)))
+            n += len(held[-1][0])
+            if n > at_once:
+                yield _per_document(held)
+                held, n = [], 0
+        if held:
+            yield _per_document(held)
 
     return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
 
 
-def _per_document(ids: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+def _per_document(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    ids, found = (np.concatenate(part) for part in zip(*held, strict=True))
     order = np.argsort(ids, kind="stable")
     ids, found = ids[order], found[order]
     first = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1)) if len(ids) else ids
