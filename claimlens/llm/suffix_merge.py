@@ -36,6 +36,10 @@ COMMON_BITS = 22
 BUCKET_DOCUMENTS, MIN_BUCKETS = 1_000, 16
 #: Suffixes that a task sorts at a time.
 RUN_SUFFIXES = 400_000
+#: Bytes of text in each part of the documents whose finds are put together at a time.
+PART_BYTES = 20_000_000
+#: Finds that a task holds before it sends them on.
+HELD_FINDS = 1 << 20
 
 
 class Suffixes:
@@ -65,52 +69,80 @@ def remove_repeated_bytes(docs: DataFrame, size: int = REPEATED_BYTES, id_col: s
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     common = texts.sparkSession.sparkContext.broadcast(np.packbits(_common_seeds(texts)))
     # Enough buckets that one fits in a task, however many documents there are.
-    buckets = max(MIN_BUCKETS, texts.count() // BUCKET_DOCUMENTS)
+    n_texts, n_bytes = texts.select(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    buckets, parts = max(MIN_BUCKETS, n_texts // BUCKET_DOCUMENTS), max(MIN_BUCKETS, n_bytes // PART_BYTES)
 
     find = lambda block: _anchors(block, shape, np.unpackbits(common.value).view(bool))
     asked = texts.mapInArrow(_ask(find, buckets), "bucket int, repeated boolean, seeds binary, ids binary")
-    seeded = _with(texts, _by_bucket(asked, _answer, "id bigint, found binary"))
+    seeded = _with(texts, _by_document(asked, _answer, parts))
     runs = seeded.mapInArrow(_sorted_runs(find, shape, buckets), "bucket int, shared binary, rest binary, holders binary, ids binary, starts binary")
-    # One list for each bucket: their number then follows the repeats, not the number of tasks.
-    spans = _by_bucket(runs, _merge_runs(shape), "id bigint, found binary", at_once=0)
-    kept = _with(texts, spans).mapInArrow(_cut, "id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    kept = _with(texts, _by_document(runs, _merge_runs(shape), parts)).mapInArrow(_cut, "id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
     return kept.withColumnRenamed("id", id_col)
 
 
-def _with(texts: DataFrame, rows: DataFrame) -> DataFrame:
+def _with(texts: DataFrame, found: DataFrame) -> DataFrame:
     """Attach what was found for each document. A left join each time lets Spark shuffle the texts once."""
-    return texts.join(rows.groupBy("id").agg(F.collect_list("found").alias("found")), "id", "left")
+    return texts.join(found, "id", "left")
 
 
-def _by_bucket(
-    rows: DataFrame, work: Callable[[list[dict]], tuple[np.ndarray, np.ndarray]], schema: str, at_once: int = 1 << 20
-) -> DataFrame:
-    """Bring the rows of each bucket together and list by document what ``work`` finds in them.
+def _by_document(rows: DataFrame, work: Callable[[list[dict]], tuple[np.ndarray, np.ndarray]], parts: int) -> DataFrame:
+    """Bring the rows of each bucket together and return what ``work`` finds in them, in one row for each document.
 
-    Buckets of one task share their lists up to ``at_once`` finds.
+    A document has finds in many buckets. They travel packed by part of the
+    documents, since a row for each document and task would make the rows grow
+    with both.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        each = (row for batch in batches for row in batch.to_pylist())
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for _, bucket in groupby(each, key=lambda row: row["bucket"]):
-            held.append(work(list(bucket)))
+        for bucket in _groups(batches, "bucket"):
+            held.append(work(bucket))
             n += len(held[-1][0])
-            if n > at_once:
-                yield _per_document(held)
+            if n > HELD_FINDS:
+                yield _packed(held, parts)
                 held, n = [], 0
-        if held:
-            yield _per_document(held)
+        if n:
+            yield _packed(held, parts)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_per_document, _groups(batches, "part"))
+
+    together = lambda rows, key: rows.repartition(key).sortWithinPartitions(key)
+    packed = together(rows, "bucket").mapInArrow(find, "part int, ids binary, counts binary, found binary")
+    return together(packed, "part").mapInArrow(gather, "id bigint, found binary")
+
+
+def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
+    each = (row for batch in batches for row in batch.to_pylist())
+    return (list(group) for _, group in groupby(each, key=lambda row: row[key]))
+
+
+def _cut_at(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.array([piece.tobytes() for piece in np.split(values, starts[1:])], pa.binary())
+
 
-    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
+def _packed(held: list[tuple[np.ndarray, np.ndarray]], parts: int) -> pa.RecordBatch:
+    """A row for each part of the documents: their ids, how many finds each one has, and the finds."""
+    ids, found = (np.concatenate(values) for values in zip(*held, strict=True))
+    # Mixed first, so that ids with even steps between them spread over all parts.
+    part = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
+    order = np.lexsort((ids, part))
+    ids, found, part = ids[order], found[order], part[order]
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    names, starts = np.unique(part[first], return_index=True)
+    counts = np.diff(np.append(first, len(ids))).astype(np.uint32)
+    columns = [names.astype(np.int32), _cut_at(ids[first], starts), _cut_at(counts, starts), _cut_at(found, first[starts])]
+    return pa.record_batch(columns, names=["part", "ids", "counts", "found"])
 
 
-def _per_document(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    ids, found = (np.concatenate(part) for part in zip(*held, strict=True))
+def _per_document(rows: list[dict]) -> pa.RecordBatch:
+    """Put the finds of each document of a part together."""
+    ids, counts, found = (b"".join(row[name] for row in rows) for name in ("ids", "counts", "found"))
+    ids = np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.uint32))
     order = np.argsort(ids, kind="stable")
-    ids, found = ids[order], found[order]
-    first = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1)) if len(ids) else ids
-    return pa.record_batch([pa.array(ids[first]), pa.array([part.tobytes() for part in np.split(found, first[1:])] if len(ids) else [], pa.binary())], names=["id", "found"])
+    ids, found = ids[order], np.frombuffer(found, f"V{len(found) // len(ids)}")[order]
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return pa.record_batch([pa.array(ids[first]), _cut_at(found, first)], names=["id", "found"])
 
 
 def _common_seeds(texts: DataFrame) -> np.ndarray:
@@ -215,7 +247,7 @@ def _sorted_runs(find: Callable, shape: Suffixes, buckets: int):
                 chosen = np.zeros(len(places), dtype=bool)
                 for i in np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False)):
                     part = slice(bounds[i], bounds[i + 1])
-                    chosen[part] = np.isin(_short(seeds[part]), np.frombuffer(b"".join(found[int(i)].as_py()), np.uint32))
+                    chosen[part] = np.isin(_short(seeds[part]), np.frombuffer(found[int(i)].as_py(), np.uint32))
                 places, text = places[chosen], text[chosen]
                 ids = batch["id"].slice(block.first, len(block)).fill_null(0).to_numpy()
                 bucket = (seeds[chosen] % np.uint64(buckets)).astype(np.int32)
@@ -349,7 +381,7 @@ def _spans(cuts: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.nd
     holder = np.arange(len(row)) - np.repeat(np.cumsum(end - at) - (end - at), end - at) + at[row]
     chosen = (ids[holder] == first[row]) == (for_first[row] == 1)
     row, holder = row[chosen], holder[chosen]
-    return ids[holder], np.stack([starts[holder] - before[row], starts[holder] + after[row]], 1)
+    return ids[holder], np.stack([starts[holder] - before[row], starts[holder] + after[row]], 1).astype(np.int32)
 
 
 #: Up to this many suffixes with one seed are compared in pairs.
@@ -422,7 +454,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found = batch["found"][block.first + i].as_py()
                 gone = np.zeros(len(data), dtype=bool)
                 if found:
-                    spans = np.frombuffer(b"".join(found), np.int64).reshape(-1, 2)
+                    spans = np.frombuffer(found, np.int32).reshape(-1, 2)
                     change = np.bincount(spans[:, 0], minlength=len(data) + 1) - np.bincount(spans[:, 1], minlength=len(data) + 1)
                     gone = np.cumsum(change[:-1]) > 0
                 runs = int(gone[:1].sum() + (np.diff(gone.astype(np.int8)) > 0).sum())

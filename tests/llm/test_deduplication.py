@@ -6,6 +6,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from claimlens.llm import similar_texts, suffix_merge
 from claimlens.llm.components import connected_components
 from claimlens.llm.passages import remove_repeated_passages
 from claimlens.llm.similar_texts import _common_shingles, link_similar
-from claimlens.llm.suffix_merge import _common_seeds, _reach_of_few, _reach_of_many, merged, remove_repeated_bytes
+from claimlens.llm.suffix_merge import _by_document, _common_seeds, _reach_of_few, _reach_of_many, merged, remove_repeated_bytes
 from tests.llm.texts import DOCS, PASSAGE, frame, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -66,6 +67,18 @@ def test_byte_strings_survive_another_row_order_on_each_read(spark):
     assert removed == {i: len(text) if i % 2 else 0 for i, text in rows}
 
 
+def test_finds_of_all_buckets_make_one_row_for_each_document(spark):
+    buckets = spark.range(40).select(F.col("id").cast("int").alias("bucket"))
+    work = lambda rows: (np.arange(-5, 5), np.full(10, rows[0]["bucket"], np.uint32))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # several tasks then find something for the same document
+    try:
+        found = [(r["id"], sorted(np.frombuffer(r["found"], np.uint32))) for r in _by_document(buckets, work, 3).collect()]
+    finally:
+        spark.conf.unset(merging)
+    assert sorted(found) == [(i, list(range(40))) for i in range(-5, 5)]
+
+
 def test_many_suffixes_are_judged_like_few():
     rng = random.Random(6)
     for _ in range(200):
