@@ -33,6 +33,13 @@ def test_upserts_replace_insert_and_delete(spark, path):
         assert contents(spark, path) == [("", 40.0), ("a", 10.0), ("b", 2.0), ("d", 5.0)]
 
 
+def test_repeated_keys_and_wider_columns_are_kept(spark, path):
+    replace_table(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v int"), path)
+    upsert_table(path, spark.createDataFrame([("b", 0.5), ("b", 0.5), (None, 1.5)], SCHEMA), "k")
+    assert read_table(spark, path).dtypes == [("k", "string"), ("v", "double")]
+    assert contents(spark, path) == [("", 1.5), ("a", 1.0), ("a", 2.0), ("b", 0.5), ("b", 0.5)]
+
+
 def test_a_stopped_write_changes_nothing(spark, path, monkeypatch):
     rows = spark.createDataFrame([("a", 1.0)], SCHEMA)
     replace_table(rows, path)
