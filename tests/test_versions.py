@@ -6,7 +6,7 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from claimlens.plans.merge import merge_curated_claims_job
 from claimlens.plans.versions import create_table, read_table, replace_table, upsert_table
@@ -56,6 +56,17 @@ def test_a_stopped_write_changes_nothing(spark, path, monkeypatch):
     assert contents(spark, path) == [("a", 1.0)]
 
 
+def test_an_update_reads_the_list_of_versions_once(spark, path, monkeypatch):
+    rows = spark.createDataFrame([("a", 1.0)], SCHEMA)
+    read, read_paths = DataFrameReader.parquet, []
+    monkeypatch.setattr(type(spark.read), "parquet", lambda self, *paths: read_paths.extend(paths) or read(self, *paths))
+    for update in (lambda: create_table(spark, path, rows.schema), lambda: upsert_table(path, rows, "k"), lambda: replace_table(rows, path)):
+        read_paths.clear()
+        update()
+        assert read_paths.count(f"{path}/versions") == 1
+    assert contents(spark, path) == [("a", 1.0)]
+
+
 def test_empty_tables_keep_their_columns(spark, path):
     empty = spark.createDataFrame([], SCHEMA)
     create_table(spark, path, empty.schema)
